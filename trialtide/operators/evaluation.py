@@ -13,7 +13,7 @@ from trialtide.operators.ordered import running_totals
 
 PREDICTION = "prediction"
 CUTOFF_PERCENTS = range(5, 101, 5)
-_CELLS = ("tp", "fp", "fn", "tn")
+CELLS = ("tp", "fp", "fn", "tn")
 
 
 def with_prediction(scored: DataFrame, score: str) -> DataFrame:
@@ -25,12 +25,12 @@ def confusion_counts(predicted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`tp`, `fp`, `fn` and `tn` of the `prediction` column, with conversion as the positive."""
     said, was = F.col(PREDICTION) == 1, F.col(LABEL) == 1
     cells = (said & was, said & ~was, ~said & was, ~said & ~was)
-    return predicted.groupBy(*by).agg(*(F.count_if(c).alias(n) for n, c in zip(_CELLS, cells)))
+    return predicted.groupBy(*by).agg(*(F.count_if(c).alias(n) for n, c in zip(CELLS, cells)))
 
 
 def with_metrics(counts: DataFrame) -> DataFrame:
     """Add precision, recall, F1 and accuracy to confusion counts; an undefined ratio is 0."""
-    tp, fp, fn, tn = map(F.col, _CELLS)
+    tp, fp, fn, tn = map(F.col, CELLS)
     return counts.withColumns(
         {
             "precision_score": ratio_or_zero(tp, tp + fp),
@@ -43,7 +43,7 @@ def with_metrics(counts: DataFrame) -> DataFrame:
 
 def class_report(predicted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Two rows per segment, with the counts and metrics of each class taken as the positive."""
-    both_ways = F.expr("stack(2, 0, tn, fn, fp, tp, 1, tp, fp, fn, tn)").alias("class_label", *_CELLS)
+    both_ways = F.expr("stack(2, 0, tn, fn, fp, tp, 1, tp, fp, fn, tn)").alias("class_label", *CELLS)
     counts = confusion_counts(predicted, by).select(*by, both_ways)
     return with_metrics(counts.withColumn("class_support", F.col("tp") + F.col("fn")))
 
@@ -101,7 +101,7 @@ def sweep_cutoffs(
         ((F.try_divide(tp, positives) + F.try_divide(negatives - fp, negatives)) / 2).alias("hard_auc"),
     )
     metrics = ("accuracy", "precision_score", "recall_score", "f1_score", "hard_auc")
-    return with_metrics(counts).select(*by, "cutoff_pct", *_CELLS, *metrics)
+    return with_metrics(counts).select(*by, "cutoff_pct", *CELLS, *metrics)
 
 
 def calibration(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -124,6 +124,6 @@ def model_summary(scored: DataFrame, score: str, by: Sequence[str] = ()) -> Data
     cells = ((said, "positives"), (said, "negatives"), (~said, "positives"), (~said, "negatives"))
     counts = (
         F.zeroifnull(F.sum(F.when(side, F.col(column)))).alias(name)
-        for name, (side, column) in zip(_CELLS, cells)
+        for name, (side, column) in zip(CELLS, cells)
     )
     return with_metrics(points.groupBy(*by).agg(*counts, _area()))

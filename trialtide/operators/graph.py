@@ -49,7 +49,8 @@ def hubs_and_authorities(
     do. The edges are partitioned once for each direction; after that only scores are shuffled.
     """
     edges = _sliced_edges(follows, rows_per_slice)
-    partitions = partitions_for(edges.count())
+    # Spark would shuffle a single partition anew for every join.
+    partitions = max(2, partitions_for(edges.count()))
     forward = _Links(edges, "source", "target", partitions)
     backward = _Links(edges, "target", "source", partitions)
     try:
@@ -83,7 +84,7 @@ def _sliced_edges(follows: DataFrame, rows_per_slice: int) -> DataFrame:
     for end in ("source", "target"):
         hot = hot_keys(edges, [end], rows_per_slice).toDF(end, f"{end}_slices")
         sliced = sliced.join(F.broadcast(hot), end, "left").fillna({f"{end}_slices": 1})
-    return sliced
+    return stored(sliced)
 
 
 def _equal_scores(edges: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def with_group_values(rows: DataFrame, per_group: DataFrame, by: Sequence[str])
     # As a struct, the key also matches for a null group and when `by` is empty.
     group = F.struct(*by, F.lit(0).alias("_any")).alias("_group")
     values = stored(per_group.select("*", group).drop(*by))
-    return lookup_join(rows.select("*", group), values, ["_group"]).drop("_group")
+    return lookup_join(rows.select("*", group), values, ["_group"], "left").drop("_group")
 
 
 def attach_features(users: DataFrame, *per_user: DataFrame) -> DataFrame:

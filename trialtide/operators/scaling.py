@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialtide.operators.joins import lookup_join
+from trialtide.operators.joins import with_group_values
 
 
-def fit_scaling(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+def fit_scaling(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """The mean, population deviation and range of `value` for each feature, as named by `by`."""
     return df.groupBy(*by).agg(
         F.avg(value).alias("mean"),
@@ -18,11 +18,11 @@ def fit_scaling(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def apply_scaling(df: DataFrame, value: str, by: Sequence[str], statistics: DataFrame) -> DataFrame:
+def apply_scaling(df: DataFrame, value: str, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `z_score` and `min_max` by fitted statistics. Both are 0 for a constant feature."""
     x, spread = F.col(value), F.col("maximum") - F.col("minimum")
     if_constant = F.when(spread == 0, 0.0)
-    return lookup_join(df, statistics, by, "left").select(
+    return with_group_values(df, statistics, by).select(
         *df.columns,
         if_constant.otherwise(F.try_divide(x - F.col("mean"), "deviation")).alias("z_score"),
         if_constant.otherwise(F.try_divide(x - F.col("minimum"), spread)).alias("min_max"),

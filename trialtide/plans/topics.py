@@ -1,11 +1,18 @@
 """What courses are about, from their descriptions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from trialtide.domain import DEFAULT_SEED
+from trialtide.functions.numeric import flag
+from trialtide.learning.factorization import Factors, factorize
 from trialtide.operators.text import term_counts, tfidf
-from trialtide.runtime import stored
+from trialtide.runtime import checkpointed, new_folder, stored
+from trialtide.sources.sinks import write_stage
 from trialtide.sources.warehouse import Warehouse
 
+TOPICS = 20
+
 
 def course_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """How characteristic each term is of each course's description, over the whole vocabulary."""
@@ -13,3 +20,51 @@ def course_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = tables["classes"]
     counts = stored(term_counts(classes, "class_id", "description", tables["lexicon"]))
     return tfidf(counts, "class_id", classes)
+
+
+def _topic_factors(spark: SparkSession, data_dir: str, topics: int, seed: int) -> Factors:
+    cells = course_tfidf(spark, data_dir).selectExpr("class_id AS document", "term", "weight AS value")
+    return factorize(cells, topics, seed)
+
+
+def course_topics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topics: int = TOPICS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Each course's weight on every topic, and its strongest one; all 0 for a course without terms.
+
+    Replaces `course_topics.parquet`, and `course_topic_flags.parquet` with a 0/1 column per topic.
+    """
+    weights = _topic_factors(spark, data_dir, topics, seed).documents.toDF("class_id", "weights")
+    filled = F.coalesce("weights", F.array_repeat(F.lit(0.0), topics))
+    courses = Warehouse(spark, data_dir)["classes"].join(weights, "class_id", "left")
+    labelled = checkpointed(
+        courses.select(
+            "class_id",
+            "is_top_teacher",
+            F.year("create_time").alias("created_year"),
+            (F.array_position(filled, F.array_max(filled)) - 1).cast("int").alias("my_topic"),
+            filled.alias("topic_weights"),
+        )
+    )
+    output_dir = output_dir or new_folder(spark, "topics")
+    strongest = labelled.drop("topic_weights")
+    flags = {f"topic_{topic}": flag(F.col("my_topic") == topic) for topic in range(topics)}
+    write_stage(strongest, f"{output_dir}/course_topics.parquet")
+    write_stage(strongest.withColumns(flags).drop("my_topic"), f"{output_dir}/course_topic_flags.parquet")
+    return labelled
+
+
+def topic_top_terms(
+    spark: SparkSession, data_dir: str, terms: int = 10, topics: int = TOPICS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The heaviest terms of each of `course_topics`' topics, by which a reader can name it."""
+    factor = _topic_factors(spark, data_dir, topics, seed).terms
+    weights = factor.select("term", F.posexplode("weights").alias("topic_no", "weight"))
+    # Spark applies the rank limit within each task first, so a topic's terms are never gathered.
+    rank = F.row_number().over(Window.partitionBy("topic_no").orderBy(F.desc("weight"), "term"))
+    ranked = weights.select("topic_no", rank.alias("term_rank"), "term", "weight")
+    return ranked.where(F.col("term_rank") <= terms)

@@ -92,4 +92,4 @@ def scale_watch_days(spark: SparkSession, data_dir: str, output_dir: str | None
     days = to_long(matrix, [USER], dict(zip(TRIAL_DAYS, DAY_COLUMNS)), "trial_day", "watch_seconds")
     path = f"{output_dir or new_folder(spark, 'scaling')}/watch_scaling.parquet"
     statistics = write_stage(fit_scaling(days, "watch_seconds", ["trial_day"]), path)
-    return apply_scaling(days, "watch_seconds", ["trial_day"], statistics)
+    return apply_scaling(days, "watch_seconds", statistics, ["trial_day"])

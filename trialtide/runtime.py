@@ -3,8 +3,9 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -59,6 +60,20 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors while a loop reads it. Lost parts are simply computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
+def in_fixed_order(df: DataFrame, partitions: int, *keys: str) -> DataFrame:
+    """Checkpoint `df` in a layout that follows from its unique `keys`, so seeded fits repeat."""
+    return checkpointed(df.repartition(partitions, *keys).sortWithinPartitions(*keys))
+
+
 def partitions_for(rows: int, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> int:
     """The number of partitions for a table that is read over and over.
 

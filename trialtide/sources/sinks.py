@@ -1,5 +1,6 @@
 """Parquet stages and CSV exports."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from trialtide.sources import files
 
+log = logging.getLogger(__name__)
+
 MARK_WHEN_DONE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # Standard CSV with a header: inner quotes doubled, white space kept.
@@ -42,6 +45,13 @@ def write_csv(df: DataFrame, path: str, split_by: Sequence[str] = ()) -> None:
     df.write.mode("overwrite").options(**CSV_DIALECT).partitionBy(*split_by).csv(path)
 
 
+def write_reports(folder: str, **reports: DataFrame) -> None:
+    """Export a job's side results, each as `<name>.csv`, and log where they are."""
+    for name, report in reports.items():
+        write_csv(report, f"{folder}/{name}.csv")
+        log.info("wrote %s/%s.csv", folder, name)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back a `write_csv` export exactly, with its line breaks and empty strings."""
     # A null marker that never occurs keeps a quoted empty string apart from a missing value.
