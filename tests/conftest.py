@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.made_up_tables import awkward_tables, write_warehouse
 from trialtide.session import build_session
 
 
@@ -18,15 +19,29 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def cluster_like(spark):
+    """A session that plans as for large tables, in a time zone with daylight saving.
+
+    No table passes the broadcast check, and small partitions are not merged.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    return session
 
 
 @pytest.fixture(scope="session")
-def small_dir():
+def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def awkward_dir(tmp_path_factory):
+    return write_warehouse(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_warehouse(tmp_path_factory.mktemp("empty"))

@@ -1,26 +1,31 @@
 """Helpers that the tests share."""
 
-from contextlib import contextmanager
+from collections.abc import Callable, Hashable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 
 def run_sql(data_dir, sql) -> pa.Table:
-    """Run DuckDB SQL with a view for each table in the folder."""
+    """Run DuckDB SQL on the tables of a folder, with NaN read as null."""
     with duckdb.connect() as connection:
-        for table in Path(data_dir).glob("*.parquet"):
-            source = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{source}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            table = pq.read_table(path)
+            columns = [pc.if_else(c.is_nan(), None, c) if c.type == pa.float64() else c for c in table.columns]
+            connection.from_arrow(pa.table(columns, table.column_names)).create(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table):
     """Same columns, types and rows, in any row order and up to floating-point error."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
@@ -33,37 +38,30 @@ def assert_same_table(actual: pa.Table, expected: pa.Table):
             assert ours.equals(theirs), field.name
 
 
-def assert_matches_sql(df, data_dir, sql):
-    assert_same_table(df.toArrow(), run_sql(data_dir, sql))
-
-
 def rows(df) -> list[tuple]:
     """A small result as sorted tuples, nulls last."""
     return sorted(map(tuple, df.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
-@contextmanager
-def settings(spark, values):
-    """Change SQL settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def frame(df, index="user_uid") -> pd.DataFrame:
+    """A Spark or Arrow result as a pandas table, sorted by its key."""
+    table = df if isinstance(df, pa.Table) else df.toArrow()
+    return table.to_pandas().set_index(index).sort_index()
+
+
+def read_export(folder) -> pd.DataFrame:
+    """A CSV export, read the way a user outside Spark would."""
+    return pd.concat(map(pd.read_csv, sorted(Path(folder).glob("part-*"))), ignore_index=True)
+
+
+def run_side_by_side(tasks: Mapping[Hashable, Callable]) -> dict[Hashable, Future]:
+    """Finish many small Spark jobs together; a failure surfaces in the test that asks for its result."""
+    with ThreadPoolExecutor(6) as pool:
+        return {key: pool.submit(task) for key, task in tasks.items()}
 
 
-def as_if_large(spark):
-    """Plan as for large tables: nothing fits a broadcast, and partitions are not merged."""
-    return settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    )
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def rank_auc(labels, scores) -> float:
@@ -71,3 +69,18 @@ def rank_auc(labels, scores) -> float:
     labels, scores = np.asarray(labels), np.asarray(scores)
     gaps = scores[labels == 1][:, None] - scores[labels == 0][None, :]
     return float((gaps > 0).mean() + (gaps == 0).mean() / 2)
+
+
+def standardize(values: pd.DataFrame, fitted_on: pd.DataFrame | None = None) -> pd.DataFrame:
+    basis = values if fitted_on is None else fitted_on
+    deviation = basis.std(ddof=0).where(basis.min() < basis.max())
+    return ((values - basis.mean()) / deviation).fillna(0.0)
+
+
+def distances(left, right) -> np.ndarray:
+    right = np.asarray(right)
+    return np.array([np.sqrt(np.square(right - point).sum(axis=1)) for point in np.asarray(left)])
+
+
+def table_of(spark, table: pd.DataFrame):
+    return spark.createDataFrame(pa.Table.from_pandas(table, preserve_index=False))

@@ -1,8 +1,10 @@
 """Every job whose result plain SQL can state must return exactly what that SQL does."""
 
+from functools import partial
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_same_table, plan_of, run_side_by_side, run_sql
 from trialtide.plans import (
     cohorts,
     cohorts_sql,
@@ -84,6 +86,48 @@ SQL_OF = {
 each_job = pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
 
 
+def run_jobs(request, spark, data_dir):
+    """The result and plan of each job that a selected test needs."""
+
+    def run(job):
+        result = job(spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    return run_side_by_side({job: partial(run, job) for job in (t.callspec.params["job"] for t in tests)})
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return run_jobs(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, cluster_like, awkward_dir):
+    return run_jobs(request, cluster_like, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_jobs(request, spark, empty_dir)
+
+
+@each_job
+def test_sample_tables(on_sample, sample_dir, job):
+    result, _ = on_sample[job].result()
+    assert result.num_rows > 0
+    assert_same_table(result, run_sql(sample_dir, SQL_OF[job]))
+
+
+@each_job
+def test_awkward_tables_without_broadcasts(on_awkward, awkward_dir, job):
+    result, plan = on_awkward[job].result()
+    assert result.num_rows > 0
+    assert_same_table(result, run_sql(awkward_dir, SQL_OF[job]))
+    for costly_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+        assert costly_step not in plan
+
+
 @each_job
-def test_on_sample_tables(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), small_dir, SQL_OF[job])
+def test_empty_tables(on_empty, empty_dir, job):
+    assert_same_table(on_empty[job].result()[0], run_sql(empty_dir, SQL_OF[job]))

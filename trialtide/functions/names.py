@@ -12,6 +12,11 @@ def _escape(text: str) -> str:
     return "".join(f"%{byte:02X}" for byte in text.encode())
 
 
+def _caseless(text: str) -> str:
+    """A key under which all spellings that Spark treats as one name are equal."""
+    return text.lower().upper().replace("\N{COMBINING DOT ABOVE}", "")
+
+
 def value_columns(prefix: str, values: Iterable[str]) -> dict[str, str]:
     """Map each value to a column name like `channel=Direct`.
 
@@ -21,9 +26,9 @@ def value_columns(prefix: str, values: Iterable[str]) -> dict[str, str]:
     columns, taken = {}, set()
     for value in values:
         spelling = _UNSAFE.sub(lambda match: _escape(match.group()), value)
-        if spelling.upper().lower() in taken:
+        if _caseless(spelling) in taken:
             spelling = _escape(value)
-        taken.add(spelling.upper().lower())
+        taken.add(_caseless(spelling))
         columns[value] = f"{prefix}={spelling}"
     return columns
 

@@ -32,11 +32,16 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def squared_lengths(points: np.ndarray) -> np.ndarray:
+    """The squared Euclidean length of each row."""
+    return np.einsum("ij,ij->i", points, points)
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances by one matrix product; a few last digits are lost."""
-    squares = left @ (-2 * right.T)
-    squares += np.square(left).sum(axis=1)[:, None]
-    squares += np.square(right).sum(axis=1)
+    squares = (-2 * left) @ right.T
+    squares += squared_lengths(left)[:, None]
+    squares += squared_lengths(right)
     return np.maximum(squares, 0, out=squares)
 
 

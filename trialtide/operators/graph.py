@@ -88,8 +88,9 @@ def _sliced_edges(follows: DataFrame, rows_per_slice: int) -> DataFrame:
 
 
 def _equal_scores(edges: DataFrame) -> DataFrame:
-    ends = F.expr("stack(2, source, source_slices, target, target_slices)").alias("node", "slices")
-    nodes = checkpointed(edges.select(ends).distinct())
+    """The same hub score for every node, with the `slices` of the edges that leave it."""
+    ends = F.expr("stack(2, source, source_slices, target, 1)").alias("node", "slices")
+    nodes = checkpointed(edges.select(ends).groupBy("node").agg(F.max("slices").alias("slices")))
     return nodes.withColumn("score", F.lit(1 / max(nodes.count(), 1)))
 
 

@@ -71,12 +71,14 @@ def value_counts(
     return counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
 
 
-def crosstab(df: DataFrame, row: str, column: str) -> DataFrame:
-    """Row counts with a line per value of `row` and a column per value of `column`; no nulls."""
+def crosstab(df: DataFrame, row: str, column: str, values: Sequence[str] | None = None) -> DataFrame:
+    """Row counts with a line per non-null value of `row` and a column per value of `column`.
+
+    Listing the `values`, as text, saves a pass and fixes the schema.
+    """
     pairs = df.select(row, F.col(column).cast("string").alias("_value")).dropna()
-    counts = checkpointed(pairs.groupBy(row, "_value").count())
-    wide = to_wide(counts, [row], "_value", "count", vocabulary(counts, "_value"), prefix=column)
-    return wide.fillna(0)
+    values = vocabulary(pairs, "_value") if values is None else values
+    return to_wide(pairs.groupBy(row, "_value").count(), [row], "_value", "count", values, column).fillna(0)
 
 
 def measures_as_rows(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

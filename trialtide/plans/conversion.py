@@ -43,7 +43,7 @@ def conversion_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_crosstab(spark: SparkSession, data_dir: str, by: str = CHANNEL) -> DataFrame:
     """Trial users with a row per value of a start's attribute and a column per outcome."""
-    return profiling.crosstab(cohort_of(Warehouse(spark, data_dir)), by, LABEL)
+    return profiling.crosstab(cohort_of(Warehouse(spark, data_dir)), by, LABEL, values=["0", "1"])
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ columns differently. Typing is left to a spec or to inference.
 
 import csv
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,8 @@ from trialtide.sources.spec import TableSpec
 POSITION = "_position"
 _DAMAGED_LINE = "_damaged_line"
 _QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"?'
+# A line like this is a record with one field, but Spark's CSV reader passes over it.
+_ONLY_SPACES = r"\A[\x00-\x20]++\z"
 
 Header = tuple[str, ...]
 
@@ -27,38 +29,53 @@ def file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
-def position_in_file() -> Column:
-    """A value that sorts the rows of a scan as they stand in their file."""
+def _position() -> Column:
+    """A value that sorts the rows of a scan by file name, and then as they stand in their file."""
     split_start = F.col("_metadata.file_block_start").alias("split_start")
-    return F.struct(split_start, F.monotonically_increasing_id().alias("row"))
+    row = F.monotonically_increasing_id().alias("row")
+    return F.struct(file_name().alias("file"), split_start, row).alias(POSITION)
+
+
+def _is_overlong(width: int) -> Column:
+    """Whether a record has more fields than its header.
+
+    Spark keeps the raw line of a record with too few or too many fields, provided that it parses
+    them all. The commas outside quotes then tell the two kinds apart.
+    """
+    # Spark refuses a scan of the raw line alone, as a count would be, so an empty field stands by.
+    line = F.coalesce(_DAMAGED_LINE, F.left("field_0", F.lit(0)))
+    unquoted = F.regexp_replace(line, _QUOTED_FIELD, "$1")
+    return F.coalesce(F.regexp_count(unquoted, F.lit(",")) >= width, F.lit(False))
 
 
 @dataclass(frozen=True)
 class Shards:
-    """The CSV files of one folder that match a name pattern, with each file's header."""
+    """The CSV files of one folder that match a name pattern, with the header of each by its path."""
 
     spark: SparkSession
     folder: str
     pattern: str
     headers: Mapping[str, Header]
+    with_space_lines: Collection[str]
 
     @classmethod
     def find(cls, spark: SparkSession, folder: str, pattern: str) -> "Shards":
-        """List the shards and fetch one line of each, as little as Spark's own listing holds."""
-        lines = spark.read.text(folder, pathGlobFilter=pattern)
-        first_lines = (
-            lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-            .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("row"))
+        """Scan the shards and fetch one row per file, no more than Spark's own listing holds."""
+        line, only_spaces = F.col("value"), F.col("value").rlike(_ONLY_SPACES)
+        found = (
+            spark.read.text(folder, pathGlobFilter=pattern)
+            .where(only_spaces | ((F.col("_metadata.file_block_start") == 0) & (line != "")))
+            .select("_metadata.file_path", line, F.monotonically_increasing_id().alias("row"))
             .groupBy("file_path")
-            .agg(F.min_by("value", "row"))
+            .agg(F.min_by(line, F.when(~only_spaces, F.col("row"))), F.bool_or(only_spaces))
+            .dropna()
+            .collect()
         )
-        headers = {path: tuple(next(csv.reader([line]))) for path, line in first_lines.collect()}
-        return cls(spark, folder, pattern, headers)
+        headers = {path: tuple(next(csv.reader([header]))) for path, header, _ in found}
+        return cls(spark, folder, pattern, headers, {path for path, _, spaces in found if spaces})
 
-    def fields(
-        self, columns: Sequence[str], skip_overlong: bool = False, multiline: bool = False
-    ) -> DataFrame:
-        """One row per non-blank record: the named fields as text, and the record's `POSITION`.
+    def fields(self, columns: Sequence[str], skip_overlong: bool = False, multiline: bool = False) -> DataFrame:
+        """One row per record: the named fields as text, and the record's `POSITION`.
 
         Empty and missing fields are null. Surplus fields are ignored, or with `skip_overlong` rule
         their record out. `multiline` allows line breaks in quotes, but then a file cannot be split.
@@ -66,20 +83,17 @@ class Shards:
         layouts = defaultdict(list)
         for path, header in sorted(self.headers.items()):
             layouts[header].append(path)
-        return union_all(
-            self._read(header, paths, columns, skip_overlong, multiline)
-            for header, paths in (layouts or {tuple(columns): []}).items()
-        )
 
-    def _read(
-        self,
-        header: Header,
-        paths: Sequence[str],
-        columns: Sequence[str],
-        skip_overlong: bool,
-        multiline: bool,
-    ) -> DataFrame:
-        slots = [f"field_{at}" for at in range(len(header))]
+        def named(header: Header, paths: list[str]) -> DataFrame:
+            texts = (F.col(f"field_{header.index(name)}") if name in header else F.lit("") for name in columns)
+            values = (F.nullif(text, F.lit("")).alias(name) for name, text in zip(columns, texts))
+            return self._records(len(header), paths, skip_overlong, multiline).select(*values, POSITION)
+
+        return union_all(named(*layout) for layout in (layouts or {tuple(columns): []}).items())
+
+    def _records(self, width: int, paths: list[str], skip_overlong: bool, multiline: bool) -> DataFrame:
+        slots = [f"field_{at}" for at in range(width)]
+        is_wanted = F.col("_metadata.file_path").isin(paths)
         reader = self.spark.read.option("columnPruning", not (skip_overlong or multiline))
         records = reader.csv(
             self.folder,
@@ -89,27 +103,14 @@ class Shards:
             multiLine=multiline,
             pathGlobFilter=self.pattern,
             columnNameOfCorruptRecord=_DAMAGED_LINE,
-        ).where(F.col("_metadata.file_path").isin(list(paths)))
-        if skip_overlong:
-            records = records.where(~_is_overlong(len(header)))
-
-        def field(name: str) -> Column:
-            text = F.col(slots[header.index(name)]) if name in header else F.lit("")
-            return F.nullif(text, F.lit("")).alias(name)
-
-        position = F.struct(file_name().alias("file"), position_in_file().alias("at"))
-        return records.select(*map(field, columns), position.alias(POSITION))
-
-
-def _is_overlong(width: int) -> Column:
-    """Whether a record has more fields than its header.
-
-    Spark keeps the raw line of a record with too few or too many fields, provided that all fields
-    are parsed. The commas outside quotes then tell the two kinds apart.
-    """
-    unquoted = F.regexp_replace(_DAMAGED_LINE, _QUOTED_FIELD, "$1")
-    separators = F.regexp_count(unquoted, F.lit(","))
-    return F.coalesce(separators >= width, F.lit(False))
+        )
+        kept = is_wanted & ~_is_overlong(width) if skip_overlong else is_wanted
+        records = records.where(kept).select(*slots, _position())
+        if multiline or not any(path in self.with_space_lines for path in paths):
+            return records
+        lines = self.spark.read.text(self.folder, pathGlobFilter=self.pattern)
+        passed_over = lines.where(is_wanted & F.col("value").rlike(_ONLY_SPACES))
+        return union_all([records, passed_over.select(F.col("value").alias(slots[0]), _position())])
 
 
 def read_shards(
