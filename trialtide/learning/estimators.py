@@ -1,13 +1,16 @@
 """The Spark ML estimators that the jobs use, under the setting names that the jobs report."""
 
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.regression import LinearRegression
@@ -20,6 +23,12 @@ _SPARK_NAMES = {
     "learning_rate": "stepSize",
 }
 
+# PySpark 4.1 evaluates cached properties while it lists a new model's parameters, and so wraps each
+# tree in a Python object, which takes longer than the fit. As a plain property, `trees` waits for use.
+for _ensemble in (RandomForestClassificationModel, GBTClassificationModel):
+    if isinstance(_ensemble.trees, cached_property):
+        _ensemble.trees = property(_ensemble.trees.func)
+
 
 def configured(estimator: Estimator, settings: Mapping[str, object]) -> Estimator:
     """A copy of any estimator with settings applied. Spark's own parameter names work too."""

@@ -65,9 +65,9 @@ def write_features(spark: SparkSession, batch: str, output_dir: str) -> DataFram
     return write_stage(features.finalize_features(cleaned), features_path(output_dir, batch))
 
 
-def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_features(tables: Warehouse) -> DataFrame:
     """The history's features table for a one-off analysis, without keeping any stage."""
-    return features.finalize_features(clean_batch(Warehouse(spark, data_dir)))
+    return features.finalize_features(clean_batch(tables))
 
 
 def build_cleaned_dataset(
@@ -101,11 +101,9 @@ def build_feature_set(
     return features.features_as_rows(write_features(spark, batch, output_dir))
 
 
-def earlier_and_recent(
-    spark: SparkSession, data_dir: str, recent_days: int = RECENT_DAYS
-) -> tuple[DataFrame, DataFrame]:
+def earlier_and_recent(tables: Warehouse, recent_days: int = RECENT_DAYS) -> tuple[DataFrame, DataFrame]:
     """The history's features split in time: users before, and on, the last signup dates."""
-    cleaned = clean_batch(Warehouse(spark, data_dir))
+    cleaned = clean_batch(tables)
     signup_date = F.col("create_time").cast("date")
     last_date = cleaned.agg(F.max(signup_date)).first()[0]
     is_recent = F.datediff(F.lit(last_date), signup_date) < recent_days
@@ -120,7 +118,7 @@ def align_scoring_features(
 
     The feature list is frozen on the earlier users and kept as `feature_list.json`.
     """
-    earlier, recent = earlier_and_recent(spark, data_dir)
+    earlier, recent = earlier_and_recent(Warehouse(spark, data_dir))
     path = f"{output_dir or new_folder(spark, 'layout')}/feature_list.json"
     files.write_text(spark, path, json.dumps(features.trainable_columns(earlier), indent=1))
 

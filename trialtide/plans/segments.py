@@ -141,7 +141,7 @@ def watch_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_variance_explained(spark: SparkSession, data_dir: str, components: int = 20) -> DataFrame:
     """How much of the model features' variance the leading principal components keep."""
-    features = model_features(spark, data_dir)
+    features = model_features(Warehouse(spark, data_dir))
     columns = feature_columns(features)
     training = TrainingSet.of(features, columns)
     rows = []
