@@ -140,6 +140,15 @@ def test_a_half_written_stage_is_not_read(spark, tmp_path):
         sinks.read_stage(spark, str(tmp_path / "stage"))
 
 
+def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path):
+    sinks.replace_stage(spark.range(3), str(tmp_path / "stage"))
+    assert sinks.replace_stage(spark.range(2), str(tmp_path / "stage")).count() == 2
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            sinks.replace_stage(spark.range(1), str(path))
+
+
 def test_the_newest_finished_run_is_found_across_a_new_year(cluster_like, tmp_path):
     root = str(tmp_path)
     with pytest.raises(FileNotFoundError):

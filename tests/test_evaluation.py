@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rank_auc, read_export, rows
 from trialtide.operators import decisions, evaluation
-from trialtide.plans.production import export_outreach_list
+from trialtide.plans.outreach import export_outreach_list
 from trialtide.runtime import local_frame
 
 

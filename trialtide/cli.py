@@ -16,6 +16,7 @@ from trialtide.plans import (
     courses,
     features,
     model_selection,
+    outreach,
     production,
     quality,
     segments,
@@ -24,8 +25,8 @@ from trialtide.plans import (
     viewing,
 )
 from trialtide.session import build_session
-from trialtide.sources import exports
-from trialtide.sources.sinks import write_csv, write_stage
+from trialtide.sources import exports, inference
+from trialtide.sources.sinks import write_csv, write_table
 from trialtide.streaming import cohort, ingest, posts, visits
 
 _ANALYSIS_MODULES = (
@@ -41,6 +42,7 @@ _ANALYSIS_MODULES = (
     segments,
     behaviour_models,
     model_selection,
+    outreach,
     features,
     production,
 )
@@ -53,6 +55,7 @@ _FOLDER_JOBS = (
     exports.read_starts,
     exports.read_views,
     exports.read_visits,
+    inference.convert_exports,
     ingest.ingest_new_files,
     visits.update_daily_visits,
     cohort.update_cohort,
@@ -90,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_parameters(command, job)
-        command.add_argument("--save", metavar="PATH", help="write the result there, as CSV if it ends in .csv")
+        command.add_argument("--save", metavar="PATH", help="a new path for the result; CSV if it ends in .csv")
         command.set_defaults(job=job)
     return parser
 
@@ -110,4 +113,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif destination.endswith(".csv"):
         write_csv(result, destination)
     else:
-        write_stage(result, destination)
+        write_table(result, destination)

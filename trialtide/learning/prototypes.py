@@ -37,7 +37,7 @@ def fit_prototypes(
     mismatch_cost: float = 0.5,
     seed: int = DEFAULT_SEED,
 ) -> PrototypeClusters:
-    """Cluster a non-empty, null-free table. Ties for a most frequent value go to the first name."""
+    """Cluster a null-free table. Ties for a most frequent value go to the first name."""
     values = vocabularies(users, categories)
     height = math.sqrt(mismatch_cost / 2)
     flags = {n: flag * height for c in categories for n, flag in one_hot(c, values[c]).items()}

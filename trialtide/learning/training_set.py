@@ -1,5 +1,7 @@
 """Training rows together with the preprocessing that was fitted on them."""
 
+import functools
+import logging
 import math
 import threading
 from collections.abc import Callable, Sequence
@@ -9,13 +11,13 @@ from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.feature import ElementwiseProduct, MinMaxScaler, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialtide.domain import DEFAULT_SEED, LABEL, USER
 from trialtide.learning.estimators import configured
 from trialtide.operators.sampling import balanced_weight, class_sizes, oversample, stratified_folds
-from trialtide.runtime import CONCURRENT_JOBS, MIN_ROWS_PER_TASK, in_fixed_order, partitions_for
+from trialtide.runtime import CONCURRENT_JOBS, MIN_ROWS_PER_TASK, in_fixed_order, local_frame, partitions_for
 
 FEATURES = "features"
 CONVERT_PROB = "convert_prob"
@@ -26,10 +28,33 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # However jobs nest their threads, only so many fits hold their working state at once.
 _fit_slots = threading.BoundedSemaphore(CONCURRENT_JOBS)
 
+log = logging.getLogger(__name__)
+
 # Fits a Spark scaler on rows of a known number, and gives the factors that correct its output.
 Scaling = Callable[[DataFrame, int], tuple[Transformer, Sequence[float]]]
 
 
+class TooFewUsers(ValueError):
+    """There are not enough users to fit on."""
+
+
+def no_rows_without_users(schema: str) -> Callable[[Callable], Callable]:
+    """Make a job with this result schema warn and return no rows when it has `TooFewUsers`."""
+
+    def decorate(job: Callable) -> Callable:
+        @functools.wraps(job)
+        def guarded(spark: SparkSession, *args, **kwargs) -> DataFrame:
+            try:
+                return job(spark, *args, **kwargs)
+            except TooFewUsers as reason:
+                log.warning("%s has no result: %s", job.__name__, reason)
+                return local_frame(spark, [], schema)
+
+        return guarded
+
+    return decorate
+
+
 def standardized(rows: DataFrame, size: int) -> tuple[Transformer, Sequence[float]]:
     """Scaling to mean 0 and population deviation 1. A constant feature becomes 0 for everyone."""
     scaler = StandardScaler(inputCol=_RAW, outputCol=_SCALED, withMean=True).fit(rows)
@@ -67,23 +92,23 @@ class TrainingSet:
     ) -> "TrainingSet":
         """Scale null-free `columns` and append any `unscaled` ones. `users` is read twice."""
         sizes = class_sizes(users)
-        size = sum(sizes.values())
-        partitions = partitions_for(size, min_rows_per_task)
+        if not sizes:
+            raise TooFewUsers("there are no users to fit on")
+        partitions = partitions_for(sum(sizes.values()), min_rows_per_task)
 
         def lay_out(assembler: VectorAssembler, *kept: str) -> DataFrame:
             return in_fixed_order(assembler.transform(users).select(USER, LABEL, *kept), partitions, USER)
 
-        if not (scaling and size):
+        if scaling is None:
             assembler = VectorAssembler(inputCols=[*columns, *unscaled], outputCol=FEATURES)
             return cls((assembler,), lay_out(assembler, FEATURES), sizes, partitions)
 
         assembler = VectorAssembler(inputCols=list(columns), outputCol=_RAW)
         raw = lay_out(assembler, _RAW, *unscaled)
-        scaler, factors = scaling(raw, size)
-        correction = ElementwiseProduct(scalingVec=Vectors.dense(factors), inputCol=_SCALED, outputCol=FEATURES)
-        stages = [scaler, correction]
+        scaler, factors = scaling(raw, sum(sizes.values()))
+        corrected = _CORRECTED if unscaled else FEATURES
+        stages = [scaler, ElementwiseProduct(scalingVec=Vectors.dense(factors), inputCol=_SCALED, outputCol=corrected)]
         if unscaled:
-            correction.setOutputCol(_CORRECTED)
             stages.append(VectorAssembler(inputCols=[_CORRECTED, *unscaled], outputCol=FEATURES))
         rows = PipelineModel(stages).transform(raw).select(USER, LABEL, FEATURES)
         return cls((assembler, *stages), rows, sizes, partitions)
@@ -108,9 +133,12 @@ class TrainingSet:
         return replace(self, rows=rows, class_sizes=sizes)
 
     def in_folds(self, folds: int, seed: int = DEFAULT_SEED) -> "TrainingSet":
-        """The set with a stratified `fold_no` on each row."""
-        rows = in_fixed_order(stratified_folds(self.rows, folds, seed), self.partitions, USER)
-        return replace(self, rows=rows)
+        """The set with a stratified `fold_no`. Folds are fitted side by side, so each needs fewer tasks."""
+        if max(self.class_sizes.values()) < folds:
+            raise TooFewUsers(f"neither outcome has a user for each of {folds} folds")
+        partitions = partitions_for(self.size, folds * MIN_ROWS_PER_TASK)
+        rows = in_fixed_order(stratified_folds(self.rows, folds, seed), partitions, USER)
+        return replace(self, rows=rows, partitions=partitions)
 
     def fit(self, estimator: Estimator) -> PipelineModel:
         """Fit an estimator on all rows, and put the preprocessing in front of its model."""

@@ -9,6 +9,7 @@ from trialtide.domain import LABEL
 from trialtide.functions.buckets import WATCH_BUCKETS, bucket_floor, bucket_number
 from trialtide.functions.numeric import pearson
 from trialtide.operators.frames import to_long, top_k
+from trialtide.operators.profiling import histogram
 
 
 def _with_rate(counts: DataFrame) -> DataFrame:
@@ -93,6 +94,12 @@ def bucket_correlation(buckets: DataFrame, by: Sequence[str], drop_top: bool = F
     )
 
 
+def histogram_by_outcome(users: DataFrame, value: str, bins: int) -> DataFrame:
+    """Equal-width bins of a per-user value, counting converters and non-converters."""
+    outcomes = {"conversions": F.col(LABEL) == 1, "non_conversions": F.col(LABEL) == 0}
+    return histogram(users, value, bins, outcomes)
+
+
 def largest_sources(trials: DataFrame, source: str, k: int) -> DataFrame:
     """The `k` values of `source` with the most trials, with a band of one deviation on their rate."""
     sources = (

@@ -14,6 +14,9 @@ from trialtide.operators.ordered import running_totals
 PREDICTION = "prediction"
 CUTOFF_PERCENTS = range(5, 101, 5)
 CELLS = ("tp", "fp", "fn", "tn")
+SUMMARY_SCHEMA = """
+    tp bigint, fp bigint, fn bigint, tn bigint, roc_auc double, precision_score double,
+    recall_score double, f1_score double, accuracy double"""
 
 
 def with_prediction(scored: DataFrame, score: str) -> DataFrame:

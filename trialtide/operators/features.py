@@ -12,7 +12,7 @@ from trialtide.operators.encoding import one_hot
 from trialtide.operators.frames import to_long, to_wide, vocabulary
 from trialtide.operators.joins import attach_features
 from trialtide.operators.watch import EDGE_LENGTH_COLUMNS, EDGE_WATCH_COLUMNS, edge_day_watch
-from trialtide.runtime import checkpointed
+from trialtide.runtime import stored
 
 # The countries that get a flag of their own.
 COUNTRY_FLAGS = {
@@ -44,7 +44,7 @@ def clean_trials(
         *(F.max(flag(country == name)).alias(column) for column, name in COUNTRY_FLAGS.items())
     )
     viewers = cohort.join(edge_days, USER).join(share_columns.fillna(0), USER)
-    users = checkpointed(attach_features(viewers, countries))
+    users = stored(attach_features(viewers, countries))
     return users.withColumns(one_hot(CHANNEL, vocabulary(users, CHANNEL), prefix="channel"))
 
 

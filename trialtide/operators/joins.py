@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialtide.domain import USER
+from trialtide.functions.names import quoted
 from trialtide.runtime import stored
 
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 10_000
 MAX_SLICES = 50_000
 MAX_HOT_KEYS = 10_000
 
@@ -58,8 +59,9 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that cuts each hot key's facts into slices and copies its table row to each.
 
-    A fact's slice follows from its input partition. That also separates identical rows, and a
-    retried task sends every row where the lost one did.
+    A fact's slice is a hash of its columns, so pass only those that are needed, and of its input
+    partition, which separates identical rows. Floats stay out of it, as a recomputed sum may differ
+    in its last digit and a retried task must send every row where the lost one did.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
@@ -68,7 +70,8 @@ def salted_join(
     slices = F.coalesce("_slices", F.lit(1))
     # Facts without a key match nothing, so they may go anywhere but all to the same task.
     keyless = reduce(Column.__or__, map(F.isnull, keys))
-    salt = F.spark_partition_id() % F.when(keyless, MAX_SLICES).otherwise(slices)
+    exact = (quoted(name) for name, sql_type in facts.dtypes if "double" not in sql_type and "float" not in sql_type)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *exact), F.when(keyless, MAX_SLICES).otherwise(slices))
     sliced = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_slices")
     copied = table.join(hot, keys, "left").withColumn("_salt", each_slice(slices)).drop("_slices")
     return sliced.join(copied, [*keys, "_salt"], how).drop("_salt")

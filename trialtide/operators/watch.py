@@ -16,6 +16,8 @@ from trialtide.operators.frames import to_long
 from trialtide.operators.joins import lookup_join
 
 LAST_ELAPSED_DAY = 30
+# The span of calendar days that covers any trial, for `watch_totals`.
+WHOLE_TRIAL = {"total_watch": (TRIAL_DAYS[0], TRIAL_DAYS[-1])}
 
 # The first three days of a trial and its last three ("m" for minus), as SQL over the last day.
 _EDGE_DAYS = {
@@ -85,7 +87,7 @@ def through_days(horizons: Iterable[int]) -> dict[str, tuple[int, int]]:
 
 def total_watch(cohort: DataFrame, views: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per user with `total_watch`, the seconds watched in the whole trial."""
-    return watch_totals(cohort, views, {"total_watch": (1, TRIAL_DAYS[-1])}, keep)
+    return watch_totals(cohort, views, WHOLE_TRIAL, keep)
 
 
 def watch_matrix(

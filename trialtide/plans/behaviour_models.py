@@ -1,68 +1,120 @@
 """Models that explain conversion by what users do during the trial, beyond the production features."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.ml import Estimator
 from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialtide.domain import CHANNEL, DAY_COLUMNS, DEFAULT_SEED, LABEL, MONTH_OFFER, OFFER, USER, WEEK_OFFER
-from trialtide.functions.buckets import bucket_flags
+from trialtide.domain import CHANNEL, DAY_COLUMNS, DEFAULT_SEED, LABEL, MONTH_OFFER, OFFER, USER
 from trialtide.learning import estimators, trees
-from trialtide.learning.training_set import CONVERT_PROB, FEATURES, TrainingSet, predict, unit_range
+from trialtide.learning.training_set import (
+    CONVERT_PROB,
+    FEATURES,
+    TrainingSet,
+    no_rows_without_users,
+    predict,
+    unit_range,
+)
 from trialtide.operators import encoding, graph, watch
-from trialtide.operators.activity import ACTIVITY_COLUMNS, flag_engagement
-from trialtide.operators.cohort import drop_contradictions
-from trialtide.operators.evaluation import model_summary, with_prediction
+from trialtide.operators.activity import ACTIVITY_COLUMNS
+from trialtide.operators.evaluation import SUMMARY_SCHEMA, model_summary, with_prediction
 from trialtide.operators.frames import filter_by, union_all, vocabularies, vocabulary
 from trialtide.operators.joins import attach_features
 from trialtide.operators.profiling import value_counts
 from trialtide.operators.sampling import holdout_rows, mark_holdout, mark_holdout_by_id, training_rows
-from trialtide.plans.combined import CODE_COLUMNS, combined_table, described_cohort, signup_flags
-from trialtide.plans.inputs import activity_of, cohort_of, watch_days_of
-from trialtide.plans.viewing import FLAG_HORIZONS
-from trialtide.runtime import checkpointed, concurrently, new_folder
+from trialtide.plans.combined import CODE_COLUMNS, combined_table
+from trialtide.plans.inputs import cohort_of, watch_days_of
+from trialtide.runtime import checkpointed, concurrently, new_folder, stored
 from trialtide.sources.sinks import write_reports
 from trialtide.sources.warehouse import Warehouse
 
 BASELINE_CHANNEL = "Other"
 _BEHAVIOUR = ("cancelled", *DAY_COLUMNS, *ACTIVITY_COLUMNS)
 _SCORED = (USER, LABEL, "is_test")
+_SCORES_SCHEMA = "user_uid bigint, success int, is_test boolean, convert_prob double, prediction int"
 
 
-def _combined_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    combined, _ = combined_table(Warehouse(spark, data_dir))
-    return checkpointed(combined.select(USER, LABEL, *CODE_COLUMNS, *_BEHAVIOUR).fillna(0))
+def _combined_features(tables: Warehouse) -> DataFrame:
+    combined, _ = combined_table(tables)
+    return stored(combined.select(USER, LABEL, *CODE_COLUMNS, *_BEHAVIOUR).fillna(0))
 
 
-def logistic_conversion_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+def _oversampled_scores(
+    tables: Warehouse, estimator_for: Callable[[int], Estimator], output_dir: str | None, seed: int
 ) -> DataFrame:
-    """Score users by logistic regression on daily watch time, offer and channel.
+    """Score users by daily watch time, offer and channel, fitting on evened-out classes.
 
     A fifth is held out before anything is scaled or repeated, so no copy of a training user is
-    tested on. Their metrics are reported as `test_metrics`.
+    tested on. `estimator_for` is given the number of training rows.
     """
-    days = watch_days_of(Warehouse(spark, data_dir), keep=[LABEL, OFFER, CHANNEL, "payment_ux"])
-    users = mark_holdout(checkpointed(days.where(F.isnotnull("payment_ux"))), 0.2, seed)
+    days = watch_days_of(tables, keep=[LABEL, OFFER, CHANNEL, "payment_ux"])
+    users = mark_holdout(stored(days.where(F.isnotnull("payment_ux"))), 0.2, seed)
     channels = vocabulary(training_rows(users), CHANNEL)
     flags = encoding.one_hot(OFFER, [MONTH_OFFER]) | encoding.dummy_code(CHANNEL, channels, BASELINE_CHANNEL)
     users = users.withColumns(flags)
 
     training = TrainingSet.of(training_rows(users), DAY_COLUMNS, unscaled=list(flags)).oversampled(seed)
-    model = training.fit(estimators.logistic(training.size))
+    model = training.fit(estimator_for(training.size))
     scored = checkpointed(with_prediction(predict(model, users, _SCORED), CONVERT_PROB))
     metrics = model_summary(holdout_rows(scored), CONVERT_PROB)
-    write_reports(output_dir or new_folder(spark, "logistic"), test_metrics=metrics)
+    write_reports(output_dir or new_folder(tables.spark, "oversampled"), test_metrics=metrics)
     return scored
 
 
+@no_rows_without_users(_SCORES_SCHEMA)
+def logistic_conversion_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Score users by logistic regression on daily watch time, offer and channel.
+
+    It is fitted with the rarer outcome repeated, and reports a held-out fifth's `test_metrics`.
+    """
+    return _oversampled_scores(Warehouse(spark, data_dir), estimators.logistic, output_dir, seed)
+
+
+@no_rows_without_users(_SCORES_SCHEMA)
+def oversampled_tree_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_depth: int = 6,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """`logistic_conversion_model` with a decision tree in its place, to see if interactions help."""
+    tree = estimators.tree(max_depth, seed=seed)
+    return _oversampled_scores(Warehouse(spark, data_dir), lambda rows: tree, output_dir, seed)
+
+
+@no_rows_without_users(f"model_name string, {SUMMARY_SCHEMA}")
+def combined_table_baselines(
+    spark: SparkSession, data_dir: str, region: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Holdout metrics of a plain logistic model and tree on the combined table, or on one region."""
+    tables = Warehouse(spark, data_dir)
+    users = mark_holdout(_combined_features(tables), 0.2, seed)
+    if region is not None:
+        residents = filter_by(tables["subs_meta"], "signup_geo_region", region).select(USER).distinct()
+        users = users.join(residents, USER)
+    training = TrainingSet.of(training_rows(users), [*CODE_COLUMNS, *_BEHAVIOUR])
+    candidates = {"logistic": estimators.logistic(training.size), "tree": estimators.tree(5, seed=seed)}
+
+    def test_scores(name: str) -> DataFrame:
+        scores = predict(training.fit(candidates[name]), holdout_rows(users), [LABEL])
+        return scores.withColumn("model_name", F.lit(name))
+
+    return model_summary(union_all(concurrently(spark, test_scores, candidates)), CONVERT_PROB, ["model_name"])
+
+
+@no_rows_without_users(trees.RULES_SCHEMA)
 def decision_tree_rules(spark: SparkSession, data_dir: str, max_depth: int = 3) -> DataFrame:
     """A shallow tree on the combined table as readable rules, with a fifth of users to check them."""
-    users = mark_holdout_by_id(_combined_features(spark, data_dir), one_in=5)
+    users = mark_holdout_by_id(_combined_features(Warehouse(spark, data_dir)), one_in=5)
     return trees.tree_rules(users, [*CODE_COLUMNS, *_BEHAVIOUR], max_depth)
 
 
+@no_rows_without_users(_SCORES_SCHEMA)
 def neural_conversion_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -70,7 +122,7 @@ def neural_conversion_model(
 
     Reports the `class_balance`, and the held-out quarter's `test_metrics`.
     """
-    combined = mark_holdout(_combined_features(spark, data_dir), 0.25, seed)
+    combined = mark_holdout(_combined_features(Warehouse(spark, data_dir)), 0.25, seed)
     # The encoder counts from 0, and the code of a missing value gets a flag too.
     shifted = combined.withColumns({name: F.col(name) - encoding.MISSING_CODE for name in CODE_COLUMNS})
     flags = [f"{name}_flags" for name in CODE_COLUMNS]
@@ -89,68 +141,21 @@ def neural_conversion_model(
     return scored
 
 
-def _engagement_features(tables: Warehouse) -> tuple[DataFrame, list[str]]:
-    """Cohort users without contradictions, and their signup, watch-range and activity features."""
-    cohort = drop_contradictions(described_cohort(tables))
-    spans = watch.through_days(FLAG_HORIZONS)
-    watched = watch.watch_totals(cohort, tables["video_views"], spans)
-    users = flag_engagement(attach_features(cohort, watched, activity_of(tables, cohort)))
-    flags = signup_flags(cohort)
-    for span in spans:
-        flags |= bucket_flags(span, prefix=f"{span}_minutes")
-    features = checkpointed(users.fillna(0, list(ACTIVITY_COLUMNS))).withColumns(flags)
-    return features, [*flags, *ACTIVITY_COLUMNS, "engaged"]
-
-
-def rule_and_model_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Score every trial: 0 for cancellers, else by a tree for weeks and a forest for months.
-
-    A fifth is held out before users are routed, so the reported `test_results` and `test_metrics`
-    hold cancellers and others in their true proportion.
-    """
-    features, columns = _engagement_features(Warehouse(spark, data_dir))
-    period = F.when(F.col(OFFER) == WEEK_OFFER, "weekly").otherwise("monthly")
-    route = F.when(F.col("cancelled") == 1, "cancel").otherwise("eligible")
-    users = mark_holdout(features, 0.2, seed).withColumn("group_name", F.concat_ws("-", period, route))
-    kept = (USER, "group_name", LABEL, "is_test")
-    estimator_of = {
-        WEEK_OFFER: estimators.tree(max_depth=7, min_leaf=10, seed=seed),
-        MONTH_OFFER: estimators.forest(n_trees=100, max_depth=7, seed=seed),
-    }
-
-    def never_convert(group: DataFrame) -> DataFrame:
-        return group.select(*kept, F.lit(0.0).alias(CONVERT_PROB))
-
-    def by_model(offer: str) -> DataFrame:
-        group = filter_by(filter_by(users, "cancelled", 0), OFFER, offer)
-        training = TrainingSet.of(training_rows(group), columns, scaling=None)
-        return predict(training.fit(estimator_of[offer]), group, kept) if training.size else never_convert(group)
-
-    groups = [never_convert(filter_by(users, "cancelled", 1)), *concurrently(spark, by_model, estimator_of)]
-    scored = checkpointed(with_prediction(union_all(groups), CONVERT_PROB))
-    write_reports(
-        output_dir or new_folder(spark, "rules"),
-        test_results=holdout_rows(scored),
-        test_metrics=model_summary(holdout_rows(scored), CONVERT_PROB),
-    )
-    return scored
-
-
 def _forest_importance(tables: Warehouse, extras: Sequence[DataFrame], k: int, seed: int) -> DataFrame:
     """Rank daily and total watch time, signup flags and the columns of per-user `extras`."""
     attributes = [OFFER, CHANNEL, "payment_provider", "payment_ux"]
-    spans = watch.single_days() | {"total_watch": (1, len(DAY_COLUMNS))}
+    spans = watch.single_days() | watch.WHOLE_TRIAL
     watched = watch.watch_totals(cohort_of(tables), tables["video_views"], spans, [LABEL, *attributes])
-    users = checkpointed(attach_features(watched, *extras).fillna(0))
+    users = stored(attach_features(watched, *extras).fillna(0))
     for attribute, values in vocabularies(users, attributes).items():
         users = users.withColumns(encoding.one_hot(attribute, values)).drop(attribute)
     training = TrainingSet.of(users, users.drop(USER, LABEL).columns, scaling=None)
+    # Fully grown trees would credit features just for having many values to split noise on.
     model = training.fit(estimators.forest(max_depth=8, min_leaf=5, seed=seed))
     return trees.feature_importance(tables.spark, model, k)
 
 
+@no_rows_without_users(trees.IMPORTANCE_SCHEMA)
 def watch_feature_importance(
     spark: SparkSession, data_dir: str, k: int = 20, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -158,6 +163,7 @@ def watch_feature_importance(
     return _forest_importance(Warehouse(spark, data_dir), [], k, seed)
 
 
+@no_rows_without_users(trees.IMPORTANCE_SCHEMA)
 def graph_feature_importance(
     spark: SparkSession, data_dir: str, k: int = 10, seed: int = DEFAULT_SEED
 ) -> DataFrame:

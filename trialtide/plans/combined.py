@@ -12,7 +12,7 @@ from trialtide.operators.joins import attach_features
 from trialtide.operators.watch import watch_matrix
 from trialtide.plans.inputs import activity_of, cohort_of
 from trialtide.runtime import new_folder, stored
-from trialtide.sources.sinks import read_csv, write_csv, write_stage
+from trialtide.sources.sinks import read_csv, write_csv, write_table
 from trialtide.sources.warehouse import Warehouse
 
 START_ATTRIBUTES = ("payment_provider", "payment_ux", OFFER, CHANNEL, "sub_utm_source")
@@ -89,7 +89,7 @@ def build_combined_table(
     """Export `combined.csv`, with outcome, coded attributes, viewing and activity, and `lookups`."""
     output_dir = output_dir or new_folder(spark, "combined")
     wide, lookups = combined_table(Warehouse(spark, data_dir))
-    combined = write_stage(wide, f"{output_dir}/combined.parquet")
+    combined = write_table(wide, f"{output_dir}/combined.parquet")
     require_one_row_per_user(combined)
     write_csv(combined, f"{output_dir}/combined.csv")
     write_lookups(lookups, output_dir)

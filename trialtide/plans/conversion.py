@@ -134,17 +134,11 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.correlation_matrix(users, [LABEL, "cancelled", "total_watch", *ACTIVITY_COLUMNS])
 
 
-def histogram_by_outcome(users: DataFrame, value: str, bins: int) -> DataFrame:
-    """Equal-width bins of a per-user value, counting converters and non-converters."""
-    outcomes = {"conversions": F.col(LABEL) == 1, "non_conversions": F.col(LABEL) == 0}
-    return profiling.histogram(users, value, bins, outcomes)
-
-
 def watch_time_histogram(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
     """How total trial watch time is distributed, by outcome."""
     tables = Warehouse(spark, data_dir)
     users = total_watch(cohort_of(tables), tables["video_views"], keep=[LABEL])
-    return histogram_by_outcome(users, "total_watch", bins)
+    return conversion.histogram_by_outcome(users, "total_watch", bins)
 
 
 def cancellation_timing(spark: SparkSession, data_dir: str) -> DataFrame:

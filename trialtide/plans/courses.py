@@ -24,7 +24,7 @@ def subcategory_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def subcategory_share_in_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subcategory shares from the trial alone, so that viewing after payment cannot leak."""
     tables = Warehouse(spark, data_dir)
-    views = tables["video_views"].withColumnRenamed("uid", USER)
+    views = tables["video_views"].select(F.col("uid").alias(USER), "view_date", "class_id", "seconds_watched")
     in_trial = within_trial(views, cohort_of(tables, by=TRIAL_LENGTH), "view_date")
     return courses.subcategory_shares(in_trial, tables["classes"], user=USER)
 

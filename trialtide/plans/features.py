@@ -17,7 +17,7 @@ from trialtide.operators.watch import EDGE_LENGTH_COLUMNS, EDGE_WATCH_COLUMNS
 from trialtide.runtime import new_folder
 from trialtide.sources import exports, files
 from trialtide.sources.csv_files import POSITION
-from trialtide.sources.sinks import read_stage, write_stage
+from trialtide.sources.sinks import read_stage, replace_stage
 from trialtide.sources.spec import load_specs
 from trialtide.sources.warehouse import Warehouse
 
@@ -62,7 +62,7 @@ def clean_batch(
 def write_features(spark: SparkSession, batch: str, output_dir: str) -> DataFrame:
     """Replace a batch's features table with one made from its cleaned table."""
     cleaned = read_stage(spark, cleaned_path(output_dir, batch))
-    return write_stage(features.finalize_features(cleaned), features_path(output_dir, batch))
+    return replace_stage(features.finalize_features(cleaned), features_path(output_dir, batch))
 
 
 def model_features(tables: Warehouse) -> DataFrame:
@@ -83,7 +83,7 @@ def build_cleaned_dataset(
     The stored table also has a `channel=` flag per channel and a `subcategory=` share per subject.
     """
     cleaned = clean_batch(Warehouse(spark, data_dir), batch, drop_dir, spec_file)
-    table = write_stage(cleaned, cleaned_path(output_dir or new_folder(spark, "stages"), batch))
+    table = replace_stage(cleaned, cleaned_path(output_dir or new_folder(spark, "stages"), batch))
     start = (USER, "create_time", "is_active", TRIAL_LENGTH, CHANNEL, LABEL)
     return table.select(*start, *EDGE_WATCH_COLUMNS, *EDGE_LENGTH_COLUMNS, *features.COUNTRY_FLAGS)
 

@@ -90,7 +90,7 @@ def approx_attribution_cardinality(spark: SparkSession, data_dir: str) -> DataFr
 def approx_watch_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of the seconds watched per view in each subcategory."""
     tables = Warehouse(spark, data_dir)
-    views = enrich_views(tables["video_views"], tables["classes"], ["subcategory"])
-    known = views.where(F.isnotnull("subcategory"))
+    views = tables["video_views"].select("class_id", "seconds_watched")
+    known = enrich_views(views, tables["classes"], ["subcategory"]).where(F.isnotnull("subcategory"))
     quartiles = profiling.approximate_quartiles(known, "seconds_watched", ["subcategory"])
     return quartiles.withColumnsRenamed({"min_value": "min_seconds", "max_value": "max_seconds"})

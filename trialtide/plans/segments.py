@@ -12,7 +12,7 @@ from trialtide.learning.components import fit_components
 from trialtide.learning.kmeans import cluster_ids, fit_kmeans
 from trialtide.learning.prototypes import fit_prototypes
 from trialtide.learning.silhouette import mean_silhouettes
-from trialtide.learning.training_set import TrainingSet
+from trialtide.learning.training_set import TrainingSet, no_rows_without_users
 from trialtide.operators.conversion import conversion_rate
 from trialtide.operators.features import feature_columns
 from trialtide.operators.joins import with_group_values
@@ -27,14 +27,17 @@ from trialtide.sources.warehouse import Warehouse
 
 # The size from which a day's loading on the first and on the second component counts as major.
 MAJOR_LOADINGS = (0.2, 0.25)
+_LOADINGS_SCHEMA = "component_no int, trial_day int, loading double, variance_ratio double, is_major boolean"
+_VARIANCE_SCHEMA = "component_no int, variance_ratio double, cumulative_ratio double"
 
 
-def _segmentable_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def _segmentable_users(tables: Warehouse) -> DataFrame:
     """Daily watch time of the cohort users whose payment screen is known."""
-    days = watch_days_of(Warehouse(spark, data_dir), keep=[LABEL, "payment_ux"])
+    days = watch_days_of(tables, keep=[LABEL, "payment_ux"])
     return checkpointed(days.where(F.isnotnull("payment_ux")).drop("payment_ux"))
 
 
+@no_rows_without_users("user_uid bigint, pc1 double, pc2 double, cluster_id int")
 def segment_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -42,10 +45,8 @@ def segment_users(
 
     Reports the `centroids` with their place, and in `day_profiles` each day's mean and median.
     """
-    users = _segmentable_users(spark, data_dir)
+    users = _segmentable_users(Warehouse(spark, data_dir))
     training = TrainingSet.of(users, DAY_COLUMNS)
-    if not training.size:
-        return local_frame(spark, [], f"{USER} bigint, pc1 double, pc2 double, cluster_id int")
     clustering, components = fit_kmeans(training, [k], seed=seed)[k], fit_components(training, 2)
 
     place = vector_to_array(F.col("place"))
@@ -64,13 +65,12 @@ def segment_users(
     return segmented.drop(*DAY_COLUMNS)
 
 
+@no_rows_without_users("k int, user_uid bigint, cluster_id int, silhouette double, is_best boolean")
 def choose_cluster_count(
     spark: SparkSession, data_dir: str, ks: Sequence[int] = range(2, 7), seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Segment users as `segment_users` does for each `k`, and mark the best mean silhouette."""
-    training = TrainingSet.of(_segmentable_users(spark, data_dir), DAY_COLUMNS)
-    if not training.size:
-        return local_frame(spark, [], f"k int, {USER} bigint, cluster_id int, silhouette double, is_best boolean")
+    training = TrainingSet.of(_segmentable_users(Warehouse(spark, data_dir)), DAY_COLUMNS)
     ks = sorted(ks)
     clusterings = list(fit_kmeans(training, ks, seed=seed).values())
     silhouettes = mean_silhouettes(training, clusterings)
@@ -82,6 +82,7 @@ def choose_cluster_count(
     return assigned.select(USER, per_k).select("k", USER, "cluster_id", "silhouette", is_best)
 
 
+@no_rows_without_users("user_uid bigint, success int, cluster_id int, cluster_users bigint, cluster_rate double")
 def watch_pattern_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 4, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -91,7 +92,7 @@ def watch_pattern_clusters(
     """
     users = checkpointed(watch_days_of(Warehouse(spark, data_dir), keep=[LABEL]))
     training = TrainingSet.of(users, DAY_COLUMNS, scaling=None)
-    cluster = cluster_ids([fit_kmeans(training, [k], seed=seed)[k].anchors])[0] if training.size else F.lit(0)
+    cluster = cluster_ids([fit_kmeans(training, [k], seed=seed)[k].anchors])[0]
     clustered = checkpointed(training.vectorize(users).select(*users.columns, cluster.alias("cluster_id")))
     curves = daily_profile(clustered, ["cluster_id"], dict(zip(TRIAL_DAYS, DAY_COLUMNS)))
     write_reports(output_dir or new_folder(spark, "patterns"), cluster_days=curves)
@@ -102,6 +103,7 @@ def watch_pattern_clusters(
     )
 
 
+@no_rows_without_users("user_uid bigint, day_1_z double, cluster_id int, distance double")
 def mixed_type_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -112,8 +114,6 @@ def mixed_type_segments(
     tables, categories = Warehouse(spark, data_dir), [CHANNEL, "payment_ux", OFFER]
     cohort = cohort_of(tables).dropna(subset=categories)
     watched = checkpointed(watch_totals(cohort, tables["video_views"], {"day_1": (1, 1)}, [LABEL, *categories]))
-    if watched.isEmpty():
-        return local_frame(spark, [], f"{USER} bigint, day_1_z double, cluster_id int, distance double")
     scaled = apply_scaling(watched, "day_1", fit_scaling(watched, "day_1"))
     users = scaled.select(USER, LABEL, *categories, F.col("z_score").alias("day_1_z"))
     clusters = fit_prototypes(users, ["day_1_z"], categories, k, seed=seed)
@@ -126,27 +126,24 @@ def mixed_type_segments(
     return members
 
 
+@no_rows_without_users(_LOADINGS_SCHEMA)
 def watch_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which trial days drive the two main components of standardised viewing."""
-    training = TrainingSet.of(_segmentable_users(spark, data_dir), DAY_COLUMNS)
-    rows = []
-    if training.size:
-        components = fit_components(training, len(MAJOR_LOADINGS))
-        for at, major in enumerate(MAJOR_LOADINGS):
-            ratio, loadings = float(components.variance_ratios[at]), components.loadings[:, at].tolist()
-            rows += [(at + 1, day, x, ratio, abs(x) > major) for day, x in zip(TRIAL_DAYS, loadings)]
-    schema = "component_no int, trial_day int, loading double, variance_ratio double, is_major boolean"
-    return local_frame(spark, rows, schema)
+    training = TrainingSet.of(_segmentable_users(Warehouse(spark, data_dir)), DAY_COLUMNS)
+    components = fit_components(training, len(MAJOR_LOADINGS))
+    rows = (
+        (at + 1, day, loading, float(components.variance_ratios[at]), abs(loading) > major)
+        for at, major in enumerate(MAJOR_LOADINGS)
+        for day, loading in zip(TRIAL_DAYS, components.loadings[:, at].tolist())
+    )
+    return local_frame(spark, rows, _LOADINGS_SCHEMA)
 
 
+@no_rows_without_users(_VARIANCE_SCHEMA)
 def feature_variance_explained(spark: SparkSession, data_dir: str, components: int = 20) -> DataFrame:
-    """How much of the model features' variance the leading principal components keep."""
+    """How much of the model features' variance the leading components keep; no rows if none varies."""
     features = model_features(Warehouse(spark, data_dir))
     columns = feature_columns(features)
-    training = TrainingSet.of(features, columns)
-    rows = []
-    if training.size:
-        ratios = fit_components(training, min(components, len(columns))).variance_ratios
-        if ratios.any():
-            rows = zip(range(1, len(ratios) + 1), ratios.tolist(), ratios.cumsum().clip(max=1).tolist())
-    return local_frame(spark, rows, "component_no int, variance_ratio double, cumulative_ratio double")
+    ratios = fit_components(TrainingSet.of(features, columns), min(components, len(columns))).variance_ratios
+    rows = zip(range(1, len(ratios) + 1), ratios.tolist(), ratios.cumsum().clip(max=1).tolist())
+    return local_frame(spark, rows if ratios.any() else [], _VARIANCE_SCHEMA)

@@ -8,7 +8,7 @@ from trialtide.functions.numeric import flag
 from trialtide.learning.factorization import Factors, factorize
 from trialtide.operators.text import term_counts, tfidf
 from trialtide.runtime import checkpointed, new_folder, stored
-from trialtide.sources.sinks import write_stage
+from trialtide.sources.sinks import replace_stage
 from trialtide.sources.warehouse import Warehouse
 
 TOPICS = 20
@@ -53,8 +53,8 @@ def course_topics(
     output_dir = output_dir or new_folder(spark, "topics")
     strongest = labelled.drop("topic_weights")
     flags = {f"topic_{topic}": flag(F.col("my_topic") == topic) for topic in range(topics)}
-    write_stage(strongest, f"{output_dir}/course_topics.parquet")
-    write_stage(strongest.withColumns(flags).drop("my_topic"), f"{output_dir}/course_topic_flags.parquet")
+    replace_stage(strongest, f"{output_dir}/course_topics.parquet")
+    replace_stage(strongest.withColumns(flags).drop("my_topic"), f"{output_dir}/course_topic_flags.parquet")
     return labelled
 
 

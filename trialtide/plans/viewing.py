@@ -22,8 +22,8 @@ from trialtide.operators.early_signs import SIGNS, with_early_signs
 from trialtide.operators.frames import filter_by, to_long
 from trialtide.operators.scaling import apply_scaling, fit_scaling
 from trialtide.plans.inputs import cohort_of, watch_days_of
-from trialtide.runtime import checkpointed, new_folder
-from trialtide.sources.sinks import export_csv, write_stage
+from trialtide.runtime import new_folder, stored
+from trialtide.sources.sinks import export_csv, write_table
 from trialtide.sources.warehouse import Warehouse
 
 FLAG_HORIZONS = (1, 3, 7, 30)
@@ -88,8 +88,8 @@ def scale_watch_days(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The statistics go to `watch_scaling.parquet`, with which `apply_scaling` treats new rows alike.
     """
-    matrix = checkpointed(watch_days_of(Warehouse(spark, data_dir)))
+    matrix = stored(watch_days_of(Warehouse(spark, data_dir)))
     days = to_long(matrix, [USER], dict(zip(TRIAL_DAYS, DAY_COLUMNS)), "trial_day", "watch_seconds")
     path = f"{output_dir or new_folder(spark, 'scaling')}/watch_scaling.parquet"
-    statistics = write_stage(fit_scaling(days, "watch_seconds", ["trial_day"]), path)
+    statistics = write_table(fit_scaling(days, "watch_seconds", ["trial_day"]), path)
     return apply_scaling(days, "watch_seconds", statistics, ["trial_day"])

@@ -67,12 +67,13 @@ class Shards:
             .where(only_spaces | ((F.col("_metadata.file_block_start") == 0) & (line != "")))
             .select("_metadata.file_path", line, F.monotonically_increasing_id().alias("row"))
             .groupBy("file_path")
-            .agg(F.min_by(line, F.when(~only_spaces, F.col("row"))), F.bool_or(only_spaces))
+            # With a set among the aggregates, Spark hashes the lines by file instead of sorting them.
+            .agg(F.min_by(line, F.when(~only_spaces, F.col("row"))), F.collect_set(only_spaces))
             .dropna()
             .collect()
         )
         headers = {path: tuple(next(csv.reader([header]))) for path, header, _ in found}
-        return cls(spark, folder, pattern, headers, {path for path, _, spaces in found if spaces})
+        return cls(spark, folder, pattern, headers, {path for path, _, spaces in found if any(spaces)})
 
     def fields(self, columns: Sequence[str], skip_overlong: bool = False, multiline: bool = False) -> DataFrame:
         """One row per record: the named fields as text, and the record's `POSITION`.

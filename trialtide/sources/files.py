@@ -16,6 +16,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def listing(spark: SparkSession, path: str) -> list[str]:
+    """The paths in a folder; a file gives itself, and a path that does not exist nothing."""
+    system, location = _locate(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else ()
+    return [status.getPath().toString() for status in entries]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small file, such as a schema or a feature list."""
     system, location = _locate(spark, path)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from trialtide.functions.parsing import matches_whole, parse_boolean, parse_time
 from trialtide.operators.frames import filter_by, to_long, union_all
-from trialtide.runtime import local_frame, stored
+from trialtide.runtime import concurrently, local_frame, stored
 from trialtide.sources.csv_files import Shards
+from trialtide.sources.sinks import write_table
 from trialtide.sources.spec import TableSpec
 
 _SHARD_PATH = re.compile(r".*/(?P<export>[^/]*)_[0-9]+\.csv")
@@ -59,6 +60,17 @@ def infer_exports(spark: SparkSession, folder: str) -> InferredExports:
     return InferredExports(exports, stored(_narrowest_types(cells)))
 
 
+def convert_exports(spark: SparkSession, drop_dir: str, output_dir: str) -> DataFrame:
+    """Write each undeclared export as `<export>.parquet` with inferred types, and return those types."""
+    inferred = infer_exports(spark, drop_dir)
+
+    def convert(export: str) -> None:
+        write_table(inferred.table(export), f"{output_dir}/{export}.parquet")
+
+    concurrently(spark, convert, inferred.exports)
+    return inferred.types
+
+
 def _group_by_export(everything: Shards) -> dict[str, Shards]:
     headers = defaultdict(dict)
     for path, header in sorted(everything.headers.items()):

@@ -1,4 +1,4 @@
-"""Parquet stages and CSV exports."""
+"""Parquet tables and CSV exports. Nothing is written over, except by `replace_stage`."""
 
 import logging
 from collections.abc import Sequence
@@ -6,10 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from trialtide.runtime import concurrently
 from trialtide.sources import files
 
-log = logging.getLogger(__name__)
-
 MARK_WHEN_DONE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # Standard CSV with a header: inner quotes doubled, white space kept.
@@ -21,15 +20,29 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+log = logging.getLogger(__name__)
+
 
-def write_stage(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at `path` and return it, ready to read."""
-    df.write.mode("overwrite").option(MARK_WHEN_DONE, True).parquet(path)
+def _write_parquet(df: DataFrame, path: str, mode: str) -> DataFrame:
+    df.write.mode(mode).option(MARK_WHEN_DONE, True).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it, ready to read."""
+    return _write_parquet(df, path, "errorifexists")
+
+
+def replace_stage(df: DataFrame, path: str) -> DataFrame:
+    """`write_table` in place of an earlier run's table. A folder with anything else in it is refused."""
+    names = (entry.rpartition("/")[2] for entry in files.listing(df.sparkSession, path))
+    if foreign := [name for name in names if not name.startswith(("part-", "_", "."))]:
+        raise FileExistsError(f"{path} is not a table that Spark wrote: found {foreign[0]}")
+    return _write_parquet(df, path, "overwrite")
+
+
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table made by `write_stage`, refusing one whose job did not finish."""
+    """Read a Parquet table, refusing one whose job did not finish."""
     if not files.is_complete(spark, path):
         raise FileNotFoundError(f"no finished table at {path}")
     return spark.read.parquet(path)
@@ -41,15 +54,9 @@ def append_log(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str, split_by: Sequence[str] = ()) -> None:
-    """Replace the CSV export at `path`, with one subfolder per value of `split_by`."""
-    df.write.mode("overwrite").options(**CSV_DIALECT).partitionBy(*split_by).csv(path)
-
-
-def write_reports(folder: str, **reports: DataFrame) -> None:
-    """Export a job's side results, each as `<name>.csv`, and log where they are."""
-    for name, report in reports.items():
-        write_csv(report, f"{folder}/{name}.csv")
-        log.info("wrote %s/%s.csv", folder, name)
+    """Write a new CSV export, with one subfolder per value of `split_by`, and log where it is."""
+    df.write.options(**CSV_DIALECT).partitionBy(*split_by).csv(path)
+    log.info("wrote %s", path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -58,8 +65,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.options(**CSV_DIALECT).csv(path, schema, multiLine=True, nullValue="\0")
 
 
+def write_reports(folder: str, **reports: DataFrame) -> None:
+    """Export a job's side results, each as `<name>.csv`."""
+    spark = next(iter(reports.values())).sparkSession
+    concurrently(spark, lambda name: write_csv(reports[name], f"{folder}/{name}.csv"), reports)
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Compute `df` once, export it to `<path>.csv`, and return its typed copy `<path>.parquet`."""
-    table = write_stage(df, f"{path}.parquet")
+    table = write_table(df, f"{path}.parquet")
     write_csv(table, f"{path}.csv")
     return table

@@ -1,5 +1,6 @@
 """A Parquet table that a stream updates exactly once per batch."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialtide.runtime import local_frame
 from trialtide.sources import files
-from trialtide.sources.sinks import write_stage
+from trialtide.sources.sinks import write_table
 
 _WHOLE = "-whole"
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Each batch's rows go to a folder named after it, so a replayed batch adds nothing.
+    """Each attempt at a batch writes a folder of its own, and one finished folder per batch counts.
 
     `merge` reduces rows to one per key and must accept its own results, as a sum or a maximum does.
     It is applied on reading, so an update costs as much as the batch and not as the table. Once
@@ -36,18 +37,24 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch's rows into the table, unless that batch is in it already."""
-        parts, name = self._live_parts(), f"{batch_id:012d}"
-        if parts and parts[-1] >= name:
+        parts = self._live_parts()
+        if batch_id <= max(parts, default=-1):
             return
+        folder = f"{self.path}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
         if self.merge and len(parts) >= self.max_parts:
-            rows, name = rows.unionByName(self._scan(parts)), name + _WHOLE
-        write_stage(self.merge(rows) if self.merge else rows, f"{self.path}/batch={name}")
-
-    def _live_parts(self) -> list[str]:
-        parts = files.complete_children(self.spark, self.path, "batch")
-        return parts[max((at for at, part in enumerate(parts) if part.endswith(_WHOLE)), default=0) :]
-
-    def _scan(self, parts: list[str]) -> DataFrame:
+            rows, folder = rows.unionByName(self._scan(parts)), folder + _WHOLE
+        write_table(self.merge(rows) if self.merge else rows, folder)
+
+    def _live_parts(self) -> dict[int, str]:
+        """The folder of each batch, from the last one that holds the whole table on."""
+        parts = {}
+        for name in files.complete_children(self.spark, self.path, "batch"):
+            if name.endswith(_WHOLE):
+                parts.clear()
+            parts.setdefault(int(name.partition("-")[0]), f"{self.path}/batch={name}")
+        return parts
+
+    def _scan(self, parts: dict[int, str]) -> DataFrame:
         if not parts:
             return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/batch={part}" for part in parts))
+        return self.spark.read.schema(self.schema).parquet(*parts.values())
