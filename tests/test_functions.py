@@ -27,6 +27,8 @@ def test_elapsed_days_are_floored_and_ignore_daylight_saving(cluster_like):
         (datetime(2024, 3, 10, 2, 29, 59, 999999), signup): 0,
         (datetime(2024, 3, 10, 2, 30), signup): 1,
         (datetime(2024, 3, 8, 2, 30), signup): -1,
+        (datetime(2024, 3, 10, 2, 30, 0, 1), datetime(2024, 3, 9, 2, 30, 0, 2)): 0,
+        (datetime(1970, 1, 1, 12, 0, 0, 7), datetime(1969, 12, 31, 12, 0, 0, 6)): 1,
         (None, signup): None,
     }
     check(cluster_like, "a timestamp_ntz, b timestamp_ntz", dates.elapsed_days("a", "b"), expected)

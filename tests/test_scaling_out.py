@@ -36,13 +36,13 @@ def skewed_facts(spark):
 def test_salted_join_equals_a_plain_join(many_partitions, how):
     facts = skewed_facts(many_partitions)
     table = many_partitions.range(400).selectExpr("id AS key", "id * 2 AS value")
-    salted = joins.salted_join(facts, table, ["key"], how, rows_per_slice=100)
+    salted = joins.salted_join(facts, table, joins.hot_keys(facts, ["key"], rows_per_slice=100), how)
     assert rows(salted) == rows(facts.join(table, "key", how))
 
 
 def test_salted_join_spreads_hot_and_missing_keys(many_partitions):
-    table = many_partitions.range(400).toDF("key")
-    joined = joins.salted_join(skewed_facts(many_partitions), table, ["key"], "left", rows_per_slice=100)
+    facts, table = skewed_facts(many_partitions), many_partitions.range(400).toDF("key")
+    joined = joins.salted_join(facts, table, joins.hot_keys(facts, ["key"], rows_per_slice=100), "left")
     loads = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
     assert max(loads.values()) < 6000 / 6
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_DAY = 86_400
+
 
 def calendar_day(moment: str, start: str) -> Column:
     """The date of `moment`, numbered so that the date of `start` is day 1."""
@@ -11,9 +13,12 @@ def calendar_day(moment: str, start: str) -> Column:
 
 def elapsed_days(moment: str, start: str) -> Column:
     """Whole 24-hour periods from `start` to `moment`, floored: an hour before the start is -1."""
-    dates_apart = F.datediff(moment, start)
-    short_of_full_day = F.col(start) + F.make_dt_interval(dates_apart) > F.col(moment)
-    return dates_apart - short_of_full_day.cast("int")
+    seconds = F.to_unix_timestamp(moment) - F.to_unix_timestamp(start)
+    days = F.floor((seconds + 1) / SECONDS_PER_DAY).cast("int")
+    # Whole seconds are far cheaper than calendar arithmetic, and settle all but the closest calls.
+    is_close = F.pmod(seconds + 1, SECONDS_PER_DAY) <= 2
+    falls_short = is_close & (F.col(start) + F.make_dt_interval(days) > F.col(moment))
+    return days - falls_short.cast("int")
 
 
 def midnight(moment: str) -> Column:

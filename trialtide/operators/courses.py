@@ -6,9 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialtide.domain import USER
 from trialtide.functions.numeric import flag, nan_as_null, ratio_or_zero, sum_or_zero
 from trialtide.operators.frames import filter_by, to_long, to_wide, vocabulary
-from trialtide.operators.joins import lookup_join
+from trialtide.operators.joins import lookup_join, within_trial
 from trialtide.operators.ordered import running_totals
 from trialtide.runtime import stored
 
@@ -16,24 +17,29 @@ GRAINS = ("category", "subcategory")
 FIRST_COURSE_TRAITS = ("quality_grade", "review_avg", "level_id", "n_lessons", "trailer_duration")
 
 
-def enrich_views(views: DataFrame, classes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add course attributes by `class_id`; rows of an unknown course stay, with nulls."""
-    return lookup_join(views, classes.select("class_id", *columns), ["class_id"], "left")
+def enrich_views(
+    views: DataFrame, classes: DataFrame, columns: Sequence[str], origin: DataFrame | None = None
+) -> DataFrame:
+    """Add course attributes by a `lookup_join` on `class_id`; an unknown course's rows get nulls."""
+    return lookup_join(views, classes.select("class_id", *columns), ["class_id"], "left", origin)
 
 
-def subcategory_shares(views: DataFrame, classes: DataFrame, user: str = "uid") -> DataFrame:
+def subcategory_shares(views: DataFrame, classes: DataFrame, during: DataFrame | None = None) -> DataFrame:
     """Each user's `watch_seconds` and `watch_share` per subcategory.
 
-    Views without a known subcategory count nowhere, not even in the user's total.
+    Views without a known subcategory count nowhere, not even in the user's total. If `during` is a
+    cohort, only the views inside its trials count.
     """
-    plays = views.where(F.isnotnull(user)).select(user, "class_id", "seconds_watched")
+    plays = views.where(F.isnotnull("uid")).select(F.col("uid").alias(USER), "view_date", "class_id", "seconds_watched")
+    if during is not None:
+        plays = within_trial(plays, during, "view_date")
     catalogue = classes.where(F.isnotnull("subcategory")).select("class_id", "subcategory")
     seconds = (
-        lookup_join(plays, catalogue, ["class_id"])
-        .groupBy(user, "subcategory")
+        lookup_join(plays.drop("view_date"), catalogue, ["class_id"], origin=views)
+        .groupBy(USER, "subcategory")
         .agg(sum_or_zero("seconds_watched").alias("watch_seconds"))
     )
-    user_total = F.sum("watch_seconds").over(Window.partitionBy(user))
+    user_total = F.sum("watch_seconds").over(Window.partitionBy(USER))
     return seconds.withColumn("watch_share", ratio_or_zero("watch_seconds", user_total))
 
 
@@ -52,7 +58,7 @@ def course_profiles(views: DataFrame, classes: DataFrame) -> DataFrame:
     traits = ["n_lessons", "review_avg", "quality_grade", "level_id", "is_top_teacher"]
     completion = F.when(F.col("n_lessons") > 0, F.try_divide("lessons", "n_lessons"))
     return (
-        enrich_views(courses, classes, traits)
+        enrich_views(courses, classes, traits, origin=views)
         .groupBy("uid")
         .agg(
             F.count("*").alias("classes_watched"),
@@ -71,7 +77,7 @@ def category_counts(views: DataFrame, classes: DataFrame) -> DataFrame:
     `is_preferred` marks the name with the most courses at each grain, the first name on ties.
     """
     courses = _attributed(views).select("uid", "class_id").distinct()
-    named = to_long(enrich_views(courses, classes, GRAINS), ["uid"], GRAINS, "grain", "group_name")
+    named = to_long(enrich_views(courses, classes, GRAINS, origin=views), ["uid"], GRAINS, "grain", "group_name")
     counts = (
         named.where(F.isnotnull("group_name"))
         .groupBy("uid", "grain", "group_name")
@@ -106,7 +112,7 @@ def first_courses(views: DataFrame, classes: DataFrame) -> DataFrame:
     )
     earliest = views.where(F.isnotnull("uid")).groupBy("uid").agg(F.min(play).alias("play"))
     firsts = earliest.select("uid", "play.view_date", "play.class_id", "play.is_lesson")
-    return enrich_views(firsts, classes, FIRST_COURSE_TRAITS).select(
+    return enrich_views(firsts, classes, FIRST_COURSE_TRAITS, origin=views).select(
         "uid",
         F.col("view_date").alias("first_view_date"),
         F.col("class_id").alias("first_class_id"),

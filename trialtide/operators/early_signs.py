@@ -20,8 +20,9 @@ SIGNS = ("three_in_three", "sixty_in_thirty")
 def early_views(cohort: DataFrame, views: DataFrame) -> DataFrame:
     """The views that count towards a sign, with `lesson_id` kept only on the days it matters."""
     plays = views.select(F.col("uid").alias(USER), "view_date", "lesson_id", "seconds_watched")
-    joined = lookup_join(plays, cohort.select(USER, "create_time"), [USER])
-    day = calendar_day("view_date", "create_time")
+    signups = cohort.select(USER, F.col("create_time").cast("date").alias("signup_date"))
+    joined = lookup_join(plays.withColumn("view_date", F.col("view_date").cast("date")), signups, [USER])
+    day = calendar_day("view_date", "signup_date")
     return joined.where(day.between(1, SECONDS_DAYS)).select(
         USER,
         day.alias("trial_day"),

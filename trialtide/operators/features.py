@@ -36,7 +36,7 @@ def clean_trials(
     """
     cohort = latest_start(label_conversion(starts))
     edge_days = edge_day_watch(cohort, views, last_day=F.col(TRIAL_LENGTH) - 1)
-    shares = subcategory_shares(views.withColumnRenamed("uid", USER), classes, user=USER)
+    shares = subcategory_shares(views, classes)
     subjects = vocabulary(classes, "subcategory")
     share_columns = to_wide(shares, [USER], "subcategory", "watch_share", subjects, "subcategory")
     country = F.col("signup_country_name")

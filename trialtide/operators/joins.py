@@ -22,18 +22,19 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def lookup_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", origin: DataFrame | None = None
 ) -> DataFrame:
     """Inner- or left-join facts, whose keys may be hot, to a table with one row per key.
 
     The table is broadcast if its size allows. Otherwise both sides are shuffled, hot keys salted.
+    Finding those takes a pass over the facts' keys, or over the cheaper `origin` they derive from.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
-    return salted_join(facts, table, keys, how)
+    return salted_join(facts, table, hot_keys(facts if origin is None else origin, keys), how)
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
+def hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """The keys with too many rows for one task, and the number of `_slices` that each needs.
 
     At most the `MAX_HOT_KEYS` largest are listed, so the list can always be broadcast. Any other
@@ -50,14 +51,8 @@ def each_slice(slices: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), slices - 1))
 
 
-def salted_join(
-    facts: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
-    """A shuffle join that cuts each hot key's facts into slices and copies its table row to each.
+def salted_join(facts: DataFrame, table: DataFrame, hot: DataFrame, how: str = "inner") -> DataFrame:
+    """A shuffle join that cuts the facts of the `hot_keys` into slices and copies the table row to each.
 
     A fact's slice is a hash of its columns, so pass only those that are needed, and of its input
     partition, which separates identical rows. Floats stay out of it, as a recomputed sum may differ
@@ -65,8 +60,7 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    keys = list(keys)
-    hot = F.broadcast(hot_keys(facts, keys, rows_per_slice))
+    keys, hot = hot.drop("_slices").columns, F.broadcast(hot)
     slices = F.coalesce("_slices", F.lit(1))
     # Facts without a key match nothing, so they may go anywhere but all to the same task.
     keyless = reduce(Column.__or__, map(F.isnull, keys))

@@ -21,10 +21,9 @@ _NOISE = 1e-9
 def term_counts(documents: DataFrame, key: str, html: str, lexicon: DataFrame) -> DataFrame:
     """How often each `term` occurs in each document, without the lexicon's stop words."""
     terms = documents.select(key, F.explode(tokens(html, TERM)).alias("term"))
-    counts = terms.groupBy(key, "term").agg(F.count("*").alias("term_count"))
     stop_words = lexicon.where("is_stop_word").select(F.col("word").alias("term"), "is_stop_word")
-    marked = lookup_join(counts, stop_words, ["term"], "left")
-    return marked.where(F.isnull("is_stop_word")).select(key, "term", "term_count")
+    marked = lookup_join(terms, stop_words, ["term"], "left")
+    return marked.where(F.isnull("is_stop_word")).groupBy(key, "term").agg(F.count("*").alias("term_count"))
 
 
 def tfidf(counts: DataFrame, key: str, documents: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trialtide.domain import LABEL, TRIAL_LENGTH, USER
 from trialtide.operators import courses
-from trialtide.operators.joins import attach_features, within_trial
+from trialtide.operators.joins import attach_features
 from trialtide.operators.profiling import group_profile
 from trialtide.plans.inputs import cohort_of
 from trialtide.sources.warehouse import Warehouse
@@ -18,15 +18,14 @@ HABITS = ("classes_watched", "lesson_completion", "review_mean", "quality_mean")
 def subcategory_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each viewer's watch time, of all time, divides over the subcategories."""
     tables = Warehouse(spark, data_dir)
-    return courses.subcategory_shares(tables["video_views"], tables["classes"])
+    return courses.subcategory_shares(tables["video_views"], tables["classes"]).withColumnRenamed(USER, "uid")
 
 
 def subcategory_share_in_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subcategory shares from the trial alone, so that viewing after payment cannot leak."""
     tables = Warehouse(spark, data_dir)
-    views = tables["video_views"].select(F.col("uid").alias(USER), "view_date", "class_id", "seconds_watched")
-    in_trial = within_trial(views, cohort_of(tables, by=TRIAL_LENGTH), "view_date")
-    return courses.subcategory_shares(in_trial, tables["classes"], user=USER)
+    cohort = cohort_of(tables, by=TRIAL_LENGTH)
+    return courses.subcategory_shares(tables["video_views"], tables["classes"], during=cohort)
 
 
 def category_course_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +84,6 @@ def views_by_fraction_watched(
     traits = ["category", "subcategory", "has_non_english_content"]
     ranked = courses.rank_by_fraction(tables["video_views"])
     chosen = courses.drill_down(ranked, uid, since, before, max_fraction)
-    return courses.enrich_views(chosen, tables["classes"], traits).select(
+    return courses.enrich_views(chosen, tables["classes"], traits, origin=tables["video_views"]).select(
         "uid", "class_id", "lesson_id", "view_date", *traits, "fraction_watched", "fraction_rank"
     )

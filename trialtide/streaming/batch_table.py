@@ -35,6 +35,10 @@ class BatchTable:
         rows = self._scan(parts)
         return self.merge(rows) if self.merge and len(parts) > 1 else rows
 
+    def unmerged(self) -> DataFrame:
+        """The rows that `read` would merge, for a reader who can narrow them down first."""
+        return self._scan(self._live_parts())
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch's rows into the table, unless that batch is in it already."""
         parts = self._live_parts()

@@ -73,7 +73,7 @@ def update_milestones(
     def advance(views: DataFrame, batch_id: int) -> None:
         news = stored(sum_progress(early_views(cohort, views)))
         progress.write(news, batch_id)
-        affected = lookup_join(progress.read(), news.select(USER).distinct(), [USER])
+        affected = lookup_join(progress.unmerged(), news.select(USER).distinct(), [USER])
         milestones.write(milestone_days(affected).withColumn("as_of", F.lit(batch_id).cast("long")), batch_id)
 
     views = table_stream(spark, views_dir, "video_views", files_per_batch)
