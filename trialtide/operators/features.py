@@ -1,17 +1,17 @@
 """The table that the production models train on and score: one labelled row per trial viewer."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialtide.domain import CHANNEL, LABEL, TRIAL_LENGTH, USER
-from trialtide.functions.names import columns_by_value, feature_name, quoted
+from trialtide.functions.names import columns_by_value, feature_name, quoted, value_columns
 from trialtide.functions.numeric import flag
 from trialtide.operators.cohort import label_conversion, latest_start
-from trialtide.operators.courses import subcategory_shares
+from trialtide.operators.courses import enrich_views
 from trialtide.operators.encoding import one_hot
-from trialtide.operators.frames import to_long, to_wide, vocabulary
+from trialtide.operators.frames import to_long, vocabulary
 from trialtide.operators.joins import attach_features
-from trialtide.operators.watch import EDGE_LENGTH_COLUMNS, EDGE_WATCH_COLUMNS, edge_day_watch
+from trialtide.operators.watch import EDGE_LENGTH_COLUMNS, EDGE_WATCH_COLUMNS, edge_day_sums, with_elapsed_day
 from trialtide.runtime import stored
 
 # The countries that get a flag of their own.
@@ -25,25 +25,37 @@ COUNTRY_FLAGS = {
 FIXED_FEATURES = (TRIAL_LENGTH, *EDGE_WATCH_COLUMNS, *EDGE_LENGTH_COLUMNS, *COUNTRY_FLAGS)
 
 
-def clean_trials(
-    starts: DataFrame, views: DataFrame, classes: DataFrame, signups: DataFrame
-) -> DataFrame:
+def _viewing_features(cohort: DataFrame, views: DataFrame, classes: DataFrame) -> DataFrame:
+    """Edge-day sums and a share of watch time per subcategory, from one pass over the view log."""
+    subjects = value_columns("subcategory", vocabulary(classes, "subcategory"))
+    subject_no = F.array_position(F.lit(list(subjects)), F.col("subcategory")).cast("int")
+    plays = views.select("uid", "class_id", "view_date", "seconds_watched", "video_duration")
+    plays = enrich_views(plays, classes.withColumn("subject_no", subject_no), ["subject_no"]).drop("class_id")
+    trials = cohort.select(USER, "create_time", (F.col(TRIAL_LENGTH) - 1).alias("last_day"))
+
+    def share(number: int) -> Column:
+        own, total = (f"sum(CASE WHEN subject_no {test} THEN seconds_watched END)" for test in (f"= {number}", "> 0"))
+        return F.expr(f"coalesce(try_divide({own}, {total}), 0D)")
+
+    shares = (share(number).alias(name) for number, name in enumerate(subjects.values(), start=1))
+    has_both = ((F.count("trial_day") > 0) & (F.count("subject_no") > 0)).alias("_has_both")
+    per_user = with_elapsed_day(plays, trials, origin=views).groupBy(USER).agg(*edge_day_sums(), *shares, has_both)
+    return per_user.where("_has_both").drop("_has_both")
+
+
+def clean_trials(starts: DataFrame, views: DataFrame, classes: DataFrame, signups: DataFrame) -> DataFrame:
     """Each user's latest start with its label, edge-day viewing, subjects, country and channel.
 
     `starts` must already be the eligible ones. Users drop out unless they have a view on elapsed
     days 1 to 30 and a view of a course with a subcategory. Country flags are null for users whom
-    the signup table lacks. The view log is reduced to one row per user before anything is joined.
+    the signup table lacks.
     """
     cohort = latest_start(label_conversion(starts))
-    edge_days = edge_day_watch(cohort, views, last_day=F.col(TRIAL_LENGTH) - 1)
-    shares = subcategory_shares(views, classes)
-    subjects = vocabulary(classes, "subcategory")
-    share_columns = to_wide(shares, [USER], "subcategory", "watch_share", subjects, "subcategory")
     country = F.col("signup_country_name")
     countries = signups.groupBy(USER).agg(
         *(F.max(flag(country == name)).alias(column) for column, name in COUNTRY_FLAGS.items())
     )
-    viewers = cohort.join(edge_days, USER).join(share_columns.fillna(0), USER)
+    viewers = cohort.join(_viewing_features(cohort, views, classes), USER)
     users = stored(attach_features(viewers, countries))
     return users.withColumns(one_hot(CHANNEL, vocabulary(users, CHANNEL), prefix="channel"))
 

@@ -96,7 +96,7 @@ def vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     Fails, without fetching more, if there are too many values for a wide table.
     """
     cells = to_long(df, [], columns, "column", "value").dropna().distinct()
-    found = cells.orderBy("column", "value").limit(MAX_VALUE_COLUMNS + 1).collect()
+    found = cells.orderBy("column", "value").take(MAX_VALUE_COLUMNS + 1)
     if len(found) > MAX_VALUE_COLUMNS:
         raise ValueError(f"{list(columns)} hold over {MAX_VALUE_COLUMNS} values; group them first")
     return {name: [row.value for row in found if row.column == name] for name in columns}

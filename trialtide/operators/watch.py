@@ -115,40 +115,52 @@ def running_watch(cohort: DataFrame, views: DataFrame) -> DataFrame:
     return wide.select(USER, F.inline(days).alias("trial_day", "watch_seconds", "cumulative_seconds"))
 
 
-def _views_by_elapsed_day(trials: DataFrame, views: DataFrame) -> DataFrame:
-    # An elapsed day starts at the signup's time of day, so views cannot be summed before the join.
-    plays = views.select(F.col("uid").alias(USER), "view_date", "seconds_watched", "video_duration")
-    joined = lookup_join(plays, trials, [USER])
-    numbered = joined.withColumn("trial_day", elapsed_days("view_date", "create_time"))
-    return numbered.where(F.col("trial_day").between(1, LAST_ELAPSED_DAY))
+def with_elapsed_day(views: DataFrame, trials: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+    """Views with the columns of their user's trial and its elapsed `trial_day`, null outside 1 to 30.
+
+    An elapsed day starts at the signup's time of day, so views cannot be summed before this join.
+    """
+    joined = lookup_join(views, trials.withColumnRenamed(USER, "uid"), ["uid"], origin=origin)
+    day = F.col("trial_day")
+    return (
+        joined.withColumnRenamed("uid", USER)
+        .withColumn("trial_day", elapsed_days("view_date", "create_time"))
+        .withColumn("trial_day", F.when(day.between(1, LAST_ELAPSED_DAY), day))
+    )
+
+
+def _views_on_elapsed_days(trials: DataFrame, views: DataFrame) -> DataFrame:
+    plays = views.select("uid", "view_date", "seconds_watched", "video_duration")
+    return with_elapsed_day(plays, trials).where(F.isnotnull("trial_day"))
 
 
 def elapsed_watch(cohort: DataFrame, views: DataFrame) -> DataFrame:
     """Seconds watched and length of the lessons played, per user and elapsed day 1 to 30."""
-    plays = _views_by_elapsed_day(cohort.select(USER, "create_time"), views)
+    plays = _views_on_elapsed_days(cohort.select(USER, "create_time"), views)
     return plays.groupBy(USER, "trial_day").agg(
         sum_or_zero("seconds_watched").alias("watch_seconds"),
         sum_or_zero("video_duration").alias("video_seconds"),
     )
 
 
-def edge_day_watch(
-    cohort: DataFrame, views: DataFrame, last_day: Column, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Both `elapsed_watch` measures on a trial's first and last three days, as twelve columns.
+def edge_day_sums() -> list[Column]:
+    """Aggregates over `with_elapsed_day` rows that know their trial's `last_day`.
 
-    They make trials of different lengths comparable. `last_day` gives each start's last elapsed
-    day. Users without a view on any of days 1 to 30 have no row.
+    They give both `elapsed_watch` measures on the first and the last three days, which makes trials
+    of different lengths comparable.
     """
-    carried = dict.fromkeys([USER, "create_time", *keep])
-    plays = _views_by_elapsed_day(cohort.select(*carried, last_day.alias("last_day")), views)
     measures = {"seconds_watched": EDGE_WATCH_COLUMNS, "video_duration": EDGE_LENGTH_COLUMNS}
-    sums = [
+    return [
         _sum_where(measure, f"trial_day = {day}", name)
         for measure, names in measures.items()
         for name, day in zip(names, _EDGE_DAYS.values())
     ]
-    return plays.groupBy(USER, *keep).agg(*sums)
+
+
+def edge_day_watch(cohort: DataFrame, views: DataFrame, last_day: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """The `edge_day_sums` of each user who has a view on any of elapsed days 1 to 30."""
+    trials = cohort.select(USER, "create_time", *keep, last_day.alias("last_day"))
+    return _views_on_elapsed_days(trials, views).groupBy(USER, *keep).agg(*edge_day_sums())
 
 
 def with_edge_means(edges: DataFrame) -> DataFrame:

@@ -48,10 +48,15 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     write_text(spark, f"{folder}/{COMPLETION_MARKER}", "")
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether the job that wrote `folder` got to its end."""
-    system, location = _locate(spark, f"{folder}/{COMPLETION_MARKER}")
-    return system.exists(location)
+def is_complete(spark: SparkSession, folder: str, made_from: str | None = None) -> bool:
+    """Whether the job that wrote `folder` got to its end, and not before that of `made_from` did."""
+    finished = _finish_time(spark, folder)
+    return finished is not None and (made_from is None or finished >= (_finish_time(spark, made_from) or 0))
+
+
+def _finish_time(spark: SparkSession, folder: str) -> int | None:
+    system, marker = _locate(spark, f"{folder}/{COMPLETION_MARKER}")
+    return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
 
 
 def complete_children(spark: SparkSession, folder: str, key: str) -> list[str]:
