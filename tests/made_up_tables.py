@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from trialtide.sources.warehouse import SCHEMAS
+from trialtide.sources.warehouse import SCHEMAS, column_types
 
 HOT_USER = 2**40
 NAN = float("nan")
@@ -52,8 +52,8 @@ _ARROW_TYPES = {
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of a warehouse table; columns that a row leaves out are null."""
-    columns = (column.split() for column in SCHEMAS[name].split(","))
-    return pa.Table.from_pylist(rows, pa.schema((n, _ARROW_TYPES[t]) for n, t in columns))
+    schema = pa.schema((column, _ARROW_TYPES[sql_type]) for column, sql_type in column_types(name).items())
+    return pa.Table.from_pylist(rows, schema)
 
 
 def write_warehouse(folder: Path, **tables: list[dict]) -> str:

@@ -11,6 +11,7 @@ from trialtide.sources import exports, runs, sinks
 from trialtide.sources.csv_files import POSITION, read_shards
 from trialtide.sources.inference import infer_exports
 from trialtide.sources.spec import SpecError, TableSpec, load_specs
+from trialtide.sources.warehouse import Warehouse
 
 MARCH = datetime(2024, 3, 1)
 
@@ -70,8 +71,14 @@ def test_only_overlong_visit_lines_are_skipped(spark, tmp_path):
 
 def test_a_spec_file_sets_columns_types_and_filters(spark, tmp_path):
     spec_file = tmp_path / "spec.yml"
-    spec_file.write_text("trial_starts: {user: {type: bigint, source: a.id}, days: {type: int, keep: [7, 31]},"
-                         " team: {type: boolean, keep: false}}")
+    spec_file.write_text(
+        """
+        trial_starts:
+          user: {type: bigint, source: a.id}
+          days: {type: int, keep: [7, 31]}
+          team: {type: boolean, keep: false}
+        """
+    )
     lines = ["a.id,days,team", "1,7,False", "1,7,False", "2,263,False", "3,31,True", "4,31,", ",31.0,False"]
     folder = write_files(tmp_path, {"b_starts_0.csv": lines})
     starts = exports.read_starts(spark, folder, "b", str(spec_file))
@@ -105,6 +112,14 @@ def test_free_text_may_span_lines(spark, tmp_path):
     assert rows(read_shards(spark, folder, "classes", spec, multiline=True)) == [(5, "<p>one\ntwo</p>")]
 
 
+def test_exports_become_warehouse_tables(spark, tmp_path):
+    lines = [",id,user_id,likes,comment", '0,5,7.0,3,"<p>one', "", 'two</p>"', "1,6,,0,"]
+    folder = write_files(tmp_path, {"2024_comments.csv": lines})
+    exports.import_table(spark, folder, "2024_comments", "user_comments", f"{tmp_path}/warehouse")
+    comments = Warehouse(spark, f"{tmp_path}/warehouse")["user_comments"]
+    assert rows(comments) == [(5, 7, None, None, "<p>one\n\ntwo</p>"), (6, None, None, None, None)]
+
+
 def test_one_odd_value_in_any_shard_decides_the_type(spark, tmp_path):
     header = ",whole,mixed,word,yes,blank,end_time"
     files = {

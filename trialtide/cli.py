@@ -52,6 +52,7 @@ _FOLDER_JOBS = (
     production.train_models,
     production.score_batch,
     production.report_latest_run,
+    exports.import_table,
     exports.read_starts,
     exports.read_views,
     exports.read_visits,

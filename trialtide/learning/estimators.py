@@ -17,6 +17,7 @@ from pyspark.ml.regression import LinearRegression
 
 from trialtide.domain import DEFAULT_SEED
 
+MAX_NETWORK_WEIGHTS = 10_000_000
 _SPARK_NAMES = {
     "max_depth": "maxDepth",
     "min_leaf": "minInstancesPerNode",
@@ -78,6 +79,8 @@ def network(
     inputs: int, hidden: int = 100, iterations: int = 40, seed: int = DEFAULT_SEED
 ) -> MultilayerPerceptronClassifier:
     """A network with one sigmoid hidden layer. It has no penalty; stopping early restrains it."""
+    if inputs * hidden > MAX_NETWORK_WEIGHTS:
+        raise ValueError(f"{inputs} inputs are too many to send their weights to every task; group rare values")
     return MultilayerPerceptronClassifier(layers=[inputs, hidden, 2], maxIter=iterations, seed=seed)
 
 

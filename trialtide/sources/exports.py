@@ -1,9 +1,15 @@
-"""The three kinds of CSV export that arrive in the drop folder."""
+"""The CSV exports that arrive in the drop folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialtide.sources.csv_files import read_shards
-from trialtide.sources.spec import load_specs
+from trialtide.sources.csv_files import Shards, read_shards
+from trialtide.sources.sinks import write_table
+from trialtide.sources.spec import TableSpec, load_specs
+from trialtide.sources.warehouse import column_types
+
+# The warehouse columns that the exports know under another name.
+EXPORT_NAMES = {"seconds_watched": "sum", "comment_text": "comment"}
+_FREE_TEXT_TABLES = ("classes", "user_comments")
 
 
 def read_starts(
@@ -30,3 +36,22 @@ def read_visits(
 ) -> DataFrame:
     """Site visits. Their export sometimes runs two records together; such lines are skipped."""
     return read_shards(spark, drop_dir, prefix, load_specs(spec_file)["visits"], skip_overlong=True)
+
+
+def import_table(spark: SparkSession, drop_dir: str, prefix: str, table: str, data_dir: str) -> DataFrame:
+    """Create a warehouse table from the exports `<prefix>*.csv`, keeping every record.
+
+    Columns that the exports lack are null, and those that the warehouse does not know are left out.
+    """
+    shards = Shards.find(spark, drop_dir, f"{prefix}*.csv")
+    if not shards.headers:
+        raise FileNotFoundError(f"no {prefix}*.csv in {drop_dir}")
+    exported = {name for header in shards.headers.values() for name in header}
+    spec = TableSpec.from_settings(
+        {
+            name: {"type": sql_type, "source": name if name in exported else EXPORT_NAMES.get(name, name)}
+            for name, sql_type in column_types(table).items()
+        }
+    )
+    fields = shards.fields(spec.sources, multiline=table in _FREE_TEXT_TABLES)
+    return write_table(spec.apply(fields), f"{data_dir}/{table}.parquet")

@@ -36,6 +36,11 @@ SCHEMAS = {
 }
 
 
+def column_types(table: str) -> dict[str, str]:
+    """A table's columns with their SQL types."""
+    return dict(column.split() for column in SCHEMAS[table].split(","))
+
+
 def without_nans(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
     floats = [name for name, sql_type in df.dtypes if sql_type in ("float", "double")]
