@@ -33,3 +33,8 @@ def test_quartiles_are_within_one_percent_by_rank(spark, data_dir):
         for column, share in {"p25": 0.25, "p50": 0.5, "p75": 0.75}.items():
             assert (values < estimates.loc[name, column]).sum() <= (share + 0.01) * len(values) + 1
             assert (values <= estimates.loc[name, column]).sum() >= (share - 0.01) * len(values) - 1
+
+
+def test_an_empty_table_has_no_distinct_values(spark, empty_dir):
+    estimates = frame(quality.approx_attribution_cardinality(spark, empty_dir), "field_name")
+    assert estimates.values.tolist() == [["all", 0, 0]] * len(quality.ATTRIBUTION_COLUMNS)

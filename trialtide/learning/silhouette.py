@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from trialtide.learning.arrays import as_matrix, chunks, squared_distances, summarize
+from trialtide.learning.arrays import as_matrix, chunks, squared_distances, squared_lengths, summarize
 from trialtide.learning.kmeans import POINT, Clustering, as_point, nearest
 from trialtide.learning.training_set import TrainingSet
 
@@ -51,7 +51,7 @@ def _cell_moments(points: np.ndarray, clustering: Clustering) -> np.ndarray:
     shell = np.searchsorted(typical * 2.0 ** (np.arange(1, SHELLS) - SHELLS // 2), squares)
     axis = np.abs(points - clustering.anchors[cluster]).argmax(axis=1)
     cell = (cluster * SHELLS + shell) * axes + axis
-    weights = (None, np.square(points).sum(axis=1), *points.T)
+    weights = (None, squared_lengths(points), *points.T)
     return np.array([np.bincount(cell, weight, k * SHELLS * axes) for weight in weights])
 
 
@@ -59,7 +59,7 @@ def _occupied_cells(moments: np.ndarray, k: int) -> _Cells:
     occupied = np.flatnonzero(moments[0])
     sizes = moments[0, occupied]
     means = (moments[2:, occupied] / sizes).T
-    spreads = np.maximum(moments[1, occupied] / sizes - np.square(means).sum(axis=1), 0)
+    spreads = np.maximum(moments[1, occupied] / sizes - squared_lengths(means), 0)
     cluster = occupied // (moments.shape[1] // k)
     return _Cells(means, spreads, np.eye(k)[cluster] * sizes[:, None])
 

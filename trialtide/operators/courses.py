@@ -39,6 +39,7 @@ def subcategory_shares(views: DataFrame, classes: DataFrame, during: DataFrame |
         .groupBy(USER, "subcategory")
         .agg(sum_or_zero("seconds_watched").alias("watch_seconds"))
     )
+    # By now even the busiest user has only one row per subcategory.
     user_total = F.sum("watch_seconds").over(Window.partitionBy(USER))
     return seconds.withColumn("watch_share", ratio_or_zero("watch_seconds", user_total))
 

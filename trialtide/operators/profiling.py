@@ -153,7 +153,9 @@ def approximate_cardinality(df: DataFrame, columns: Sequence[str], period: str)
 
     The total merges the periods' HyperLogLog sketches, whose standard error is about 0.8%.
     """
-    cells = to_long(df, [period], columns, "field_name", "value")
+    # A row of nulls counts for nothing, but gives even an empty table its totals.
+    rows = union_all([df.select(period, *columns), df.sparkSession.range(1, numPartitions=1).select()])
+    cells = to_long(rows, [period], columns, "field_name", "value")
     # The sketch would ignore an empty string, so it is given the value's hash.
     item = F.when(F.isnotnull("value"), F.xxhash64("value"))
     sketches = cells.groupBy("field_name", period).agg(

@@ -35,6 +35,7 @@ def tfidf(counts: DataFrame, key: str, documents: DataFrame) -> DataFrame:
     corpus_size = documents.agg(F.count("*")).scalar()
     rarity = F.log((1 + corpus_size) / (1 + F.col("doc_count"))) + 1
     raw = lookup_join(counts, doc_counts, ["term"]).withColumn("raw", F.col("term_count") * rarity)
+    # This window holds one document's distinct terms, fewer than the text that was read as one row.
     length = F.sqrt(F.sum(F.col("raw") ** 2).over(Window.partitionBy(key)))
     return raw.select(key, "term", "term_count", "doc_count", (F.col("raw") / length).alias("weight"))
 

@@ -20,6 +20,7 @@ from trialtide.operators.joins import attach_features
 from trialtide.operators.watch import EDGE_WATCH_COLUMNS, total_watch, watch_through, watch_totals
 from trialtide.plans.inputs import activity_of, cohort_of, watch_days_of
 from trialtide.plans.viewing import edge_days_by_offer
+from trialtide.runtime import local_frame
 from trialtide.sources.warehouse import Warehouse
 
 HORIZONS = range(1, 31)
@@ -85,7 +86,9 @@ def bucket_correlation_by_day(
 ) -> DataFrame:
     """How early watch time signals conversion: its correlation with the rate, day by day."""
     buckets = _buckets_by_horizon(Warehouse(spark, data_dir), HORIZONS, [])
-    return conversion.bucket_correlation(buckets, ["horizon_days"], drop_top)
+    correlations = conversion.bucket_correlation(buckets, ["horizon_days"], drop_top)
+    every_day = local_frame(spark, zip(HORIZONS), "horizon_days int")
+    return every_day.join(correlations, "horizon_days", "left").fillna({"bucket_count": 0})
 
 
 def daily_watch_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:

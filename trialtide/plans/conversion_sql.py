@@ -76,10 +76,11 @@ BUCKET_CORRELATION_BY_DAY = f"""
         SELECT trial_day AS horizon_days, {WATCH_BUCKET} AS bucket, avg(success) AS rate
         FROM days WHERE trial_day <= 30 GROUP BY ALL
     )
-    SELECT horizon_days, count(*) AS bucket_count,
+    SELECT horizon_days, count(rate) AS bucket_count,
         if(count(DISTINCT bound) > 1 AND count(DISTINCT rate) > 1, corr(bound, rate), NULL)
             AS correlation
-    FROM (SELECT *, regexp_extract(bucket, '[0-9]+')::INT AS bound FROM buckets)
+    FROM (SELECT unnest(range(1, 31))::INT AS horizon_days)
+    LEFT JOIN (SELECT *, regexp_extract(bucket, '[0-9]+')::INT AS bound FROM buckets) USING (horizon_days)
     GROUP BY horizon_days"""
 
 DAILY_WATCH_BY_OUTCOME = f"""

@@ -39,6 +39,10 @@ class BatchTable:
         """The rows that `read` would merge, for a reader who can narrow them down first."""
         return self._scan(self._live_parts())
 
+    def newest(self) -> DataFrame:
+        """The rows that the last batch stored, which cover every key that it changed."""
+        return self._scan(dict(list(self._live_parts().items())[-1:]))
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch's rows into the table, unless that batch is in it already."""
         parts = self._live_parts()

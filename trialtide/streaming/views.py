@@ -13,7 +13,6 @@ from trialtide.operators.early_signs import early_views, milestone_days, sum_pro
 from trialtide.operators.frames import last_per_key
 from trialtide.operators.joins import lookup_join
 from trialtide.operators.watch import calendar_watch
-from trialtide.runtime import stored
 from trialtide.streaming.batch_table import BatchTable
 from trialtide.streaming.file_streams import catch_up, table_stream
 
@@ -71,9 +70,8 @@ def update_milestones(
     progress, milestones = _progress_table(spark, target_dir), _milestone_table(spark, target_dir)
 
     def advance(views: DataFrame, batch_id: int) -> None:
-        news = stored(sum_progress(early_views(cohort, views)))
-        progress.write(news, batch_id)
-        affected = lookup_join(progress.unmerged(), news.select(USER).distinct(), [USER])
+        progress.write(early_views(cohort, views), batch_id)
+        affected = lookup_join(progress.unmerged(), progress.newest().select(USER).distinct(), [USER])
         milestones.write(milestone_days(affected).withColumn("as_of", F.lit(batch_id).cast("long")), batch_id)
 
     views = table_stream(spark, views_dir, "video_views", files_per_batch)
