@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.made_up_tables import arrow_table, awkward_tables, start
 from tests.support import assert_same_table, rows, run_side_by_side, run_sql
-from trialtide.plans.inputs import cohort_of
-from trialtide.runtime import local_frame, stored
-from trialtide.sources.warehouse import Warehouse
+from trialtide.plans import incremental
+from trialtide.runtime import local_frame
 from trialtide.streaming import cohort, ingest, posts, results_sql, views, visits
 from trialtide.streaming.batch_table import BatchTable
 
@@ -40,18 +39,17 @@ def replay(folder, names, update):
 JOBS = {
     visits.update_daily_visits: (["visits"], results_sql.DAILY_VISIT_SIGNUPS),
     cohort.update_cohort: (["trial_starts"], results_sql.LATEST_STARTS),
-    views.update_watch_days: (["video_views"], results_sql.WATCHED_DAYS),
-    views.update_milestones: (["video_views"], results_sql.WATCH_MILESTONES),
+    incremental.refresh_watch_days: (["video_views"], results_sql.WATCHED_DAYS),
+    incremental.refresh_milestones: (["video_views"], results_sql.WATCH_MILESTONES),
     posts.update_trial_posts: (["trial_starts", "discussions"], results_sql.IN_TRIAL_POSTS),
 }
 
 
 @pytest.fixture(scope="module")
 def replayed(cluster_like, awkward_dir, tmp_path_factory):
-    trials = stored(cohort_of(Warehouse(cluster_like, awkward_dir)))
     tasks = {}
     for job, (names, _) in JOBS.items():
-        update = partial(job, trials if names == ["video_views"] else cluster_like)
+        update = partial(job, cluster_like, awkward_dir) if names == ["video_views"] else partial(job, cluster_like)
         tasks[job] = partial(replay, tmp_path_factory.mktemp("stream"), names, update)
     return run_side_by_side(tasks)
 

@@ -5,8 +5,8 @@ from pyspark.ml.classification import LogisticRegression
 
 from tests.support import frame, rank_auc, read_export, table_of
 from trialtide.learning import estimators, tuning
+from trialtide.learning.inner_ensembles import score_inner_ensembles
 from trialtide.learning.training_set import TrainingSet, fit_vectors, predict, unit_range
-from trialtide.learning.trees import score_inner_forests
 from trialtide.plans import model_selection
 
 COLUMNS = ["signal", "noise", "constant"]
@@ -45,7 +45,7 @@ def test_a_seeded_fit_ignores_row_order_and_partitioning(spark, training, plante
 def test_inner_forests_equal_the_forests_they_stand_for(training):
     model = fit_vectors(estimators.forest(n_trees=6, max_depth=4), training.rows)
     users = training.rows.limit(10)
-    scores = score_inner_forests(model, users, [2, 6], [0, 4]).toArrow().to_pandas()
+    scores = score_inner_ensembles(model, users, {"n_trees": [2, 6], "max_depth": [0, 4]}).toArrow().to_pandas()
     by_point = scores.groupby(["n_trees", "max_depth"])["convert_prob"].apply(list)
     vectors = [row.features for row in users.collect()]
     per_tree = np.array([[tree.predictProbability(vector)[1] for vector in vectors] for tree in model.trees])
@@ -55,6 +55,12 @@ def test_inner_forests_equal_the_forests_they_stand_for(training):
     np.testing.assert_allclose(by_point[6, 0], stumps.predictProbability(vectors[0])[1])
 
 
+def test_the_first_boosted_trees_equal_a_shorter_fit(training):
+    long, short = (fit_vectors(estimators.boosted(n_trees, max_depth=2), training.rows) for n_trees in (5, 3))
+    inner = score_inner_ensembles(long, training.rows, {"n_trees": [3]}).toArrow()
+    np.testing.assert_allclose(inner["convert_prob"], predict(short, training.rows, []).toArrow()["convert_prob"])
+
+
 def test_any_estimator_can_be_searched_by_auc(training):
     grid = {"regParam": (0.001, 10.0)}
     results = tuning.grid_search(training, LogisticRegression(elasticNetParam=1.0), grid, "roc_auc", folds=2)

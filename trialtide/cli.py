@@ -15,6 +15,7 @@ from trialtide.plans import (
     conversion,
     courses,
     features,
+    incremental,
     model_selection,
     outreach,
     production,
@@ -45,6 +46,7 @@ _ANALYSIS_MODULES = (
     outreach,
     features,
     production,
+    incremental,
 )
 # The jobs that work on a drop folder or a working folder instead of the warehouse.
 _FOLDER_JOBS = (

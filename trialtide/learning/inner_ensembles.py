@@ -1,0 +1,97 @@
+"""Scoring the smaller ensembles that a fitted one contains, so that a grid search need not fit them.
+
+The first n trees of a forest or of a boosted model are such a model of n trees. A forest's trees
+also grow independently and from the top, so cutting them off at a depth gives a shallower forest.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trialtide.domain import LABEL
+from trialtide.learning.arrays import as_lists, as_matrix
+from trialtide.learning.training_set import CONVERT_PROB, FEATURES
+from trialtide.learning.trees import saved_nodes
+
+_NESTED_SETTINGS = {RandomForestClassifier: ("n_trees", "max_depth"), GBTClassifier: ("n_trees",)}
+_CONVERTER_SHARE = "zeroifnull(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]))"
+
+
+def nested_settings(estimator: Estimator) -> tuple[str, ...]:
+    """The settings for which a fit at one value contains the fits at all smaller ones."""
+    return _NESTED_SETTINGS.get(type(estimator), ())
+
+
+@dataclass(frozen=True)
+class _Trees:
+    """All nodes of an ensemble in flat arrays. A leaf is its own left and right child."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    is_boosted: bool
+
+    @classmethod
+    def of(cls, spark: SparkSession, model: Model) -> "_Trees":
+        """A node's value is its share of converters in a forest, and its weighted step when boosted."""
+        is_boosted = isinstance(model, GBTClassificationModel)
+        nodes = saved_nodes(spark, model).select("treeID", "nodeData.*")
+        table = nodes.selectExpr(
+            "treeID",
+            "id",
+            "greatest(split.featureIndex, 0)",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
+            "greatest(leftChild, id)",
+            "greatest(rightChild, id)",
+            "prediction" if is_boosted else _CONVERTER_SHARE,
+        ).toArrow()
+        in_order = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
+        tree, node, feature, threshold, left, right, value = (column.to_numpy() for column in in_order.columns)
+        if is_boosted:
+            value = value * np.array(model.treeWeights)[tree]
+        roots = np.flatnonzero(node == 0)
+        return cls(roots, feature, threshold, left + roots[tree], right + roots[tree], value, is_boosted)
+
+    def probabilities(self, points: np.ndarray, sizes: np.ndarray, depths: Sequence[int]) -> np.ndarray:
+        """A row per point with its probability of converting for each ascending depth, then each size."""
+        at = np.tile(self.roots, (len(points), 1))
+        per_depth = []
+        for depth in range(depths[-1] + 1):
+            if depth in depths:
+                sums = self.value[at].cumsum(axis=1)[:, sizes - 1]
+                per_depth.append((1 + np.tanh(sums)) / 2 if self.is_boosted else sums / sizes)
+            goes_left = np.take_along_axis(points, self.feature[at], axis=1) <= self.threshold[at]
+            at = np.where(goes_left, self.left[at], self.right[at])
+        return np.hstack(per_depth)
+
+
+def score_inner_ensembles(model: Model, rows: DataFrame, grid: Mapping[str, Sequence[int]]) -> DataFrame:
+    """`success` and `convert_prob` of vectorized rows at each point of a grid of `nested_settings`."""
+    trees = _Trees.of(rows.sparkSession, model)
+    sizes = sorted(set(grid.get("n_trees", [len(trees.roots)])))
+    depths = sorted(set(grid.get("max_depth", [model.getMaxDepth()])))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = trees.probabilities(as_matrix(batch[FEATURES]), np.array(sizes), depths)
+            yield pa.record_batch({LABEL: batch[LABEL], "scores": as_lists(scores)})
+
+    plain = rows.select(F.col(LABEL).cast("int"), vector_to_array(F.col(FEATURES)).alias(FEATURES))
+    scored = plain.mapInArrow(score, f"{LABEL} int, scores array<double>")
+    point = F.col("point")
+    settings = {
+        "n_trees": F.get(F.lit(sizes), point % len(sizes)),
+        "max_depth": F.get(F.lit(depths), (point / len(sizes)).cast("int")),
+    }
+    per_point = scored.select(LABEL, F.posexplode("scores").alias("point", CONVERT_PROB))
+    return per_point.withColumns(settings).select(*grid, LABEL, CONVERT_PROB)

@@ -10,6 +10,7 @@ from trialtide.functions.names import columns_by_value, display_name
 from trialtide.functions.numeric import argmax_label, round_even
 from trialtide.operators.watch import EDGE_WATCH_COLUMNS
 
+# The probability of leaving from which the report says "Churn".
 CHURN_THRESHOLD = 0.65
 # Conversion probabilities at which the Medium and the High tier begin.
 TIER_BOUNDS = (0.25, 0.6)
