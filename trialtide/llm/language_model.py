@@ -23,7 +23,7 @@ from trialtide.llm.attention import Adam, Architecture, Prediction, Weights, Win
 from trialtide.llm.batches import slices_by_weight
 from trialtide.llm.subwords import unpack_ids
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 WINDOWS_PER_BATCH = 768
 UNSEEN_COUNT = 0.01
 BACKOFF_COUNT = 8.0

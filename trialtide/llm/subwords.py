@@ -3,13 +3,14 @@
 import base64
 import os
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from trialtide.llm.batches import Words, runs
+from trialtide.llm.batches import Words
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # A word is encoded with its leading space. Merging is quadratic, so a very long word is encoded in stretches.
@@ -46,16 +47,13 @@ class Encoder:
     def encode(self, words: Words) -> pa.Array:
         """For each text, the ids of its words and the end, packed into bytes for `unpack_ids`."""
         spelled = self.tokenizer.encode_ordinary(" ".join(["", *words.distinct.to_numpy(zero_copy_only=False)]))
-        spellings = np.array([*spelled, self.end], np.min_scalar_type(self.end))
-        starts = np.flatnonzero(self.opens_word.take(spellings))
-        lengths = np.diff(starts, append=len(spellings))
-
-        words_so_far = np.cumsum(words.per_text())
-        codes = np.insert(words.codes, words_so_far, len(words.distinct))
-        starts, lengths = starts.take(codes), lengths.take(codes)
-        text_ends = np.cumsum(lengths)[words_so_far + np.arange(words.texts)]
-        ids = spellings.take(runs(starts, lengths))
-        return pa.array([text.tobytes() for text in np.split(ids, text_ends[:-1])], pa.binary())
+        ids = np.fromiter(chain(spelled, [self.end]), np.min_scalar_type(self.end))
+        bounds = np.append(np.flatnonzero(self.opens_word.take(ids)), len(ids)).astype(np.int32) * ids.itemsize
+        spellings = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, ids))])
+
+        counts = words.per_text()
+        in_order = spellings.take(np.insert(words.codes, np.cumsum(counts), len(words.distinct)))
+        return pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(counts + 1)), in_order), b"")
 
 
 def unpack_ids(packed: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:

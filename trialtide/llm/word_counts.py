@@ -20,9 +20,9 @@ from trialtide.llm.batches import Words, text_chunks
 from trialtide.runtime import stored
 
 SMOOTHING = 0.5
-MAX_COMMON_WORDS = 500_000
+MAX_COMMON_WORDS = 300_000
 MAX_KEY_BYTES = 64
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 LOOKUP_SCHEMA = "n_words bigint, common_known bigint, common_sum double, rare_words array<string>"
 
 
