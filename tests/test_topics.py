@@ -56,6 +56,13 @@ def test_the_join_based_solver_agrees_with_the_shared_one(cluster_like):
     np.testing.assert_allclose(shared[0] @ shared[1].T, planted, atol=0.01)
 
 
+def test_both_solvers_take_the_same_steps_on_the_sample_catalogue(spark, sample_dir):
+    cells = topics.course_tfidf(spark, sample_dir).selectExpr("class_id AS document", "term", "weight AS value")
+    shared, joined = (factorize(cells, 20, max_iterations=3, max_shared_weights=limit) for limit in (10**9, 0))
+    for pair in ((shared.documents, joined.documents), (shared.terms, joined.terms)):
+        np.testing.assert_allclose(*(np.stack(frame(f, f.columns[0])["weights"]) for f in pair), atol=1e-9)
+
+
 @pytest.mark.parametrize(("folder", "courses"), [("awkward_dir", 30), ("empty_dir", 0)])
 def test_more_topics_than_the_texts_can_fill(spark, request, folder, courses):
     result = topics.course_topics(spark, request.getfixturevalue(folder)).collect()

@@ -22,7 +22,7 @@ from trialtide.runtime import cached, in_fixed_order, partitions_for, stored
 
 # The largest term factor, in numbers, that is sent to every task: 16 MB.
 MAX_SHARED_WEIGHTS = 2_000_000
-MAX_ITERATIONS = 60
+MAX_ITERATIONS = 500
 TOLERANCE = 1e-4
 _SWEEPS = 25
 
@@ -38,11 +38,16 @@ class Factors:
 
 
 def factorize(
-    cells: DataFrame, rank: int, seed: int = DEFAULT_SEED, max_shared_weights: int = MAX_SHARED_WEIGHTS
+    cells: DataFrame,
+    rank: int,
+    seed: int = DEFAULT_SEED,
+    max_iterations: int = MAX_ITERATIONS,
+    max_shared_weights: int = MAX_SHARED_WEIGHTS,
 ) -> Factors:
     """Factorise the matrix whose non-zero cells are the rows `document`, `term` and `value`.
 
-    Stops when an iteration explains less than `TOLERANCE` more of the matrix's summed squares.
+    Stops when an iteration explains less than `TOLERANCE` more of the matrix's summed squares, or with
+    a warning after `max_iterations`. `max_shared_weights` decides how the factors meet, not the result.
     """
     cells = stored(cells)
     size, terms, squares = cells.selectExpr("count(*)", "count(DISTINCT term)", "sum(value * value)").first()
@@ -55,12 +60,12 @@ def factorize(
     solver = layout(cells, start, rank, partitions_for(size, min_rows_per_task=20_000))
     with cached(solver.matrix):
         explained = 0.0
-        for _ in range(MAX_ITERATIONS):
+        for _ in range(max_iterations):
             before, explained = explained, solver.iterate()
             if explained - before < TOLERANCE * squares:
                 break
         else:
-            log.warning("the factorisation was still improving after %d iterations", MAX_ITERATIONS)
+            log.warning("the factorisation was still improving after %d iterations", max_iterations)
     return solver.factors()
 
 

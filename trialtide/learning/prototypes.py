@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialtide.domain import DEFAULT_SEED
-from trialtide.learning.kmeans import cluster_ids, fit_kmeans
+from trialtide.learning.kmeans import RESTARTS, cluster_ids, fit_kmeans
 from trialtide.learning.training_set import TrainingSet
 from trialtide.operators.encoding import one_hot
 from trialtide.operators.frames import vocabularies
@@ -35,6 +35,7 @@ def fit_prototypes(
     categories: Sequence[str],
     k: int,
     mismatch_cost: float = 0.5,
+    restarts: int = RESTARTS,
     seed: int = DEFAULT_SEED,
 ) -> PrototypeClusters:
     """Cluster a null-free table. Ties for a most frequent value go to the first name."""
@@ -54,7 +55,7 @@ def fit_prototypes(
 
     encoded = users.withColumns(flags)
     training = TrainingSet.of(encoded, [*numbers, *flags], scaling=None)
-    clustering = fit_kmeans(training, [k], seed=seed, centre_of=to_prototypes)[k]
+    clustering = fit_kmeans(training, [k], restarts, seed, centre_of=to_prototypes)[k]
 
     centres = clustering.centres
     named = ([values[name][at] for at in mode] for name, mode in zip(categories, modes(centres)))

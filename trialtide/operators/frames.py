@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from trialtide.functions.names import quoted, value_columns
 
-MAX_VALUE_COLUMNS = 4096
+# The session setting for the most values that may get a column each, and its default.
+MAX_VALUE_COLUMNS_SETTING, MAX_VALUE_COLUMNS = "spark.trialtide.maxValueColumns", 4096
 
 
 def filter_by(df: DataFrame, column: str, wanted: object) -> DataFrame:
@@ -93,12 +94,13 @@ def to_wide(
 def vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """The sorted non-null values of text columns that are about to get a column per value.
 
-    Fails, without fetching more, if there are too many values for a wide table.
+    Fails, without fetching more, if there are more values than `MAX_VALUE_COLUMNS_SETTING` allows.
     """
+    limit = int(df.sparkSession.conf.get(MAX_VALUE_COLUMNS_SETTING, str(MAX_VALUE_COLUMNS)))
     cells = to_long(df, [], columns, "column", "value").dropna().distinct()
-    found = cells.orderBy("column", "value").take(MAX_VALUE_COLUMNS + 1)
-    if len(found) > MAX_VALUE_COLUMNS:
-        raise ValueError(f"{list(columns)} hold over {MAX_VALUE_COLUMNS} values; group them first")
+    found = cells.orderBy("column", "value").take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"{list(columns)} hold over {limit} values; group them or raise {MAX_VALUE_COLUMNS_SETTING}")
     return {name: [row.value for row in found if row.column == name] for name in columns}
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trialtide.domain import CHANNEL, DAY_COLUMNS, DEFAULT_SEED, LABEL, OFFER, TRIAL_DAYS, USER
 from trialtide.learning.components import fit_components
-from trialtide.learning.kmeans import cluster_ids, fit_kmeans
+from trialtide.learning.kmeans import RESTARTS, cluster_ids, fit_kmeans
 from trialtide.learning.prototypes import fit_prototypes
 from trialtide.learning.silhouette import mean_silhouettes
 from trialtide.learning.training_set import TrainingSet, no_rows_without_users
@@ -39,7 +39,12 @@ def _segmentable_users(tables: Warehouse) -> DataFrame:
 
 @no_rows_without_users("user_uid bigint, pc1 double, pc2 double, cluster_id int")
 def segment_users(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 2,
+    restarts: int = RESTARTS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Cluster users by standardised daily watch time, and place them on two components for plotting.
 
@@ -47,7 +52,7 @@ def segment_users(
     """
     users = _segmentable_users(Warehouse(spark, data_dir))
     training = TrainingSet.of(users, DAY_COLUMNS)
-    clustering, components = fit_kmeans(training, [k], seed=seed)[k], fit_components(training, 2)
+    clustering, components = fit_kmeans(training, [k], restarts, seed)[k], fit_components(training, 2)
 
     place = vector_to_array(F.col("place"))
     placed = components.project(training.vectorize(users), "place").withColumns(
@@ -67,12 +72,16 @@ def segment_users(
 
 @no_rows_without_users("k int, user_uid bigint, cluster_id int, silhouette double, is_best boolean")
 def choose_cluster_count(
-    spark: SparkSession, data_dir: str, ks: Sequence[int] = range(2, 7), seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    ks: Sequence[int] = range(2, 7),
+    restarts: int = RESTARTS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Segment users as `segment_users` does for each `k`, and mark the best mean silhouette."""
     training = TrainingSet.of(_segmentable_users(Warehouse(spark, data_dir)), DAY_COLUMNS)
     ks = sorted(ks)
-    clusterings = list(fit_kmeans(training, ks, seed=seed).values())
+    clusterings = list(fit_kmeans(training, ks, restarts, seed).values())
     silhouettes = mean_silhouettes(training, clusterings)
     best = ks[int(np.argmax(silhouettes))]
 
@@ -84,7 +93,12 @@ def choose_cluster_count(
 
 @no_rows_without_users("user_uid bigint, success int, cluster_id int, cluster_users bigint, cluster_rate double")
 def watch_pattern_clusters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 4, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 4,
+    restarts: int = RESTARTS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Cluster all trial users by raw daily watch time, and show how each pattern converts.
 
@@ -92,7 +106,7 @@ def watch_pattern_clusters(
     """
     users = checkpointed(watch_days_of(Warehouse(spark, data_dir), keep=[LABEL]))
     training = TrainingSet.of(users, DAY_COLUMNS, scaling=None)
-    cluster = cluster_ids([fit_kmeans(training, [k], seed=seed)[k].anchors])[0]
+    cluster = cluster_ids([fit_kmeans(training, [k], restarts, seed)[k].anchors])[0]
     clustered = checkpointed(training.vectorize(users).select(*users.columns, cluster.alias("cluster_id")))
     curves = daily_profile(clustered, ["cluster_id"], dict(zip(TRIAL_DAYS, DAY_COLUMNS)))
     write_reports(output_dir or new_folder(spark, "patterns"), cluster_days=curves)
@@ -105,7 +119,12 @@ def watch_pattern_clusters(
 
 @no_rows_without_users("user_uid bigint, day_1_z double, cluster_id int, distance double")
 def mixed_type_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 2,
+    restarts: int = RESTARTS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Cluster users on channel, payment screen, offer and first-day watch time together.
 
@@ -116,7 +135,7 @@ def mixed_type_segments(
     watched = checkpointed(watch_totals(cohort, tables["video_views"], {"day_1": (1, 1)}, [LABEL, *categories]))
     scaled = apply_scaling(watched, "day_1", fit_scaling(watched, "day_1"))
     users = scaled.select(USER, LABEL, *categories, F.col("z_score").alias("day_1_z"))
-    clusters = fit_prototypes(users, ["day_1_z"], categories, k, seed=seed)
+    clusters = fit_prototypes(users, ["day_1_z"], categories, k, restarts=restarts, seed=seed)
     members = checkpointed(clusters.members.select(USER, "day_1_z", "cluster_id", "distance"))
     write_reports(
         output_dir or new_folder(spark, "prototypes"),

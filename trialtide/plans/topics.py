@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trialtide.domain import DEFAULT_SEED
 from trialtide.functions.numeric import flag
-from trialtide.learning.factorization import Factors, factorize
+from trialtide.learning.factorization import MAX_ITERATIONS, Factors, factorize
 from trialtide.operators.text import term_counts, tfidf
 from trialtide.runtime import checkpointed, new_folder, stored
 from trialtide.sources.sinks import replace_stage
@@ -22,9 +22,9 @@ def course_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf(counts, "class_id", classes)
 
 
-def _topic_factors(spark: SparkSession, data_dir: str, topics: int, seed: int) -> Factors:
+def _topic_factors(spark: SparkSession, data_dir: str, topics: int, seed: int, max_iterations: int) -> Factors:
     cells = course_tfidf(spark, data_dir).selectExpr("class_id AS document", "term", "weight AS value")
-    return factorize(cells, topics, seed)
+    return factorize(cells, topics, seed, max_iterations)
 
 
 def course_topics(
@@ -33,12 +33,13 @@ def course_topics(
     output_dir: str | None = None,
     topics: int = TOPICS,
     seed: int = DEFAULT_SEED,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Each course's weight on every topic, and its strongest one; all 0 for a course without terms.
 
     Replaces `course_topics.parquet`, and `course_topic_flags.parquet` with a 0/1 column per topic.
     """
-    weights = _topic_factors(spark, data_dir, topics, seed).documents.toDF("class_id", "weights")
+    weights = _topic_factors(spark, data_dir, topics, seed, max_iterations).documents.toDF("class_id", "weights")
     filled = F.coalesce("weights", F.array_repeat(F.lit(0.0), topics))
     courses = Warehouse(spark, data_dir)["classes"].join(weights, "class_id", "left")
     labelled = checkpointed(
@@ -59,10 +60,15 @@ def course_topics(
 
 
 def topic_top_terms(
-    spark: SparkSession, data_dir: str, terms: int = 10, topics: int = TOPICS, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    terms: int = 10,
+    topics: int = TOPICS,
+    seed: int = DEFAULT_SEED,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """The heaviest terms of each of `course_topics`' topics, by which a reader can name it."""
-    factor = _topic_factors(spark, data_dir, topics, seed).terms
+    factor = _topic_factors(spark, data_dir, topics, seed, max_iterations).terms
     weights = factor.select("term", F.posexplode("weights").alias("topic_no", "weight"))
     # Spark applies the rank limit within each task first, so a topic's terms are never gathered.
     rank = F.row_number().over(Window.partitionBy("topic_no").orderBy(F.desc("weight"), "term"))
