@@ -1,6 +1,7 @@
 """The building blocks that keep hot keys and huge groups from landing in one task."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate, groupby
 from types import SimpleNamespace
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows
 from trialtide.learning.arrays import FAN_IN, summarize
-from trialtide.operators import joins
+from trialtide.operators import features, joins
 from trialtide.operators.ordered import number_rows, running_totals
+from trialtide.plans import courses, viewing
 from trialtide.plans.conversion import conversion_by_watch_bucket
 from trialtide.runtime import MAX_ROWS_PER_TASK, local_frame, partitions_for, shared_root, stored
+from trialtide.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +105,24 @@ def test_filters_and_columns_reach_the_scans(spark, sample_dir):
     assert "ReadSchema: struct<uid:bigint,view_date:timestamp_ntz,seconds_watched:double>" in plan
     assert "referral_source" not in plan
     assert plan.count("FileScan") == 2
+
+
+def raw_view_shuffles(df) -> int:
+    """The exchanges between the scan of `seconds_watched` and the first aggregate above it."""
+    lines = plan_of(df).splitlines()
+    (scan,) = (no for no, line in enumerate(lines) if re.search(r"FileScan parquet \[[^]]*seconds_watched", line))
+    depth, shuffles = len(lines[scan]), 0
+    for node in (re.search(r"\w+", line) for line in lines[scan::-1]):
+        if node.start() < depth:
+            if node[0].endswith("Aggregate"):
+                break
+            depth, shuffles = node.start(), shuffles + (node[0] == "Exchange")
+    return shuffles
+
+
+def test_single_views_are_shuffled_once_at_most(cluster_like, sample_dir):
+    tables = Warehouse(cluster_like, sample_dir)
+    model_inputs = features._viewing_features(tables["trial_starts"], tables["video_views"], tables["classes"])
+    assert raw_view_shuffles(model_inputs) == 1
+    jobs = (courses.subcategory_share, viewing.surrogate_kpis, courses.subcategory_share_in_trial)
+    assert [raw_view_shuffles(job(cluster_like, sample_dir)) for job in jobs] == [0, 0, 1]

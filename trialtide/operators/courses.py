@@ -9,19 +9,25 @@ from pyspark.sql import functions as F
 from trialtide.domain import USER
 from trialtide.functions.numeric import flag, nan_as_null, ratio_or_zero, sum_or_zero
 from trialtide.operators.frames import filter_by, to_long, to_wide, vocabulary
-from trialtide.operators.joins import lookup_join, within_trial
+from trialtide.operators.joins import ROW_COUNT, fits_broadcast, lookup_join, within_trial
 from trialtide.operators.ordered import running_totals
 from trialtide.runtime import stored
 
 GRAINS = ("category", "subcategory")
 FIRST_COURSE_TRAITS = ("quality_grade", "review_avg", "level_id", "n_lessons", "trailer_duration")
+# Broadcasting the catalogue can spare the view log a shuffle, which is worth this many times the usual size.
+CATALOGUE_ALLOWANCE = 8
 
 
 def enrich_views(
     views: DataFrame, classes: DataFrame, columns: Sequence[str], origin: DataFrame | None = None
 ) -> DataFrame:
     """Add course attributes by a `lookup_join` on `class_id`; an unknown course's rows get nulls."""
-    return lookup_join(views, classes.select("class_id", *columns), ["class_id"], "left", origin)
+    catalogue = classes.select("class_id", *columns)
+    if not fits_broadcast(catalogue):
+        # Until these columns are stored, the planner also counts part of the long descriptions.
+        catalogue = stored(catalogue)
+    return lookup_join(views, catalogue, ["class_id"], "left", origin, CATALOGUE_ALLOWANCE)
 
 
 def subcategory_shares(views: DataFrame, classes: DataFrame, during: DataFrame | None = None) -> DataFrame:
@@ -33,9 +39,10 @@ def subcategory_shares(views: DataFrame, classes: DataFrame, during: DataFrame |
     plays = views.where(F.isnotnull("uid")).select(F.col("uid").alias(USER), "view_date", "class_id", "seconds_watched")
     if during is not None:
         plays = within_trial(plays, during, "view_date")
-    catalogue = classes.where(F.isnotnull("subcategory")).select("class_id", "subcategory")
+    per_course = plays.groupBy(USER, "class_id").agg(F.sum("seconds_watched").alias("seconds_watched"))
     seconds = (
-        lookup_join(plays.drop("view_date"), catalogue, ["class_id"], origin=views)
+        enrich_views(per_course, classes, ["subcategory"], origin=views)
+        .where(F.isnotnull("subcategory"))
         .groupBy(USER, "subcategory")
         .agg(sum_or_zero("seconds_watched").alias("watch_seconds"))
     )
@@ -134,8 +141,8 @@ def rank_by_fraction(views: DataFrame) -> DataFrame:
     # Inside a struct, a null fraction is a join key like any other.
     key = F.struct("fraction_watched").alias("_fraction")
     rank = (F.col("views_running") - F.col("views") + 1).alias("fraction_rank")
-    ranks = stored(ordered.select(key, rank))
-    return lookup_join(plays.select("*", key), ranks, ["_fraction"]).drop("_fraction")
+    ranks = stored(ordered.select(key, rank, F.col("views").alias(ROW_COUNT)))
+    return lookup_join(plays.select("*", key), ranks.drop(ROW_COUNT), ["_fraction"], origin=ranks).drop("_fraction")
 
 
 def drill_down(

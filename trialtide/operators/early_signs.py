@@ -3,6 +3,8 @@
 Both count calendar days from the signup date and go on counting after a short trial has ended.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,23 +19,28 @@ SECONDS_GOAL, SECONDS_DAYS = 3600, 30
 SIGNS = ("three_in_three", "sixty_in_thirty")
 
 
-def early_views(cohort: DataFrame, views: DataFrame) -> DataFrame:
-    """The views that count towards a sign, with `lesson_id` kept only on the days it matters."""
-    plays = views.select(F.col("uid").alias(USER), "view_date", "lesson_id", "seconds_watched")
-    signups = cohort.select(USER, F.col("create_time").cast("date").alias("signup_date"))
-    joined = lookup_join(plays.withColumn("view_date", F.col("view_date").cast("date")), signups, [USER])
+def early_views(cohort: DataFrame, views: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The viewing that counts towards a sign, with `lesson_id` kept only on the days it matters.
+
+    Views are summed per user, date and lesson before they meet the cohort and get its `keep` columns.
+    """
+    plays = views.withColumns({USER: F.col("uid"), "view_date": F.col("view_date").cast("date")})
+    sums = plays.groupBy(USER, "view_date", "lesson_id").agg(F.sum("seconds_watched").alias("seconds_watched"))
+    signups = cohort.select(USER, *keep, F.col("create_time").cast("date").alias("signup_date"))
+    joined = lookup_join(sums, signups, [USER], origin=plays)
     day = calendar_day("view_date", "signup_date")
     return joined.where(day.between(1, SECONDS_DAYS)).select(
         USER,
+        *keep,
         day.alias("trial_day"),
         F.when(day <= VIDEO_DAYS, F.col("lesson_id")).alias("lesson_id"),
         "seconds_watched",
     )
 
 
-def sum_progress(progress: DataFrame) -> DataFrame:
+def sum_progress(progress: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Shrink `early_views` rows without changing any sign. Can be applied to its own results."""
-    per_day = progress.groupBy(USER, "trial_day", "lesson_id")
+    per_day = progress.groupBy(USER, *keep, "trial_day", "lesson_id")
     return per_day.agg(sum_or_zero("seconds_watched").alias("seconds_watched"))
 
 
@@ -54,22 +61,22 @@ def with_early_signs(cohort: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
-def milestone_days(progress: DataFrame) -> DataFrame:
+def milestone_days(progress: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """For each user in `early_views` rows, the first day by whose end each goal was met, or null."""
     first_plays = (
         progress.where(F.isnotnull("lesson_id"))
-        .groupBy(USER, "lesson_id")
+        .groupBy(USER, *keep, "lesson_id")
         .agg(F.min("trial_day").alias("trial_day"))
     )
     daily = (
         union_all([first_plays, progress.drop("lesson_id")])
-        .groupBy(USER, "trial_day")
+        .groupBy(USER, *keep, "trial_day")
         .agg(F.count("lesson_id").alias("lessons"), F.sum("seconds_watched").alias("seconds"))
     )
     so_far = Window.partitionBy(USER).orderBy("trial_day")
     running = daily.withColumns({name: F.sum(name).over(so_far) for name in ("lessons", "seconds")})
     day = F.col("trial_day")
-    return running.groupBy(USER).agg(
+    return running.groupBy(USER, *keep).agg(
         F.min(F.when(F.col("lessons") >= VIDEO_GOAL, day)).alias("three_videos_day"),
         F.min(F.when(F.col("seconds") >= SECONDS_GOAL, day)).alias("sixty_minutes_day"),
     )

@@ -26,12 +26,20 @@ FIXED_FEATURES = (TRIAL_LENGTH, *EDGE_WATCH_COLUMNS, *EDGE_LENGTH_COLUMNS, *COUN
 
 
 def _viewing_features(cohort: DataFrame, views: DataFrame, classes: DataFrame) -> DataFrame:
-    """Edge-day sums and a share of watch time per subcategory, from one pass over the view log."""
+    """Edge-day sums and a share of watch time per subcategory.
+
+    Single views meet only the trials, whose time of day they need. The catalogue meets their sums per course.
+    """
     subjects = value_columns("subcategory", vocabulary(classes, "subcategory"))
     subject_no = F.array_position(F.lit(list(subjects)), F.col("subcategory")).cast("int")
     plays = views.select("uid", "class_id", "view_date", "seconds_watched", "video_duration")
-    plays = enrich_views(plays, classes.withColumn("subject_no", subject_no), ["subject_no"]).drop("class_id")
     trials = cohort.select(USER, "create_time", (F.col(TRIAL_LENGTH) - 1).alias("last_day"))
+    per_course = (
+        with_elapsed_day(plays, trials)
+        .groupBy(USER, "class_id")
+        .agg(*edge_day_sums(), F.sum("seconds_watched").alias("seconds_watched"), F.max("trial_day").alias("trial_day"))
+    )
+    courses = enrich_views(per_course, classes.withColumn("subject_no", subject_no), ["subject_no"], origin=views)
 
     def share(number: int) -> Column:
         own, total = (f"sum(CASE WHEN subject_no {test} THEN seconds_watched END)" for test in (f"= {number}", "> 0"))
@@ -39,7 +47,8 @@ def _viewing_features(cohort: DataFrame, views: DataFrame, classes: DataFrame) -
 
     shares = (share(number).alias(name) for number, name in enumerate(subjects.values(), start=1))
     has_both = ((F.count("trial_day") > 0) & (F.count("subject_no") > 0)).alias("_has_both")
-    per_user = with_elapsed_day(plays, trials, origin=views).groupBy(USER).agg(*edge_day_sums(), *shares, has_both)
+    edge_days = (F.sum(name).alias(name) for name in (*EDGE_WATCH_COLUMNS, *EDGE_LENGTH_COLUMNS))
+    per_user = courses.groupBy(USER).agg(*edge_days, *shares, has_both)
     return per_user.where("_has_both").drop("_has_both")
 
 

@@ -13,23 +13,29 @@ from trialtide.runtime import stored
 ROWS_PER_SLICE = 10_000
 MAX_SLICES = 50_000
 MAX_HOT_KEYS = 10_000
+ROW_COUNT = "_row_count"
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the planner's size for `df` is within `spark.sql.autoBroadcastJoinThreshold`."""
+def fits_broadcast(df: DataFrame, allowance: int = 1) -> bool:
+    """Whether the planner's size for `df` is within `allowance` times `spark.sql.autoBroadcastJoinThreshold`."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * allowance
 
 
 def lookup_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", origin: DataFrame | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
+    allowance: int = 1,
 ) -> DataFrame:
-    """Inner- or left-join facts, whose keys may be hot, to a table with one row per key.
+    """Inner- or left-join facts, whose keys may be hot, to a table with one row or a few per key.
 
-    The table is broadcast if its size allows. Otherwise both sides are shuffled, hot keys salted.
+    The table is broadcast if it `fits_broadcast`. Otherwise both sides are shuffled, hot keys salted.
     Finding those takes a pass over the facts' keys, or over the cheaper `origin` they derive from.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table, allowance):
         return facts.join(F.broadcast(table), list(keys), how)
     return salted_join(facts, table, hot_keys(facts if origin is None else origin, keys), how)
 
@@ -37,10 +43,12 @@ def lookup_join(
 def hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """The keys with too many rows for one task, and the number of `_slices` that each needs.
 
+    Facts that are counted already say in `ROW_COUNT` how many rows each stands for.
     At most the `MAX_HOT_KEYS` largest are listed, so the list can always be broadcast. Any other
     key holds less than a `MAX_HOT_KEYS`th of the rows and is joined unsplit.
     """
-    sizes = facts.select(*keys).dropna().groupBy(*keys).count()
+    rows = F.sum(ROW_COUNT) if ROW_COUNT in facts.columns else F.count("*")
+    sizes = facts.dropna(subset=list(keys)).groupBy(*keys).agg(rows.alias("count"))
     largest = sizes.where(F.col("count") > rows_per_slice).orderBy(F.desc("count"), *keys)
     slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES))
     return largest.limit(MAX_HOT_KEYS).select(*keys, slices.cast("int").alias("_slices"))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialtide.runtime import checkpointed
+from trialtide.operators.joins import lookup_join
+from trialtide.runtime import checkpointed, stored
 
 
 def running_totals(
@@ -52,6 +53,16 @@ def _carries(ranged: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Da
 def number_rows(
     df: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Number each group's rows from 1 by a unique `order`, however large the group is."""
-    counted = running_totals(df.withColumn("_row", F.lit(1)), order, ["_row"], by)
-    return counted.select(*df.columns, F.col("_row_running").alias(name))
+    """Number each group's rows from 1 by a unique `order`, however large the group is.
+
+    The rows are shuffled once: each is numbered by its place in its sorted range, plus its part's offset.
+    """
+    part = F.struct(*by, F.spark_partition_id().alias("_range"))
+    in_order = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    ranged = checkpointed(in_order.withColumns({"_part": part, "_place": F.monotonically_increasing_id()}))
+
+    parts = ranged.groupBy("_part").agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
+    so_far = Window.partitionBy(*(F.col("_part")[key] for key in by)).orderBy("_part._range")
+    offsets = parts.select("_part", (F.sum("rows").over(so_far) - F.col("last")).alias("_offset"))
+    numbered = lookup_join(ranged, stored(offsets), ["_part"])
+    return numbered.select(*df.columns, (F.col("_place") + F.col("_offset")).alias(name))

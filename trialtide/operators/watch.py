@@ -115,12 +115,12 @@ def running_watch(cohort: DataFrame, views: DataFrame) -> DataFrame:
     return wide.select(USER, F.inline(days).alias("trial_day", "watch_seconds", "cumulative_seconds"))
 
 
-def with_elapsed_day(views: DataFrame, trials: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+def with_elapsed_day(views: DataFrame, trials: DataFrame) -> DataFrame:
     """Views with the columns of their user's trial and its elapsed `trial_day`, null outside 1 to 30.
 
     An elapsed day starts at the signup's time of day, so views cannot be summed before this join.
     """
-    joined = lookup_join(views, trials.withColumnRenamed(USER, "uid"), ["uid"], origin=origin)
+    joined = lookup_join(views, trials.withColumnRenamed(USER, "uid"), ["uid"])
     day = F.col("trial_day")
     return (
         joined.withColumnRenamed("uid", USER)
