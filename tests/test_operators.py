@@ -123,8 +123,21 @@ def test_alignment_fills_missing_features_and_drops_unknown_ones(spark):
 
 def test_a_column_with_too_many_values_is_not_spread(spark):
     ids = spark.range(frames.MAX_VALUE_COLUMNS + 1).select(F.col("id").cast("string"))
-    with pytest.raises(ValueError, match="group them first"):
+    with pytest.raises(ValueError, match="group them or raise"):
         frames.vocabulary(ids, "id")
+    generous = spark.newSession()
+    generous.conf.set(frames.MAX_VALUE_COLUMNS_SETTING, "5000")
+    assert len(frames.vocabulary(generous.range(5000).select(F.col("id").cast("string")), "id")) == 5000
+
+
+def test_a_table_without_a_key_keeps_every_row_through_its_codes(cluster_like):
+    records = [(1, "web", "x"), (1, "web", "x"), (1, "app", None), (0, None, "y"), (0, "app", "y")]
+    table = local_frame(cluster_like, records, "success int, platform string, source string")
+    attributes = ["platform", "source"]
+    lookups = encoding.code_lookups(table.select(*attributes))
+    coded = encoding.encode(table, attributes, lookups)
+    assert rows(coded) == [(0, -1, 1), (0, 0, 1), (1, 0, -1), (1, 1, 0), (1, 1, 0)]
+    assert rows(encoding.decode(coded, attributes, lookups)) == rows(table)
 
 
 def test_columns_can_be_picked_by_name_part_or_type(spark):

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from trialtide.functions.names import feature_name, quoted, value_columns
 from trialtide.functions.numeric import flag
-from trialtide.operators.frames import to_long, union_all
-from trialtide.operators.joins import lookup_join
+from trialtide.operators.frames import filter_by, to_long, union_all
+from trialtide.operators.joins import fits_broadcast, lookup_join
 from trialtide.operators.ordered import number_rows
+from trialtide.runtime import stored
 
 MISSING_CODE = -1
 LOOKUP_SCHEMA = "attribute_value string, code int, volume bigint, attribute_name string"
@@ -64,7 +65,7 @@ def code_column(attribute: str) -> str:
 
 
 def encode(df: DataFrame, attributes: Sequence[str], lookups: DataFrame) -> DataFrame:
-    """Replace each attribute by its code, -1 if it has none. The other columns must hold a key."""
+    """Replace each attribute by its code, -1 if it has none. Every row stays, repeated or not."""
     renames = {name: (name, code_column(name)) for name in attributes}
     coded = _translate(df, renames, lookups, "attribute_value", "code")
     return coded.fillna(MISSING_CODE, [code_column(name) for name in attributes])
@@ -83,16 +84,14 @@ def _translate(
     known: str,
     wanted: str,
 ) -> DataFrame:
-    """Look all attributes up with one join, on a long form of the table."""
-    inputs = {attribute: before for attribute, (before, _) in renames.items()}
-    others = [quoted(name) for name in df.columns if name not in inputs.values()]
-    keys = ["attribute_name", known]
-    found = lookup_join(to_long(df, others, inputs, *keys), lookups.select(*keys, wanted), keys, "left")
-    outputs = (
-        F.max(F.when(F.col("attribute_name") == attribute, F.col(wanted))).alias(after)
-        for attribute, (_, after) in renames.items()
-    )
-    return found.groupBy(*others).agg(*outputs)
+    """Look each attribute up by a left join of its own; the narrow ones are broadcast."""
+    translated = df
+    for attribute, (before, after) in renames.items():
+        own = filter_by(lookups, "attribute_name", attribute).select(known, wanted).toDF(before, after)
+        # Only a stored part shows its own size, rather than that of all the lookups together.
+        own = own if fits_broadcast(own) else stored(own)
+        translated = lookup_join(translated, own, [before], "left", origin=df).drop(before)
+    return translated
 
 
 def aligned_features(available: Sequence[str], frozen: Sequence[str]) -> list[Column]:
