@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tests.made_up_tables import AWKWARD_NAMES
-from tests.support import rows
+from tests.support import plan_of, rows
 from trialtide.runtime import local_frame
 from trialtide.sources import exports, runs, sinks
 from trialtide.sources.csv_files import POSITION, read_shards
@@ -173,3 +173,10 @@ def test_the_newest_finished_run_is_found_across_a_new_year(cluster_like, tmp_pa
     unfinished = runs.run_folder(root, datetime(2025, 1, 1))
     sinks.write_csv(local_frame(cluster_like, [(2025,)], "year int"), f"{unfinished}/scores")
     assert rows(runs.read_latest_predictions(cluster_like, root)) == [(2024, datetime(2024, 1, 2, 0, 0, 0, 5))]
+
+
+def test_view_shards_are_scanned_once_whatever_their_names(spark, tmp_path):
+    lines = ["", ",uid,class_id,view_date,video_duration,sum", "0,1,2,2024-03-01,3.0,4.0", " "]
+    folder = write_files(tmp_path, {name: lines for name in ("_b_vviews_0.csv", "_b_vviews [1] {a} 5%.csv")})
+    views = exports.read_views(spark, folder, "_b")
+    assert plan_of(views).count("FileScan") == 1 and rows(views.select("uid")) == [(1,), (1,)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 _INTEGER = r"-?\d+(\.0)?"
 _NUMBER = r"[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?"
 _TIME = r"(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?"
+_FRACTION = r"(\.\d{1,6})?"
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
@@ -32,12 +33,12 @@ def parse_boolean(text: Column) -> Column:
     return F.when(text == "True", True).when(text == "False", False)
 
 
-def parse_time(text: Column, coerce: bool = True) -> Column:
-    """A valid "YYYY-MM-DD hh:mm:ss", or a date alone as its midnight.
+def parse_time(text: Column, coerce: bool = True, fractions: bool = False) -> Column:
+    """A valid "YYYY-MM-DD hh:mm:ss", or a date alone as its midnight; `fractions` allows those of a second.
 
     Other text gives null, or fails the job when `coerce` is off.
     """
-    parsed = F.when(matches_whole(text, _TIME), text.try_cast("timestamp_ntz"))
+    parsed = F.when(matches_whole(text, _TIME + _FRACTION * fractions), text.try_cast("timestamp_ntz"))
     if coerce:
         return parsed
     failure = F.raise_error(F.concat(F.lit("not a valid time: "), text))

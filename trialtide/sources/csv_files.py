@@ -5,14 +5,17 @@ columns differently. Typing is left to a spec or to inference.
 """
 
 import csv
+import re
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialtide.operators.frames import union_all
+from trialtide.runtime import concurrently, new_folder
+from trialtide.sources import files
 from trialtide.sources.spec import TableSpec
 
 POSITION = "_position"
@@ -20,6 +23,7 @@ _DAMAGED_LINE = "_damaged_line"
 _QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"?'
 # A line like this is a record with one field, but Spark's CSV reader passes over it.
 _ONLY_SPACES = r"\A[\x00-\x20]++\z"
+_GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
 
 Header = tuple[str, ...]
 
@@ -50,68 +54,61 @@ def _is_overlong(width: int) -> Column:
 
 @dataclass(frozen=True)
 class Shards:
-    """The CSV files of one folder that match a name pattern, with the header of each by its path."""
+    """The CSV files of one folder that match a name pattern: by file name, the header and where to read it."""
 
     spark: SparkSession
-    folder: str
-    pattern: str
     headers: Mapping[str, Header]
-    with_space_lines: Collection[str]
+    paths: Mapping[str, str]
 
     @classmethod
     def find(cls, spark: SparkSession, folder: str, pattern: str) -> "Shards":
-        """Scan the shards and fetch one row per file, no more than Spark's own listing holds."""
-        line, only_spaces = F.col("value"), F.col("value").rlike(_ONLY_SPACES)
-        found = (
-            spark.read.text(folder, pathGlobFilter=pattern)
-            .where(only_spaces | ((F.col("_metadata.file_block_start") == 0) & (line != "")))
-            .select("_metadata.file_path", line, F.monotonically_increasing_id().alias("row"))
-            .groupBy("file_path")
-            # With a set among the aggregates, Spark hashes the lines by file instead of sorting them.
-            .agg(F.min_by(line, F.when(~only_spaces, F.col("row"))), F.collect_set(only_spaces))
-            .dropna()
-            .collect()
-        )
-        headers = {path: tuple(next(csv.reader([header]))) for path, header, _ in found}
-        return cls(spark, folder, pattern, headers, {path for path, _, spaces in found if any(spaces)})
-
-    def fields(self, columns: Sequence[str], skip_overlong: bool = False, multiline: bool = False) -> DataFrame:
+        """List the shards and read the first line of each. Those whose names Spark hides are read from a copy."""
+        paths = {path.rpartition("/")[2]: path for path in files.matching_paths(spark, f"{folder}/{pattern}")}
+        if not paths and not files.matching_paths(spark, folder):
+            raise FileNotFoundError(f"there is no folder {folder}")
+        if hidden := {name: path for name, path in paths.items() if name.startswith((".", "_"))}:
+            paths |= zip(hidden, files.reveal_hidden(spark, list(hidden.values()), new_folder(spark, "revealed")))
+        lines = zip(paths, concurrently(spark, lambda path: files.first_line(spark, path), paths.values()))
+        return cls(spark, {name: tuple(next(csv.reader([line]))) for name, line in lines if line}, paths)
+
+    def fields(
+        self, columns: Sequence[str], skip_overlong: bool = False, multiline: bool = False, space_lines: bool = True
+    ) -> DataFrame:
         """One row per record: the named fields as text, and the record's `POSITION`.
 
         Empty and missing fields are null. Surplus fields are ignored, or with `skip_overlong` rule
         their record out. `multiline` allows line breaks in quotes, but then a file cannot be split.
+        `space_lines` keeps the records that are white space alone, for which the files are read again.
         """
         layouts = defaultdict(list)
-        for path, header in sorted(self.headers.items()):
-            layouts[header].append(path)
+        for name, header in sorted(self.headers.items()):
+            layouts[header].append(_GLOB_SYNTAX.sub(r"\\\g<0>", self.paths[name]))
 
         def named(header: Header, paths: list[str]) -> DataFrame:
             texts = (F.col(f"field_{header.index(name)}") if name in header else F.lit("") for name in columns)
             values = (F.nullif(text, F.lit("")).alias(name) for name, text in zip(columns, texts))
-            return self._records(len(header), paths, skip_overlong, multiline).select(*values, POSITION)
+            records = self._records(len(header), paths, skip_overlong, multiline)
+            if space_lines and not multiline:
+                passed_over = self.spark.read.text(paths).where(F.col("value").rlike(_ONLY_SPACES))
+                records = union_all([records, passed_over.select(F.col("value").alias("field_0"), _position())])
+            return records.select(*values, POSITION)
 
         return union_all(named(*layout) for layout in (layouts or {tuple(columns): []}).items())
 
     def _records(self, width: int, paths: list[str], skip_overlong: bool, multiline: bool) -> DataFrame:
         slots = [f"field_{at}" for at in range(width)]
-        is_wanted = F.col("_metadata.file_path").isin(paths)
         reader = self.spark.read.option("columnPruning", not (skip_overlong or multiline))
         records = reader.csv(
-            self.folder,
+            paths,
             schema=", ".join(f"{name} string" for name in [*slots, _DAMAGED_LINE]),
             header=True,
             escape='"',
             multiLine=multiline,
-            pathGlobFilter=self.pattern,
             columnNameOfCorruptRecord=_DAMAGED_LINE,
         )
-        kept = is_wanted & ~_is_overlong(width) if skip_overlong else is_wanted
-        records = records.where(kept).select(*slots, _position())
-        if multiline or not any(path in self.with_space_lines for path in paths):
-            return records
-        lines = self.spark.read.text(self.folder, pathGlobFilter=self.pattern)
-        passed_over = lines.where(is_wanted & F.col("value").rlike(_ONLY_SPACES))
-        return union_all([records, passed_over.select(F.col("value").alias(slots[0]), _position())])
+        if skip_overlong:
+            records = records.where(~_is_overlong(width))
+        return records.select(*slots, _position())
 
 
 def read_shards(
@@ -130,5 +127,5 @@ def read_shards(
     shards = Shards.find(spark, folder, f"{prefix}*.csv")
     for header in set(shards.headers.values()):
         spec.check_present(header)
-    fields = shards.fields(spec.sources, skip_overlong, multiline)
+    fields = shards.fields(spec.sources, skip_overlong, multiline, space_lines=not spec.needs_typed_value)
     return spec.apply(fields, carry=[POSITION] if with_position else [])

@@ -38,8 +38,8 @@ def read_visits(
     return read_shards(spark, drop_dir, prefix, load_specs(spec_file)["visits"], skip_overlong=True)
 
 
-def import_table(spark: SparkSession, drop_dir: str, prefix: str, table: str, data_dir: str) -> DataFrame:
-    """Create a warehouse table from the exports `<prefix>*.csv`, keeping every record.
+def read_table_export(spark: SparkSession, drop_dir: str, prefix: str, table: str) -> DataFrame:
+    """The exports `<prefix>*.csv` with the columns and types of a warehouse table, keeping every record.
 
     Columns that the exports lack are null, and those that the warehouse does not know are left out.
     """
@@ -47,11 +47,19 @@ def import_table(spark: SparkSession, drop_dir: str, prefix: str, table: str, da
     if not shards.headers:
         raise FileNotFoundError(f"no {prefix}*.csv in {drop_dir}")
     exported = {name for header in shards.headers.values() for name in header}
-    spec = TableSpec.from_settings(
-        {
-            name: {"type": sql_type, "source": name if name in exported else EXPORT_NAMES.get(name, name)}
-            for name, sql_type in column_types(table).items()
-        }
-    )
+    types = column_types(table)
+    sources = {name: name if name in exported else EXPORT_NAMES.get(name, name) for name in types}
+    spec = TableSpec.from_settings({n: {"type": types[n], "source": sources[n], "fractions": True} for n in types})
     fields = shards.fields(spec.sources, multiline=table in _FREE_TEXT_TABLES)
-    return write_table(spec.apply(fields), f"{data_dir}/{table}.parquet")
+    return spec.apply(fields)
+
+
+def import_table(spark: SparkSession, drop_dir: str, prefix: str, table: str, data_dir: str) -> DataFrame:
+    """Create a warehouse table from the exports `<prefix>*.csv`, as `read_table_export` reads them."""
+    return write_table(read_table_export(spark, drop_dir, prefix, table), f"{data_dir}/{table}.parquet")
+
+
+def import_catalogue(spark: SparkSession, drop_dir: str, data_dir: str) -> DataFrame:
+    """Import the signups, `subs_meta*.csv`, and the courses, `classes*.csv`, and return the courses."""
+    import_table(spark, drop_dir, "subs_meta", "subs_meta", data_dir)
+    return import_table(spark, drop_dir, "classes", "classes", data_dir)

@@ -1,8 +1,12 @@
 """Folder listings, completion markers and small text files on any file system Spark can reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 COMPLETION_MARKER = "_SUCCESS"
+REVEALED = "copy-of-"
+_BLANKS = "".join(map(chr, range(ord(" ") + 1)))
 
 
 def _locate(spark: SparkSession, path: str):
@@ -23,6 +27,34 @@ def listing(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().toString() for status in entries]
 
 
+def reveal_hidden(spark: SparkSession, paths: Sequence[str], folder: str) -> list[str]:
+    """Copy files that Spark would not read under their names to `<folder>/<REVEALED><name>`, each only once."""
+    target_system, target = _locate(spark, folder)
+    target_system.mkdirs(target)
+    copies = [f"{folder}/{REVEALED}{path.rpartition('/')[2]}" for path in paths]
+    for path, copy in zip(paths, copies):
+        finished, unfinished = (_locate(spark, copy + suffix)[1] for suffix in ("", ".part"))
+        if not target_system.exists(finished):
+            transfer = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+            transfer(*_locate(spark, path), target_system, unfinished, False, spark._jsc.hadoopConfiguration())
+            target_system.rename(unfinished, finished)
+    return copies
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """A file's first line that is not blank, without reading on; None if there is none, or for a folder."""
+    system, location = _locate(spark, path)
+    if not system.isFile(location):
+        return None
+    java_io = spark._jvm.java.io
+    reader = java_io.BufferedReader(java_io.InputStreamReader(system.open(location), "UTF-8"))
+    try:
+        lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
+        return next((line for line in lines if line.strip(_BLANKS)), None)
+    finally:
+        reader.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small file, such as a schema or a feature list."""
     system, location = _locate(spark, path)

@@ -3,7 +3,6 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass, replace
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from trialtide.sources.csv_files import Shards
 from trialtide.sources.sinks import write_table
 from trialtide.sources.spec import TableSpec
 
-_SHARD_PATH = re.compile(r".*/(?P<export>[^/]*)_[0-9]+\.csv")
+_SHARD_NAME = re.compile(r"(?P<export>.*)_[0-9]+\.csv")
 
 # The SQL type that each inferred type is delivered as.
 _SQL_TYPES = {
@@ -73,9 +72,9 @@ def convert_exports(spark: SparkSession, drop_dir: str, output_dir: str) -> Data
 
 def _group_by_export(everything: Shards) -> dict[str, Shards]:
     headers = defaultdict(dict)
-    for path, header in sorted(everything.headers.items()):
-        if any(header) and (match := _SHARD_PATH.fullmatch(path)):
-            headers[unquote(match["export"])][path] = header
+    for name, header in sorted(everything.headers.items()):
+        if any(header) and (match := _SHARD_NAME.fullmatch(name)):
+            headers[match["export"]][name] = header
     return {export: replace(everything, headers=own) for export, own in headers.items()}
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 from importlib import resources
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialtide.functions.names import quoted
-from trialtide.functions.parsing import PARSERS
+from trialtide.functions.parsing import PARSERS, parse_time
 from trialtide.operators.frames import filter_by
 
 
@@ -27,20 +28,22 @@ class ColumnSpec:
     source: str
     required: bool = False
     keep: object = None
+    fractions: bool = False
 
     @classmethod
     def from_settings(cls, name: str, settings: Mapping[str, object]) -> "ColumnSpec":
         """Validate one column's entry in a spec file."""
         if not isinstance(settings, Mapping) or settings.get("type") not in PARSERS:
             raise SpecError(f"column {name!r} needs a type among {list(PARSERS)}, not {settings}")
-        if unknown := set(settings) - {"type", "source", "required", "keep"}:
+        if unknown := set(settings) - {"type", "source", "required", "keep", "fractions"}:
             raise SpecError(f"column {name!r} has unknown settings {sorted(unknown)}")
         return cls(name=name, **{"source": name, **settings})
 
     def typed(self, source_type: str) -> Column:
         """The input column as the declared type; null where it does not fit."""
         source = F.col(quoted(self.source))
-        value = PARSERS[self.type](source) if source_type == "string" else source.try_cast(self.type)
+        parse = partial(parse_time, fractions=self.fractions) if self.type == "timestamp_ntz" else PARSERS[self.type]
+        value = parse(source) if source_type == "string" else source.try_cast(self.type)
         return value.alias(self.name)
 
 
@@ -60,6 +63,11 @@ class TableSpec:
         """The input columns that the spec reads."""
         return list(dict.fromkeys(column.source for column in self.columns))
 
+    @property
+    def needs_typed_value(self) -> bool:
+        """Whether a row must have some number, flag or time, so that a blank line can never pass."""
+        return any(column.type != "string" and (column.required or column.keep is not None) for column in self.columns)
+
     def check_present(self, available: Collection[str]) -> None:
         """Reject an input that lacks one of the spec's columns."""
         if missing := [name for name in self.sources if name not in available]:
