@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 from functools import partial
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,7 @@ from tests.support import assert_same_table, rows, run_side_by_side, run_sql
 from trialtide.plans import incremental
 from trialtide.runtime import local_frame
 from trialtide.streaming import cohort, ingest, posts, results_sql, views, visits
-from trialtide.streaming.batch_table import BatchTable
+from trialtide.streaming.batch_table import MANIFEST, GrowingTable, KeyedTable
 
 
 def deliver(folder, table: str, records: list[dict]) -> str:
@@ -72,7 +73,7 @@ def test_late_views_move_milestones_and_a_crash_counts_nothing_twice(spark, tmp_
     update = partial(views.update_milestones, trials, source, str(tmp_path / "target"))
     assert rows(update()) == [(1, None, 20)]
 
-    write = BatchTable.write
+    write = KeyedTable.write
 
     def write_then_crash(*arguments):
         write(*arguments)
@@ -80,21 +81,50 @@ def test_late_views_move_milestones_and_a_crash_counts_nothing_twice(spark, tmp_
 
     deliver(tmp_path / "views", "video_views", [play(2, 3, 1800), play(2, 2, 0), play(9, 4, 1800)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(BatchTable, "write", write_then_crash)
+        patch.setattr(KeyedTable, "write", write_then_crash)
         update()
     assert rows(update()) == [(1, 2, 9)]
 
 
-def test_a_batch_table_compacts_and_ignores_replays_and_unfinished_batches(spark, tmp_path):
+def test_a_keyed_table_publishes_one_row_per_key_after_every_batch(spark, tmp_path):
     schema = "key int, n bigint"
-    table = BatchTable(spark, str(tmp_path), schema, lambda df: df.groupBy("key").agg(F.sum("n").alias("n")), 2)
+    table = KeyedTable(spark, str(tmp_path), schema, F.col("key") % 3, lambda df: df.groupBy("key").agg(F.sum("n").alias("n")))
     assert rows(table.read()) == []
     (tmp_path / "batch=000000000001").mkdir()
     (tmp_path / "batch=000000000001" / "part-0.parquet").write_text("made-up remains of a failed write")
     for batch_id in (0, 0, 1, 2, 2, 1, 3):
         table.write(local_frame(spark, [(0, 1), (batch_id, 10)], schema), batch_id)
+        published = max(tmp_path.glob(f"*/{MANIFEST}")).read_text().splitlines()
+        assert pd.concat(pd.read_parquet(tmp_path / folder) for folder in published)["key"].is_unique
+    table.write(local_frame(spark, [], schema), 4)
     assert rows(table.read()) == [(0, 14), (1, 10), (2, 10), (3, 10)]
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+    assert [rows(table.rewritten_by(no).select("key")) for no in range(5)] == [[], [(1,)], [(2,)], [(0,), (3,)], []]
+
+
+def test_a_post_that_came_first_and_twice_is_matched_once_despite_a_crash(spark, tmp_path, monkeypatch):
+    post = {"id": 5, "user_id": 1, "create_time": SIGNUP + timedelta(days=1)}
+    folders = deliver(tmp_path / "starts", "trial_starts", []), deliver(tmp_path / "posts", "discussions", [post])
+    update = partial(posts.update_trial_posts, spark, *folders, str(tmp_path / "target"))
+    assert rows(update()) == []
+
+    deliver(tmp_path / "starts", "trial_starts", [start(9, 1, SIGNUP)])
+    deliver(tmp_path / "posts", "discussions", [post, post | {"id": 6}])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(posts, "_matches")
+        update()
+    assert rows(update().select("start_id", "post_id")) == [(9, 5), (9, 6)]
+    assert GrowingTable(spark, str(tmp_path / "target" / "starts"), "start_id bigint").read().count() == 1
+
+
+def test_files_that_spark_hides_are_taken_once_too(spark, tmp_path):
+    source, target = tmp_path / "drop", str(tmp_path / "target")
+    source.mkdir()
+    for names, force in ((["a.csv", "_b.csv", "_notes.txt"], False), ([".c.csv"], False), ([], True)):
+        for name in names:
+            (source / name).write_text(f"head\n{name}\n")
+        ingest.ingest_new_files(spark, str(source), target, force)
+        taken = [row[:2] for row in rows(ingest.file_sizes(ingest.ingested_lines(spark, target)))]
+        assert taken == sorted((path.name, 2) for path in source.glob("*.csv"))
 
 
 def test_files_are_taken_once_unless_forced(spark, tmp_path):

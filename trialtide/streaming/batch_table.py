@@ -1,68 +1,95 @@
-"""A Parquet table that a stream updates exactly once per batch."""
+"""Parquet tables that a stream changes exactly once per batch. Files are only ever added, never replaced."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from trialtide.runtime import local_frame
+from trialtide.runtime import cached, local_frame
 from trialtide.sources import files
 from trialtide.sources.sinks import write_table
 
-_WHOLE = "-whole"
+MANIFEST = "manifest.txt"
 
 
 @dataclass(frozen=True)
-class BatchTable:
-    """Each attempt at a batch writes a folder of its own, and one finished folder per batch counts.
-
-    `merge` reduces rows to one per key and must accept its own results, as a sum or a maximum does.
-    It is applied on reading, so an update costs as much as the batch and not as the table. Once
-    there are `max_parts` folders, the next batch writes the whole merged table, and reads start
-    from there; the folders before it can then be expired. Without `merge` the table only grows.
-    """
+class _Batches:
+    """Each attempt at a batch writes a folder of its own, and one finished folder per batch counts."""
 
     spark: SparkSession
     path: str
     schema: str
+
+    def _finished(self) -> dict[int, str]:
+        names = reversed(files.complete_children(self.spark, self.path, "batch"))
+        return {int(name.partition("-")[0]): f"batch={name}" for name in names}
+
+    def _new_attempt(self, batch_id: int) -> str | None:
+        """A folder name for the batch, or None if the table has it already."""
+        if batch_id <= max(self._finished(), default=-1):
+            return None
+        return f"batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+
+class GrowingTable(_Batches):
+    """A table to which each batch appends its rows."""
+
+    def read(self, batches: Collection[int] | None = None) -> DataFrame:
+        """The rows of all finished batches, or of just those `batches`."""
+        return self._scan([name for no, name in self._finished().items() if batches is None or no in batches])
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Append one batch's rows, unless that batch is in the table already."""
+        if folder := self._new_attempt(batch_id):
+            write_table(rows, f"{self.path}/{folder}")
+
+
+@dataclass(frozen=True)
+class KeyedTable(_Batches):
+    """A table with one stored row per key. A batch rewrites only the partitions that its rows fall into.
+
+    `partition` must follow from the key, and be a date or a number. `merge` reduces old and new rows to one per
+    key; without it, a batch's rows replace their partitions. The newest finished batch has a `MANIFEST` that
+    lists the current folder of every partition. Those are plain Parquet for any reader; all others can expire.
+    """
+
+    partition: Column
     merge: Callable[[DataFrame], DataFrame] | None = None
-    max_parts: int = 16
 
     def read(self) -> DataFrame:
-        """The table as of the last batch that was written completely."""
-        parts = self._live_parts()
-        rows = self._scan(parts)
-        return self.merge(rows) if self.merge and len(parts) > 1 else rows
-
-    def unmerged(self) -> DataFrame:
-        """The rows that `read` would merge, for a reader who can narrow them down first."""
-        return self._scan(self._live_parts())
+        """The table as of the last finished batch."""
+        return self._scan(self._current().values())
 
-    def newest(self) -> DataFrame:
-        """The rows that the last batch stored, which cover every key that it changed."""
-        return self._scan(dict(list(self._live_parts().items())[-1:]))
+    def rewritten_by(self, batch_id: int) -> DataFrame:
+        """All rows of the partitions that this batch was the last to touch."""
+        own = self._finished()[batch_id]
+        return self._scan([folder for folder in self._current().values() if folder.startswith(own)])
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch's rows into the table, unless that batch is in it already."""
-        parts = self._live_parts()
-        if batch_id <= max(parts, default=-1):
+        if not (folder := self._new_attempt(batch_id)):
             return
-        folder = f"{self.path}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        if self.merge and len(parts) >= self.max_parts:
-            rows, folder = rows.unionByName(self._scan(parts)), folder + _WHOLE
-        write_table(self.merge(rows) if self.merge else rows, folder)
-
-    def _live_parts(self) -> dict[int, str]:
-        """The folder of each batch, from the last one that holds the whole table on."""
-        parts = {}
-        for name in files.complete_children(self.spark, self.path, "batch"):
-            if name.endswith(_WHOLE):
-                parts.clear()
-            parts.setdefault(int(name.partition("-")[0]), f"{self.path}/batch={name}")
-        return parts
-
-    def _scan(self, parts: dict[int, str]) -> DataFrame:
-        if not parts:
-            return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*parts.values())
+        current = self._current()
+        with cached(rows):
+            if self.merge and current:
+                touched = {name for name, in rows.select(self.partition.cast("string")).distinct().collect()}
+                rows = rows.unionByName(self._scan([current[name] for name in touched & current.keys()]))
+            merged = (self.merge(rows) if self.merge else rows).withColumn("part", self.partition)
+            merged.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}/rows")
+        for written in files.matching_paths(self.spark, f"{self.path}/{folder}/rows/part=*"):
+            name = written.rpartition("=")[2]
+            current[name] = f"{folder}/rows/part={name}"
+        files.write_text(self.spark, f"{self.path}/{folder}/{MANIFEST}", "\n".join(sorted(current.values())))
+        files.mark_complete(self.spark, f"{self.path}/{folder}")
+
+    def _current(self) -> dict[str, str]:
+        if not (finished := self._finished()):
+            return {}
+        manifest = files.read_text(self.spark, f"{self.path}/{finished[max(finished)]}/{MANIFEST}")
+        return {folder.rpartition("=")[2]: folder for folder in manifest.splitlines()}

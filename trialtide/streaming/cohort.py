@@ -1,13 +1,15 @@
 """The labelled cohort, kept current while starts arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialtide.domain import CHANNEL, LABEL, TRIAL_LENGTH, USER
 from trialtide.operators.cohort import eligible_trials, label_conversion
 from trialtide.operators.frames import last_per_key
-from trialtide.streaming.batch_table import BatchTable
+from trialtide.streaming.batch_table import KeyedTable
 from trialtide.streaming.file_streams import catch_up, table_stream
 
+USER_BUCKETS = 16
 _SCHEMA = f"""
     {USER} bigint, start_id bigint, create_time timestamp_ntz, {TRIAL_LENGTH} int, {CHANNEL} string,
     {LABEL} int"""
@@ -17,9 +19,9 @@ def _latest(starts: DataFrame) -> DataFrame:
     return last_per_key(starts, [USER], ["create_time", "start_id"])
 
 
-def cohort_table(spark: SparkSession, target_dir: str) -> BatchTable:
+def cohort_table(spark: SparkSession, target_dir: str) -> KeyedTable:
     """One row per user: their latest eligible start by its own time, never by its arrival."""
-    return BatchTable(spark, f"{target_dir}/table", _SCHEMA, _latest)
+    return KeyedTable(spark, f"{target_dir}/table", _SCHEMA, F.pmod(F.xxhash64(USER), F.lit(USER_BUCKETS)), _latest)
 
 
 def update_cohort(

@@ -1,6 +1,6 @@
 """Taking in the CSV files of a drop folder, each exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialtide.operators.frames import union_all
@@ -8,7 +8,7 @@ from trialtide.operators.joins import lookup_join
 from trialtide.runtime import stored
 from trialtide.sources import files
 from trialtide.sources.csv_files import file_name
-from trialtide.streaming.batch_table import BatchTable
+from trialtide.streaming.batch_table import GrowingTable
 from trialtide.streaming.file_streams import arriving_files, catch_up
 
 _LINES = "file_name string, split_start bigint, line_text string, line_order bigint"
@@ -23,17 +23,26 @@ def ingest_new_files(
 ) -> None:
     """Add the lines of each `*.csv` that was not taken before to the `ingested_lines`.
 
-    `force` begins a new load, which knows no file yet and so takes them all again. As everywhere in
-    Spark, names that begin with a dot or an underscore are hidden.
+    `force` begins a new load, which knows no file yet and so takes them all again. Files that Spark
+    would hide, by a leading dot or underscore, are streamed from a copy within the load.
     """
     loads = _loads(spark, target_dir)
     folder = f"{target_dir}/load={max(loads) + force if loads else 0}"
-    reader = arriving_files(spark, files_per_batch)
-    lines = reader.text(source_dir, lineSep="\n", pathGlobFilter="*.csv").select(
-        file_name().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-    )
+    files.reveal_hidden(spark, files.matching_paths(spark, f"{source_dir}/{{[._]*.csv,.csv}}"), f"{folder}/revealed")
+
+    def lines_in(path: str, name: Column) -> DataFrame:
+        return (
+            arriving_files(spark, files_per_batch)
+            .text(path, lineSep="\n", pathGlobFilter="*.csv")
+            .select(
+                name.alias("file_name"),
+                F.col("_metadata.file_block_start").alias("split_start"),
+                F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+            )
+        )
+
+    true_name = F.substr(file_name(), F.lit(len(files.REVEALED) + 1))
+    lines = lines_in(source_dir, file_name()).union(lines_in(f"{folder}/revealed", true_name))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         _lines_of(spark, folder).write(batch.withColumn("line_order", F.monotonically_increasing_id()), batch_id)
@@ -69,5 +78,5 @@ def _loads(spark: SparkSession, target_dir: str) -> list[int]:
     return [int(path.rpartition("=")[2]) for path in files.matching_paths(spark, f"{target_dir}/load=*")]
 
 
-def _lines_of(spark: SparkSession, load_folder: str) -> BatchTable:
-    return BatchTable(spark, f"{load_folder}/lines", _LINES)
+def _lines_of(spark: SparkSession, load_folder: str) -> GrowingTable:
+    return GrowingTable(spark, f"{load_folder}/lines", _LINES)

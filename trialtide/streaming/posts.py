@@ -4,46 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialtide.domain import USER
-from trialtide.operators.joins import each_slice, inside_trial
+from trialtide.operators.frames import union_all
+from trialtide.operators.joins import inside_trial, lookup_join
+from trialtide.streaming.batch_table import GrowingTable
 from trialtide.streaming.file_streams import catch_up, table_stream
 
-SLICES = 8
+_STARTS = f"start_id bigint, {USER} bigint, create_time timestamp_ntz, original_trial_end timestamp_ntz"
+_POSTS = f"post_id bigint, {USER} bigint, post_time timestamp_ntz, score bigint"
+
+
+def _matches(posts: DataFrame, starts: DataFrame) -> DataFrame:
+    return lookup_join(posts, starts, [USER]).where(inside_trial("post_time")).select("start_id", *posts.columns)
 
 
 def update_trial_posts(
-    spark: SparkSession,
-    starts_dir: str,
-    posts_dir: str,
-    target_dir: str,
-    slices: int = SLICES,
-    files_per_batch: int | None = None,
+    spark: SparkSession, starts_dir: str, posts_dir: str, target_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append each new match of a start and a distinct post once, whichever of them came first.
 
-    Both sides stay in the stream's state, so use the RocksDB state store for large inputs. A user's
-    posts are spread over `slices` join keys, to each of which their starts are copied. The number
-    is part of the state, and must stay the same for a target.
+    No row is ever too late, so both sides are kept for good: as tables, each row once, and not in the
+    stream's state. Each batch joins its new rows to them, and splits only the users who are hot.
     """
-    starts = (
+    starts, posts = (GrowingTable(spark, f"{target_dir}/{n}", s) for n, s in (("starts", _STARTS), ("posts", _POSTS)))
+    matches = GrowingTable(spark, f"{target_dir}/table", f"start_id bigint, {_POSTS}")
+    arriving_starts = (
         table_stream(spark, starts_dir, "trial_starts", files_per_batch)
-        .select(F.col("id").alias("start_id"), USER, "create_time", "original_trial_end")
+        .selectExpr("id AS start_id", USER, "create_time", "original_trial_end")
         .dropna()
-        .withColumn("start_slice", each_slice(F.lit(slices)))
     )
-    # Copies are first dropped per lane of input splits, so a flood of one post is shared out too.
-    lane = F.pmod(F.hash("_metadata.file_path", "_metadata.file_block_start"), slices).alias("lane")
-    posts = (
+    arriving_posts = (
         table_stream(spark, posts_dir, "discussions", files_per_batch)
-        .select(F.col("id").alias("post_id"), "user_id", F.col("create_time").alias("post_time"), "score", lane)
-        .dropna(subset=["user_id", "post_time"])
-        .dropDuplicates(["post_id", "lane"])
-        .dropDuplicates(["post_id"])
-        .withColumn("post_slice", F.pmod(F.hash("post_id"), slices))
+        .selectExpr("id AS post_id", f"user_id AS {USER}", "create_time AS post_time", "score")
+        .dropna(subset=[USER, "post_time"])
     )
-    same_key = (F.col(USER) == F.col("user_id")) & (F.col("start_slice") == F.col("post_slice"))
-    matches = starts.join(posts, same_key & inside_trial("post_time"))
-    rows = matches.select("start_id", "post_id", USER, "post_time", "score")
 
-    table = f"{target_dir}/table"
-    catch_up(rows.writeStream.format("parquet").option("path", table), target_dir)
-    return spark.read.schema(rows.schema).parquet(table)
+    def match(batch: DataFrame, batch_id: int) -> None:
+        earlier_posts = posts.read(range(batch_id))
+        sent = batch.where(F.isnull("start_id")).select(*arriving_posts.columns).dropDuplicates(["post_id"])
+        posts.write(sent.join(earlier_posts, "post_id", "left_anti"), batch_id)
+        starts.write(batch.where(F.isnotnull("start_id")).select(*arriving_starts.columns), batch_id)
+        found = _matches(posts.read([batch_id]), starts.read()), _matches(earlier_posts, starts.read([batch_id]))
+        matches.write(union_all(found), batch_id)
+
+    catch_up(union_all([arriving_starts, arriving_posts]).writeStream.foreachBatch(match), target_dir)
+    return matches.read()

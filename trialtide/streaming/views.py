@@ -1,32 +1,38 @@
 """Watch time and milestones of a fixed cohort, kept current while view shards arrive.
 
 Each batch is summed in the tasks that read it before anything is shuffled or stored. Per-user state
-in the stream would instead send all of a shared login's views to one task. Every batch reads the
-cohort, so pass a stored table.
+in the stream would instead send all of a shared login's views to one task. The tables are partitioned
+by signup week, and only a user's first month counts, so a batch of recent views touches a few
+partitions however old the table is. Every batch reads the cohort, so pass a stored table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialtide.domain import USER
 from trialtide.operators.early_signs import early_views, milestone_days, sum_progress
-from trialtide.operators.frames import last_per_key
-from trialtide.operators.joins import lookup_join
 from trialtide.operators.watch import calendar_watch
-from trialtide.streaming.batch_table import BatchTable
+from trialtide.streaming.batch_table import KeyedTable
 from trialtide.streaming.file_streams import catch_up, table_stream
 
+WEEK = "signup_week"
 _MILESTONES = ("three_videos_day", "sixty_minutes_day")
 
 
+def _with_week(cohort: DataFrame) -> DataFrame:
+    return cohort.withColumn(WEEK, F.trunc(F.col("create_time").cast("date"), "week"))
+
+
 def _sum_days(days: DataFrame) -> DataFrame:
-    return days.groupBy(USER, "trial_day").agg(*(F.sum(n).alias(n) for n in ("view_count", "watch_seconds")))
+    return days.groupBy(USER, WEEK, "trial_day").agg(*(F.sum(n).alias(n) for n in ("view_count", "watch_seconds")))
 
 
-def watch_days_table(spark: SparkSession, target_dir: str) -> BatchTable:
+def watch_days_table(spark: SparkSession, target_dir: str) -> KeyedTable:
     """One row per user and calendar day of the trial on which they watched."""
-    schema = f"{USER} bigint, trial_day int, view_count bigint, watch_seconds double"
-    return BatchTable(spark, f"{target_dir}/table", schema, _sum_days)
+    schema = f"{USER} bigint, {WEEK} date, trial_day int, view_count bigint, watch_seconds double"
+    return KeyedTable(spark, f"{target_dir}/table", schema, F.col(WEEK), _sum_days)
 
 
 def update_watch_days(
@@ -37,32 +43,32 @@ def update_watch_days(
     table = watch_days_table(spark, target_dir)
 
     def merge(views: DataFrame, batch_id: int) -> None:
-        table.write(calendar_watch(cohort, views), batch_id)
+        table.write(calendar_watch(_with_week(cohort), views, [WEEK]), batch_id)
 
     views = table_stream(spark, views_dir, "video_views", files_per_batch)
     catch_up(views.writeStream.foreachBatch(merge), target_dir)
-    return table.read()
+    return table.read().drop(WEEK)
 
 
-def _progress_table(spark: SparkSession, target_dir: str) -> BatchTable:
-    schema = f"{USER} bigint, trial_day int, lesson_id bigint, seconds_watched double"
-    return BatchTable(spark, f"{target_dir}/progress", schema, sum_progress)
+def _progress_table(spark: SparkSession, target_dir: str) -> KeyedTable:
+    schema = f"{USER} bigint, {WEEK} date, trial_day int, lesson_id bigint, seconds_watched double"
+    return KeyedTable(spark, f"{target_dir}/progress", schema, F.col(WEEK), partial(sum_progress, keep=[WEEK]))
 
 
-def _milestone_table(spark: SparkSession, target_dir: str) -> BatchTable:
-    schema = f"{USER} bigint, three_videos_day int, sixty_minutes_day int, as_of bigint"
-    return BatchTable(spark, f"{target_dir}/table", schema, lambda df: last_per_key(df, [USER], ["as_of"]))
+def _milestone_table(spark: SparkSession, target_dir: str) -> KeyedTable:
+    schema = f"{USER} bigint, {WEEK} date, three_videos_day int, sixty_minutes_day int"
+    return KeyedTable(spark, f"{target_dir}/table", schema, F.col(WEEK))
 
 
 def read_milestones(spark: SparkSession, target_dir: str) -> DataFrame:
     """The trial day on which each user reached three videos and sixty minutes, if they did either."""
-    return _milestone_table(spark, target_dir).read().drop("as_of").dropna("all", subset=_MILESTONES)
+    return _milestone_table(spark, target_dir).read().drop(WEEK).dropna("all", subset=_MILESTONES)
 
 
 def update_milestones(
     cohort: DataFrame, views_dir: str, target_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Add new views to their users' progress, and work out those users' milestones anew.
+    """Add new views to their users' progress, and work out the milestones of those signup weeks anew.
 
     A late view counts on its own day, so it can move a milestone earlier.
     """
@@ -70,9 +76,8 @@ def update_milestones(
     progress, milestones = _progress_table(spark, target_dir), _milestone_table(spark, target_dir)
 
     def advance(views: DataFrame, batch_id: int) -> None:
-        progress.write(early_views(cohort, views), batch_id)
-        affected = lookup_join(progress.unmerged(), progress.newest().select(USER).distinct(), [USER])
-        milestones.write(milestone_days(affected).withColumn("as_of", F.lit(batch_id).cast("long")), batch_id)
+        progress.write(early_views(_with_week(cohort), views, [WEEK]), batch_id)
+        milestones.write(milestone_days(progress.rewritten_by(batch_id), [WEEK]), batch_id)
 
     views = table_stream(spark, views_dir, "video_views", files_per_batch)
     catch_up(views.writeStream.foreachBatch(advance), target_dir)

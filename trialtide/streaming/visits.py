@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from trialtide.operators.frames import last_per_key
 from trialtide.operators.timeseries import signup_rate, visit_counts
-from trialtide.streaming.batch_table import BatchTable
+from trialtide.streaming.batch_table import KeyedTable
 from trialtide.streaming.file_streams import catch_up, table_stream
 
 _KEYS = ("visit_day", "platform")
 
 
-def daily_visits_table(spark: SparkSession, target_dir: str) -> BatchTable:
+def daily_visits_table(spark: SparkSession, target_dir: str) -> KeyedTable:
     """One row per date and platform. Counts only grow, so the largest is the current one."""
     schema = "visit_day date, platform string, visit_count bigint, signups bigint, signup_rate double"
-    return BatchTable(spark, f"{target_dir}/table", schema, lambda df: last_per_key(df, _KEYS, ["visit_count"]))
+    month = F.trunc("visit_day", "month")
+    return KeyedTable(spark, f"{target_dir}/table", schema, month, lambda df: last_per_key(df, _KEYS, ["visit_count"]))
 
 
 def update_daily_visits(
