@@ -16,10 +16,10 @@ def _with_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn("conversion_rate", F.try_divide("conversions", "trials"))
 
 
-def conversion_rate(users: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
-    """`trials`, `conversions` and `conversion_rate`, overall or per group."""
+def conversion_rate(users: DataFrame, by: Sequence[str | Column] = (), also: Sequence[Column] = ()) -> DataFrame:
+    """`trials`, `conversions`, `conversion_rate` and any aggregates in `also`, overall or per group."""
     conversions = F.count_if(F.col(LABEL) == 1).alias("conversions")
-    return _with_rate(users.groupBy(*by).agg(F.count("*").alias("trials"), conversions))
+    return _with_rate(users.groupBy(*by).agg(*also, F.count("*").alias("trials"), conversions))
 
 
 def conversion_by_each(users: DataFrame, dimensions: Sequence[str]) -> DataFrame:

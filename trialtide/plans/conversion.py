@@ -11,7 +11,7 @@ from trialtide.functions.dates import elapsed_days
 from trialtide.functions.names import day_number
 from trialtide.operators import conversion, profiling
 from trialtide.operators.activity import ACTIVITY_COLUMNS, flag_engagement
-from trialtide.operators.cohort import eligible_trials, label_conversion, with_signup_details
+from trialtide.operators.cohort import eligible_trials, label_conversion, select_cohort, with_signup_details
 from trialtide.operators.courses import category_counts
 from trialtide.operators.early_signs import SIGNS, with_early_signs
 from trialtide.operators.evaluation import PREDICTION, confusion_counts, with_metrics
@@ -145,7 +145,10 @@ def watch_time_histogram(spark: SparkSession, data_dir: str, bins: int = 40) ->
 
 
 def cancellation_timing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On which full day after signup users of each offer cancel, and how many of them had paid."""
-    cancellers = cohort_of(Warehouse(spark, data_dir)).where(F.isnotnull("cancellation_time"))
+    """On which full day after signup users of each offer cancel, how many had `paid`, and how many got it back."""
+    paid = F.isnotnull("first_payment_time")
+    payments = {"paid": paid, "refunded": paid & F.col("is_refunded")}
+    cohort = select_cohort(Warehouse(spark, data_dir)["trial_starts"].withColumns(payments))
     day = elapsed_days("cancellation_time", "create_time").alias("days_to_cancel")
-    return conversion.conversion_rate(cancellers, [OFFER, day])
+    counts = [F.count_if(name).alias(name) for name in payments]
+    return conversion.conversion_rate(cohort.where(F.isnotnull("cancellation_time")), [OFFER, day], also=counts)

@@ -168,5 +168,6 @@ CANCELLATION_TIMING = f"""
     WITH {OFFER_COHORT}
     SELECT trial_length_offer,
         floor((epoch_us(cancellation_time) - epoch_us(create_time)) / 86400e6)::INT AS days_to_cancel,
+        count(first_payment_time) AS paid, count(first_payment_time) FILTER (is_refunded) AS refunded,
         {RATE}
     FROM cohort WHERE cancellation_time IS NOT NULL GROUP BY ALL"""
