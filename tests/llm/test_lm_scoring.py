@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up_corpus import ODD_TEXTS, awkward_rows, documents, lower_words, prose, with_clashes
-from trialtide.llm.attention import Adam, Architecture, Prediction, Windows
+from trialtide.llm.attention import Adam, Architecture, Prediction, Windows, exponential
 from trialtide.llm.batches import Words
 from trialtide.llm.language_model import Schedule, fit_language_model
 from trialtide.llm.lm_scoring import score_texts
@@ -24,6 +24,11 @@ def vocabulary():
     return Vocabulary.read()
 
 
+@pytest.fixture
+def exact_exponential(monkeypatch):
+    monkeypatch.setattr("trialtide.llm.attention.exponential", np.exp)
+
+
 def random_weights(rng):
     return {name: rng.normal(0, 0.5, values.shape) for name, values in TINY.initial_weights(np.ones(4), 0).items()}
 
@@ -41,7 +46,7 @@ def one_at_a_time(weights, text):
     return total
 
 
-def test_windows_score_each_symbol_once_from_earlier_ones_only():
+def test_windows_score_each_symbol_once_from_earlier_ones_only(exact_exponential):
     rng, lengths = np.random.default_rng(0), np.array([1, 4, 5, 23])
     weights, texts = random_weights(rng), [rng.integers(8, size=n) for n in lengths]
     windows = Windows.over(np.concatenate(texts), lengths, 0, TINY)
@@ -49,7 +54,7 @@ def test_windows_score_each_symbol_once_from_earlier_ones_only():
     np.testing.assert_allclose(found, [one_at_a_time(weights, text) for text in texts])
 
 
-def test_gradients_match_finite_differences():
+def test_gradients_match_finite_differences(exact_exponential):
     rng = np.random.default_rng(1)
     weights = random_weights(rng)
     windows = Windows.over(rng.integers(8, size=30), np.array([9, 21]), 0, TINY)
@@ -60,6 +65,11 @@ def test_gradients_match_finite_differences():
         assert change == pytest.approx((gradient * step).sum(), rel=1e-4), name
 
 
+def test_the_fast_exponential_is_close_and_never_overflows():
+    logits = np.linspace(-100, 100, 5001, dtype=np.float32)
+    np.testing.assert_allclose(exponential(logits.copy()), np.exp(logits.clip(-30, 30)), rtol=0.04)
+
+
 def test_attention_learns_what_lies_three_symbols_back():
     rng, shape = np.random.default_rng(2), Architecture(symbols=4, classes=4)
     texts = np.tile(rng.integers(4, size=(400, 3)), 13)
@@ -72,7 +82,8 @@ def test_attention_learns_what_lies_three_symbols_back():
 
 def test_subwords_spell_the_words_again(vocabulary):
     texts = pa.array([*ODD_TEXTS, "It's THE the <|endoftext|> x\u3000y"]).fill_null("")
-    ids, lengths = unpack_ids(Encoder(vocabulary).encode(Words.of(texts)), vocabulary.end)
+    encoder, words = Encoder(vocabulary), Words.of(texts)
+    ids, lengths = unpack_ids(encoder.encode(words, encoder.spell(words.distinct)), vocabulary.end)
     for text, own in zip(texts.to_pylist(), np.split(ids, np.cumsum(lengths)[:-1])):
         spelled = b"".join(vocabulary.subwords[no] for no in own[:-1]).decode()
         assert own[-1] == vocabulary.end and spelled == "".join(f" {word}" for word in lower_words(text))

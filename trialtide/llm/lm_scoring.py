@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +12,11 @@ from trialtide.llm.batches import Words, text_chunks
 from trialtide.llm.corpus import draw
 from trialtide.llm.language_model import Schedule, fit_language_model
 from trialtide.llm.subwords import Encoder, Vocabulary
-from trialtide.llm.word_counts import CHUNK_BYTES, LOOKUP_SCHEMA, MAX_COMMON_WORDS, CommonWords, UnigramModel
+from trialtide.llm.word_counts import LOOKUP_SCHEMA, MAX_COMMON_WORDS, CommonWords, UnigramModel, is_too_long
 from trialtide.runtime import stored
 
+CHUNK_BYTES = 2 << 20
+
 
 def score_texts(
     docs: DataFrame,
@@ -48,14 +51,22 @@ def score_texts(
 
 def _parse(texts: DataFrame, common: CommonWords, vocabulary: Vocabulary) -> DataFrame:
     """Split each text once for both models. The `row` numbers hold only once the result is stored."""
+    common_spellings = Encoder(vocabulary).spell(common.words)
+
+    def columns_of(words: Words, encoder: Encoder) -> dict[str, pa.Array]:
+        found = common.positions(words.distinct)
+        unspelled = (found < 0) | is_too_long(words.distinct).to_numpy(zero_copy_only=False)
+        spellings = common_spellings.take(pa.array(found, mask=unspelled))
+        spellings = pc.replace_with_mask(spellings, unspelled, encoder.spell(words.distinct.filter(unspelled)))
+        return {"ids": encoder.encode(words, spellings), **common.look_up(words, found)}
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
             encoder, rest = encoder or Encoder(vocabulary), batch.drop_columns("text")
             for chunk in text_chunks(batch["text"], CHUNK_BYTES):
-                words, kept = Words.of(chunk), dict(zip(rest.column_names, rest[: len(chunk)].columns))
-                yield pa.record_batch({**kept, "ids": encoder.encode(words), **common.look_up(words)})
+                kept = dict(zip(rest.column_names, rest[: len(chunk)].columns))
+                yield pa.record_batch(kept | columns_of(Words.of(chunk), encoder))
                 rest = rest[len(chunk) :]
 
     parsed = texts.mapInArrow(parse, f"doc_id bigint, held_out boolean, draw double, ids binary, {LOOKUP_SCHEMA}")

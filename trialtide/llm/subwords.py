@@ -3,7 +3,6 @@
 import base64
 import os
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +12,7 @@ import tiktoken
 from trialtide.llm.batches import Words
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORDS_PER_CALL = 20_000
 # A word is encoded with its leading space. Merging is quadratic, so a very long word is encoded in stretches.
 _STRETCH = r" ?[^ ]{1,64}"
 
@@ -36,22 +36,28 @@ class Vocabulary:
 
 
 class Encoder:
-    """Turns words into ids. Only the distinct words of a chunk of texts go through the tokenizer."""
+    """Turns words into ids, which are packed into bytes for `unpack_ids`."""
 
     def __init__(self, vocabulary: Vocabulary):
         ranks = {subword: rank for rank, subword in enumerate(vocabulary.subwords)}
         self.tokenizer = tiktoken.Encoding("words", pat_str=_STRETCH, mergeable_ranks=ranks, special_tokens={})
-        self.opens_word = np.array([*(subword.startswith(b" ") for subword in vocabulary.subwords), True])
-        self.end = vocabulary.end
+        self.opens_word = np.array([subword.startswith(b" ") for subword in vocabulary.subwords])
+        self.end = np.array(vocabulary.end, np.min_scalar_type(vocabulary.end))
 
-    def encode(self, words: Words) -> pa.Array:
-        """For each text, the ids of its words and the end, packed into bytes for `unpack_ids`."""
-        spelled = self.tokenizer.encode_ordinary(" ".join(["", *words.distinct.to_numpy(zero_copy_only=False)]))
-        ids = np.fromiter(chain(spelled, [self.end]), np.min_scalar_type(self.end))
+    def spell(self, words: pa.Array) -> pa.Array:
+        """The ids of each word."""
+        parts = (self._spell(words[start : start + WORDS_PER_CALL]) for start in range(0, len(words), WORDS_PER_CALL))
+        return pa.chunked_array(list(parts), pa.binary()).combine_chunks()
+
+    def _spell(self, words: pa.Array) -> pa.Array:
+        spelled = self.tokenizer.encode_ordinary(" ".join(["", *words.to_numpy(zero_copy_only=False)]))
+        ids = np.array(spelled, self.end.dtype)
         bounds = np.append(np.flatnonzero(self.opens_word.take(ids)), len(ids)).astype(np.int32) * ids.itemsize
-        spellings = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, ids))])
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, (bounds, ids))])
 
-        counts = words.per_text()
+    def encode(self, words: Words, spellings: pa.Array) -> pa.Array:
+        """For each text, the ids of its words and the end, given the `spellings` of the distinct words."""
+        counts, spellings = words.per_text(), pa.concat_arrays([spellings, pa.array([self.end.tobytes()])])
         in_order = spellings.take(np.insert(words.codes, np.cumsum(counts), len(words.distinct)))
         return pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(counts + 1)), in_order), b"")
 

@@ -8,11 +8,12 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,39 +21,69 @@ from trialtide.llm.batches import Words, text_chunks
 from trialtide.runtime import stored
 
 SMOOTHING = 0.5
-MAX_COMMON_WORDS = 300_000
+MAX_COMMON_WORDS = 800_000
 MAX_KEY_BYTES = 64
 CHUNK_BYTES = 8 << 20
 LOOKUP_SCHEMA = "n_words bigint, common_known bigint, common_sum double, rare_words array<string>"
+_SPARK_SEED = 42
+
+
+def is_too_long(words: pa.Array) -> pa.Array:
+    """Which words are counted under a digest instead of their spelling."""
+    return pc.greater(pc.binary_length(words), MAX_KEY_BYTES)
 
 
 def _keys(words: pa.Array) -> pa.Array:
-    """The words, with a digest in place of each very long one. Its leading space sets it apart from all words."""
-    too_long = pc.greater(pc.binary_length(words), MAX_KEY_BYTES)
-    digests = [" " + hashlib.sha256(word.encode()).hexdigest() for word in words.filter(too_long).to_pylist()]
+    """The words, with a digest in place of each very long one. Its capitals set it apart from all words."""
+    too_long = is_too_long(words)
+    digests = ["SHA" + hashlib.sha256(word.encode()).hexdigest() for word in words.filter(too_long).to_pylist()]
     return pc.replace_with_mask(words, too_long, pa.array(digests, words.type)) if digests else words
 
 
+def _hashes(keys: pa.Array) -> np.ndarray:
+    """What Spark's `xxhash64` gives."""
+    encoded = keys.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(_SPARK_SEED)), np.uint64, len(keys)).view(np.int64)
+
+
 @dataclass(frozen=True)
 class CommonWords:
-    """The most used words and their counts in the training texts."""
+    """The most used words and their counts in the training texts, in the order of their hashes."""
 
+    hashes: np.ndarray
     words: pa.Array
     counts: np.ndarray
 
-    def look_up(self, words: Words) -> dict[str, pa.Array]:
-        """The columns of `LOOKUP_SCHEMA`: each text's figures for its common words, and its other words."""
-        keys = _keys(words.distinct)
-        found = pc.index_in(keys, self.words).fill_null(-1).to_numpy()
-        known = np.append(self.counts > 0, False)[found]
-        weight = np.append(np.log10(self.counts + SMOOTHING), 0)[found]
+    def positions(self, words: pa.Array) -> np.ndarray:
+        """Where each word is listed, or -1. The hash only leads the way; the words themselves are compared."""
+        keys, found = _keys(words), np.full(len(words), -1)
+        hashes = _hashes(keys)
+        sought = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[sought])
+        while len(sought):
+            sought, at = sought[at < len(self.hashes)], at[at < len(self.hashes)]
+            same_hash = self.hashes[at] == hashes[sought]
+            sought, at = sought[same_hash], at[same_hash]
+            same = pc.equal(self.words.take(at), keys.take(sought)).to_numpy(zero_copy_only=False)
+            found[sought[same]] = at[same]
+            sought, at = sought[~same], at[~same] + 1
+        return found
+
+    def look_up(self, words: Words, found: np.ndarray) -> dict[str, pa.Array]:
+        """The columns of `LOOKUP_SCHEMA`: each text's figures for its common words, and its other words.
+
+        `found` are the `positions` of the distinct words.
+        """
+        counts = np.zeros(len(found), np.int64)
+        counts[found >= 0] = self.counts[found[found >= 0]]
+        known, weight = counts > 0, np.where(found >= 0, np.log10(counts + SMOOTHING), 0)
         rare = (found < 0).take(words.codes)
         offsets = np.searchsorted(words.text_no[rare], np.arange(words.texts + 1))
         return {
             "n_words": pa.array(words.per_text(), pa.int64()),
             "common_known": pa.array(words.per_text(known.take(words.codes)), pa.int64()),
             "common_sum": pa.array(words.per_text(weight.take(words.codes)), pa.float64()),
-            "rare_words": pa.ListArray.from_arrays(offsets, keys.take(words.codes[rare])),
+            "rare_words": pa.ListArray.from_arrays(offsets, _keys(words.distinct).take(words.codes[rare])),
         }
 
 
@@ -79,10 +110,11 @@ class UnigramModel:
         words_so_far = accumulate(tier.words for tier in tiers)
         top_rare = next((tier.tier for tier, words in zip(tiers, words_so_far) if words > max_common_words), -1)
 
-        common = counts.where(F.col("tier") > top_rare).select("word", "n").toArrow()
+        common = counts.where(F.col("tier") > top_rare).select(F.xxhash64("word").alias("hash"), "word", "n")
+        common = common.toArrow().sort_by("hash")
         texts = docs.where(training).count()
         return cls(
-            common=CommonWords(common["word"].combine_chunks(), common["n"].to_numpy()),
+            common=CommonWords(common["hash"].to_numpy(), common["word"].combine_chunks(), common["n"].to_numpy()),
             rare=counts.where((F.col("tier") <= top_rare) & (F.col("n") > 0)).select("word", "n"),
             texts=texts,
             tokens=texts + sum(tier.n for tier in tiers),
