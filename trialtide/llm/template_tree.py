@@ -72,7 +72,7 @@ def pattern_id() -> Column:
 def generalise(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `template` of each `pattern` of the parsed lines. A pattern that is its own template has no row."""
     rows = parsed.select("leaf", "fields").distinct()
-    rows = rows.withColumns({"cell": F.col("leaf"), "open": F.lit(None).cast("array<int>")})
+    rows = rows.withColumns({"cell": F.col("leaf"), "open": positions(F.size("fields"))})
     templates = None
     while True:
         mined = stored(_mine(rows, tree))
@@ -83,8 +83,7 @@ def generalise(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
         unmet = mined.where("sliced").select("leaf", "fields", "cell", "open")
         if unmet.isEmpty():
             return templates
-        unmet = unmet.distinct().withColumn("open", F.coalesce("open", positions(F.size("fields"))))
-        smaller = split_cells(unmet, lambda position: F.get("fields", position), tree.max_variables())
+        smaller = split_cells(unmet.distinct(), lambda position: F.get("fields", position), tree.max_variables())
         rows = stored(smaller.where(~F.array_contains("values", VARIABLE)).drop("values"))
 
 
@@ -99,7 +98,11 @@ def _mine(rows: DataFrame, tree: TemplateTree) -> DataFrame:
     """The rows that got a template or lie in a `sliced` cell, with their `pattern` and the template's `fields`."""
     sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / tree.slice_lines).alias("slices"))
     grouped = lookup_join(rows, stored(sizes.where("slices > 1")), ["cell"], "left").select(
-        *rows.columns,
+        "leaf",
+        "fields",
+        "cell",
+        # Not null: Spark's Arrow writer takes quadratic time over a run of null lists.
+        F.nvl2("slices", "open", F.array()).alias("open"),
         pattern_id().alias("pattern"),
         F.coalesce(F.col("cell").bitwiseXOR(F.pmod(pattern_id(), F.col("slices"))), "cell").alias("group"),
         F.isnotnull("slices").alias("sliced"),
