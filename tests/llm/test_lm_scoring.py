@@ -16,7 +16,7 @@ from trialtide.llm.lm_scoring import score_texts
 from trialtide.llm.subwords import Encoder, Vocabulary, unpack_ids
 from trialtide.runtime import local_frame
 
-TINY = Architecture(symbols=8, classes=4, width=5, key_width=2, value_width=3, window=6, overlap=2)
+TINY = Architecture(symbols=8, classes=4, width=6, key_width=2, value_width=3, window=6, overlap=2)
 
 
 @pytest.fixture(scope="module")

@@ -7,6 +7,7 @@ windows of a batch, which gives NumPy long contiguous loops although the network
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -14,6 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from trialtide.llm.batches import runs
 
 LOGIT_LIMIT = 30.0
+QUERIES_PER_BLOCK = 5
 # The layout of a 32-bit float, and the shift that spreads the error of `exponential` evenly to both sides.
 _MANTISSA_BITS, _EXPONENT_BIAS, _CENTRING = 23, 127, 0.043
 
@@ -24,7 +26,7 @@ Weights = dict[str, np.ndarray]
 class Architecture:
     """The sizes of the network. A window's first `overlap` positions are context only.
 
-    A symbol's class is its number modulo `classes`, which must divide `symbols`.
+    A symbol's class is its number modulo `classes`, which must divide `symbols`. `width` must be even.
     """
 
     symbols: int = 1024
@@ -71,7 +73,8 @@ class Windows:
         spaces = shape.overlap + 1 + counts * shape.stride
         starts = np.cumsum(spaces) - spaces
         padded = np.full(spaces.sum(), filler, symbols.dtype)
-        padded[runs(starts + shape.overlap + 1, lengths)] = symbols
+        stretches = np.column_stack([spaces - counts * shape.stride, lengths, counts * shape.stride - lengths])
+        padded[np.repeat([False, True, False] * len(lengths), stretches.ravel())] = symbols
 
         text_no = np.repeat(np.arange(len(lengths)), counts)
         done = runs(np.zeros_like(counts), counts) * shape.stride
@@ -82,7 +85,8 @@ class Windows:
         return len(self.symbols)
 
     def __getitem__(self, rows) -> "Windows":
-        return Windows(self.symbols[rows], self.scored[rows], self.text_no[rows])
+        symbols = self.symbols[rows] if isinstance(rows, slice) else self.symbols.take(rows, axis=0)
+        return Windows(symbols, self.scored[rows], self.text_no[rows])
 
 
 def exponential(logits: np.ndarray) -> np.ndarray:
@@ -96,41 +100,67 @@ def exponential(logits: np.ndarray) -> np.ndarray:
     return logits.astype(np.int32).view(np.float32)
 
 
-class Prediction:
-    """The network's pass over a batch. Axes: `d` features, `q` predicting and `k` attended positions, `w` windows."""
+class _MaskedAttention:
+    """Some consecutive queries of every window, attending to the keys up to the last of them.
 
-    def __init__(self, weights: Weights, shape: Architecture, windows: Windows):
-        self.weights, self.shape = weights, shape
-        symbols = np.ascontiguousarray(windows.symbols.T)
-        self.inputs = symbols[:-1].astype(np.intp).ravel()
-        self.scored = np.arange(shape.stride)[:, None] < windows.scored
-        self.distances = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
+    Axes: `d` features, `q` queries, `k` keys, `w` windows.
+    """
 
-        self.embedded = weights["embedding"].take(self.inputs, axis=1, mode="wrap")
-        self.queries, self.keys, self.values = self._split(weights["query_key_value"] @ self.embedded)
-        scores = np.einsum("dqw,dkw->qkw", self.queries, self.keys)
-        scores += weights["distance_bias"][self.distances, None]
+    def __init__(self, projected: np.ndarray, bias: np.ndarray, key_width: int, start: int, stop: int):
+        both = 2 * key_width
+        self.parts = np.s_[:key_width, start:stop], np.s_[key_width:both, :stop], np.s_[both:, :stop]
+        self.queries, self.keys, self.values = (projected[part] for part in self.parts)
+        self.own, self.distances = np.s_[:, start:stop], np.arange(start, stop)[:, None] - np.arange(stop)
         causal_mask = (self.distances >= 0).astype(np.float32)
+
+        scores = np.einsum("dqw,dkw->qkw", self.queries, self.keys)
+        scores += bias[self.distances, None]
         self.attention = exponential(scores)
         self.attention *= causal_mask[..., None]
         self.attention *= 1 / self.attention.sum(axis=1, keepdims=True)
 
-        mixed = np.einsum("qkw,dkw->dqw", self.attention, self.values)
-        self.features = np.concatenate([self._predicting(self.embedded), mixed]).reshape(-1, self.scored.size)
-        logits = weights["output"] @ self.features
+    def mix_into(self, mixed: np.ndarray) -> None:
+        np.einsum("qkw,dkw->dqw", self.attention, self.values, out=mixed[self.own])
+
+    def add_gradients(self, by_mixed: np.ndarray, by_projected: np.ndarray, by_bias: np.ndarray) -> None:
+        by_scores = np.einsum("dqw,dkw->qkw", by_mixed[self.own], self.values)
+        by_scores -= np.einsum("qkw,qkw->qw", by_scores, self.attention)[:, None]
+        by_scores *= self.attention
+        by_queries, by_keys, by_values = (by_projected[part] for part in self.parts)
+        np.einsum("qkw,dkw->dqw", by_scores, self.keys, out=by_queries)
+        by_keys += np.einsum("qkw,dqw->dkw", by_scores, self.queries)
+        by_values += np.einsum("qkw,dqw->dkw", self.attention, by_mixed[self.own])
+        np.add.at(by_bias, self.distances, np.einsum("qkw->qk", by_scores))
+
+
+class Prediction:
+    """The network's pass over a batch. Two-dimensional arrays hold all windows' first positions first."""
+
+    def __init__(self, weights: Weights, shape: Architecture, windows: Windows):
+        self.weights, self.shape, self.predicting = weights, shape, np.s_[shape.overlap * len(windows) :]
+        symbols = windows.symbols.T.astype(np.intp, order="C")
+        self.inputs = symbols[:-1].ravel()
+        self.scored = np.arange(shape.stride)[:, None] < windows.scored
+
+        self.features = np.empty((shape.width + shape.value_width, len(self.inputs)), weights["embedding"].dtype)
+        self.embedded, mixed = self.features[: shape.width], self._by_position(self.features[shape.width :])
+        weights["embedding"].take(self.inputs, axis=1, mode="wrap", out=self.embedded)
+        projected = self._by_position(weights["query_key_value"] @ self.embedded)
+        # Taking the queries in blocks spares most of the scores that the mask would only strike out.
+        cuts = pairwise([*range(shape.overlap, shape.window, QUERIES_PER_BLOCK), shape.window])
+        self.blocks = [_MaskedAttention(projected, weights["distance_bias"], shape.key_width, *cut) for cut in cuts]
+        for block in self.blocks:
+            block.mix_into(mixed)
+
+        logits = weights["output"] @ self.features[:, self.predicting]
         logits += weights["output_bias"]
         self.odds = exponential(logits)
         self.totals = self.odds.sum(axis=0)
-        targets = (symbols[shape.overlap + 1 :] % shape.classes).astype(np.intp).ravel()
-        self.right = targets * len(targets) + np.arange(len(targets))
-
-    def _predicting(self, rows: np.ndarray) -> np.ndarray:
-        return rows.reshape(len(rows), self.shape.window, -1)[:, self.shape.overlap :]
+        row_starts = np.arange(shape.symbols) % shape.classes * self.scored.size
+        self.right = row_starts.take(symbols[shape.overlap + 1 :].ravel()) + np.arange(self.scored.size)
 
-    def _split(self, projected: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Views of the queries, keys and values."""
-        rows, width = projected.reshape(len(projected), self.shape.window, -1), self.shape.key_width
-        return self._predicting(projected[:width]), rows[width : 2 * width], rows[2 * width :]
+    def _by_position(self, rows: np.ndarray) -> np.ndarray:
+        return rows.reshape(len(rows), self.shape.window, -1)
 
     def log_probabilities(self) -> np.ndarray:
         """For each window, the natural logarithm of the probability of its scored symbols' classes."""
@@ -139,32 +169,36 @@ class Prediction:
 
     def gradients(self) -> Weights:
         """The derivative of the summed log loss by every weight."""
-        weights, scored = self.weights, self.scored.ravel()
+        shape, scored, projection = self.shape, self.scored.ravel(), self.weights["query_key_value"]
+        from_own, from_mixed = np.split(self.weights["output"], [shape.width], axis=1)
         by_logits = self.odds * (scored / self.totals)
         by_logits.reshape(-1)[self.right] -= scored
-        by_features = (weights["output"].T @ by_logits).reshape(-1, *self.scored.shape)
-        by_own, by_mixed = by_features[: self.shape.width], by_features[self.shape.width :]
-
-        by_scores = np.einsum("dqw,dkw->qkw", by_mixed, self.values)
-        by_scores -= np.einsum("qkw,qkw->qw", by_scores, self.attention)[:, None]
-        by_scores *= self.attention
-        by_projected = np.zeros((len(weights["query_key_value"]), len(self.inputs)), by_scores.dtype)
-        by_queries, by_keys, by_values = self._split(by_projected)
-        np.einsum("qkw,dkw->dqw", by_scores, self.keys, out=by_queries)
-        np.einsum("qkw,dqw->dkw", by_scores, self.queries, out=by_keys)
-        np.einsum("qkw,dqw->dkw", self.attention, by_mixed, out=by_values)
-
-        by_embedded = weights["query_key_value"].T @ by_projected
-        self._predicting(by_embedded)[...] += by_own
+        by_mixed = np.empty_like(self.features[shape.width :])
+        np.matmul(from_mixed.T, by_logits, out=by_mixed[:, self.predicting])
+
+        by_projected, by_bias = np.zeros((len(projection), len(self.inputs)), projection.dtype), np.zeros(shape.window)
+        for block in self.blocks:
+            block.add_gradients(self._by_position(by_mixed), self._by_position(by_projected), by_bias)
+        by_embedded = by_projected.T @ projection
+        by_embedded[self.predicting] += by_logits.T @ from_own
         return {
-            "embedding": np.stack([np.bincount(self.inputs, row, self.shape.symbols) for row in by_embedded]),
+            "embedding": _sum_rows(by_embedded, self.inputs, shape.symbols).T,
             "query_key_value": by_projected @ self.embedded.T,
-            "distance_bias": np.bincount(self.distances.clip(0).ravel(), by_scores.sum(axis=2).ravel()),
-            "output": by_logits @ self.features.T,
-            "output_bias": by_logits.sum(axis=1, keepdims=True),
+            "distance_bias": by_bias,
+            "output": by_logits @ self.features[:, self.predicting].T,
+            "output_bias": np.einsum("cw->c", by_logits)[:, None],
         }
 
 
+def _sum_rows(rows: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
+    """The sum of each group's rows. Seen as one complex number, two columns are added at the cost of one."""
+    pairs = rows.view(np.result_type(rows.dtype, np.complex64))
+    sums = np.zeros((groups, pairs.shape[1]), pairs.dtype)
+    for column, values in zip(sums.T, pairs.T):
+        np.add.at(column, group, values)
+    return sums.view(rows.dtype)
+
+
 class Adam:
     """Trains a copy of some weights with the Adam rule (Kingma and Ba, 2015)."""
 

@@ -20,7 +20,14 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
 def text_chunks(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     """Runs of whole texts, nulls as empty, so that working memory does not follow the batch size."""
     texts = texts.fill_null("")
-    return (texts[rows] for rows in slices_by_weight(pc.binary_length(texts).to_numpy(), max_bytes))
+    yield from (texts[rows] for rows in slices_by_weight(pc.binary_length(texts).to_numpy(), max_bytes))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A reused worker would otherwise hold its peak for all later tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -45,6 +52,16 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
     yield from (rows for rows in waiting if len(rows))
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, with A to Z in lower case, and the number of each one's text."""
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words, text_no = pieces.flatten(), pc.list_parent_indices(pieces)
+    filled = pc.not_equal(pc.binary_length(words), 0)
+    if filled.false_count:
+        words, text_no = words.filter(filled), text_no.filter(filled)
+    return words, text_no.to_numpy()
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, with A to Z in lower case, as positions in a list of the distinct words."""
@@ -56,11 +73,8 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
-        pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-        flat = pieces.flatten()
-        filled = pc.not_equal(pc.binary_length(flat), 0)
-        coded = flat.filter(filled).dictionary_encode()
-        text_no = pc.list_parent_indices(pieces).filter(filled).to_numpy()
+        words, text_no = split_words(texts)
+        coded = words.dictionary_encode()
         return cls(coded.dictionary, coded.indices.to_numpy(), text_no, len(texts))
 
     def per_text(self, values: np.ndarray | None = None) -> np.ndarray:

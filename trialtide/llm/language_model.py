@@ -24,7 +24,7 @@ from trialtide.llm.batches import slices_by_weight
 from trialtide.llm.subwords import unpack_ids
 
 CHUNK_BYTES = 2 << 20
-WINDOWS_PER_BATCH = 768
+WINDOWS_PER_BATCH = 1_100
 UNSEEN_COUNT = 0.01
 BACKOFF_COUNT = 8.0
 
@@ -61,19 +61,21 @@ class Alphabet:
         counts = counts + UNSEEN_COUNT
         symbol_of = (np.argsort(np.argsort(-counts, kind="stable")) % symbols).astype(np.min_scalar_type(symbols))
         totals = np.bincount(symbol_of, counts, symbols)
-        return cls(symbol_of, np.log(counts / totals[symbol_of]), totals)
+        return cls(symbol_of, np.log(counts / totals[symbol_of]).astype(np.float32), totals)
 
     @property
     def end(self) -> int:
         return len(self.symbol_of) - 1
 
-    def pairs(self, ids: np.ndarray) -> np.ndarray:
+    def symbols(self, ids: np.ndarray) -> np.ndarray:
+        return self.symbol_of.take(ids)
+
+    def pairs(self, symbols: np.ndarray) -> np.ndarray:
         """A number for each position's symbol together with the one before it. Texts start after an end."""
-        symbols = self.symbol_of.take(ids).astype(np.intp)
-        return np.roll(symbols, 1) * len(self.symbol_counts) + symbols
+        return np.roll(symbols, 1) * np.uint32(len(self.symbol_counts)) + symbols
 
-    def windows(self, ids: np.ndarray, lengths: np.ndarray, shape: Architecture) -> Windows:
-        return Windows.over(self.symbol_of.take(ids), lengths, self.symbol_of[self.end], shape)
+    def windows(self, symbols: np.ndarray, lengths: np.ndarray, shape: Architecture) -> Windows:
+        return Windows.over(symbols, lengths, self.symbol_of[self.end], shape)
 
 
 @dataclass(frozen=True)
@@ -91,11 +93,13 @@ class LanguageModel:
         return np.concatenate([[], *parts]) / np.log(10)
 
     def _log_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        windows = self.alphabet.windows(ids, lengths, self.shape)
+        symbols = self.alphabet.symbols(ids)
+        windows = self.alphabet.windows(symbols, lengths, self.shape)
         batches = (windows[start : start + WINDOWS_PER_BATCH] for start in range(0, len(windows), WINDOWS_PER_BATCH))
         classes = np.concatenate([Prediction(self.weights, self.shape, batch).log_probabilities() for batch in batches])
-        members = self.alphabet.log_share.take(ids) + self.log_class_share.take(self.alphabet.pairs(ids))
-        return np.bincount(windows.text_no, classes) + np.add.reduceat(members, np.cumsum(lengths) - lengths)
+        members = self.alphabet.log_share.take(ids) + self.log_class_share.take(self.alphabet.pairs(symbols))
+        starts = np.cumsum(lengths) - lengths
+        return np.bincount(windows.text_no, classes) + np.add.reduceat(members, starts, dtype=np.float64)
 
 
 def fit_language_model(
@@ -117,8 +121,8 @@ def fit_language_model(
 
     alphabet = Alphabet.from_counts(histogram(lambda ids: ids, end + 1), shape.symbols)
     by_class = alphabet.symbol_counts.reshape(-1, shape.classes)
-    followers = histogram(alphabet.pairs, shape.symbols**2).reshape(shape.symbols, *by_class.shape)
-    followers = followers + BACKOFF_COUNT * by_class / by_class.sum(axis=0)
+    followers = histogram(lambda ids: alphabet.pairs(alphabet.symbols(ids)), shape.symbols**2)
+    followers = followers.reshape(shape.symbols, *by_class.shape) + BACKOFF_COUNT * by_class / by_class.sum(axis=0)
     log_class_share = np.log(followers / followers.sum(axis=1, keepdims=True)).astype(np.float32).ravel()
 
     weights = shape.initial_weights(by_class.sum(axis=0), schedule.seed)
@@ -148,7 +152,7 @@ def _train_copy(
     trainer, texts, done = Adam(weights, shape), passes * len(batch), 0.0
     for _ in range(passes):
         for ids, lengths in _chunks(batch["ids"], alphabet.end):
-            windows = alphabet.windows(ids, lengths, shape)
+            windows = alphabet.windows(alphabet.symbols(ids), lengths, shape)
             shuffled = np.array_split(rng.permutation(len(windows)), -(-len(windows) // size))
             for rows in shuffled:
                 trainer.step(windows[rows], rate * (1 - done / texts))

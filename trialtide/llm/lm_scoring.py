@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialtide.llm.attention import Architecture
-from trialtide.llm.batches import Words, text_chunks
+from trialtide.llm.batches import Words, release_memory, text_chunks
 from trialtide.llm.corpus import draw
 from trialtide.llm.language_model import Schedule, fit_language_model
 from trialtide.llm.subwords import Encoder, Vocabulary
 from trialtide.llm.word_counts import LOOKUP_SCHEMA, MAX_COMMON_WORDS, CommonWords, UnigramModel, is_too_long
 from trialtide.runtime import stored
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 4 << 20
 
 
 def score_texts(
@@ -68,6 +68,7 @@ def _parse(texts: DataFrame, common: CommonWords, vocabulary: Vocabulary) -> Dat
                 kept = dict(zip(rest.column_names, rest[: len(chunk)].columns))
                 yield pa.record_batch(kept | columns_of(Words.of(chunk), encoder))
                 rest = rest[len(chunk) :]
+        release_memory()
 
     parsed = texts.mapInArrow(parse, f"doc_id bigint, held_out boolean, draw double, ids binary, {LOOKUP_SCHEMA}")
     return parsed.withColumns({"row": F.monotonically_increasing_id(), "bytes": F.octet_length("ids")})

@@ -17,13 +17,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialtide.llm.batches import Words, text_chunks
+from trialtide.llm.batches import Words, release_memory, split_words, text_chunks
 from trialtide.runtime import stored
 
 SMOOTHING = 0.5
 MAX_COMMON_WORDS = 800_000
 MAX_KEY_BYTES = 64
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 LOOKUP_SCHEMA = "n_words bigint, common_known bigint, common_sum double, rare_words array<string>"
 _SPARK_SEED = 42
 
@@ -146,12 +146,17 @@ class UnigramModel:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each batch's distinct words: the `uses` in all texts, and the number `n` in training texts."""
     for batch in batches:
-        training, parts = batch["training"].to_numpy(zero_copy_only=False), []
-        for chunk in text_chunks(batch["text"], CHUNK_BYTES):
-            words = Words.of(chunk)
-            uses = np.bincount(words.codes)
-            in_training = np.bincount(words.codes[training.take(words.text_no)], minlength=len(uses))
-            parts.append(pa.table({"word": _keys(words.distinct), "uses": uses, "n": in_training}))
-            training = training[len(chunk) :]
-        sums = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("uses", "sum"), ("n", "sum")])
-        yield from sums.rename_columns({"uses_sum": "uses", "n_sum": "n"}).to_batches()
+        by_word = _word_rows(batch).group_by("word", use_threads=False).aggregate([([], "count_all"), ("n", "sum")])
+        for sums in by_word.to_batches():
+            counts = {"uses": sums["count_all"], "n": sums["n_sum"].cast(pa.int64())}
+            yield pa.record_batch({"word": _keys(sums["word"]), **counts})
+    release_memory()
+
+
+def _word_rows(batch: pa.RecordBatch) -> pa.Table:
+    training, parts = batch["training"], []
+    for chunk in text_chunks(batch["text"], CHUNK_BYTES):
+        words, text_no = split_words(chunk)
+        parts.append(pa.table({"word": words, "n": training.take(text_no)}))
+        training = training[len(chunk) :]
+    return pa.concat_tables(parts)
