@@ -1,11 +1,11 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel
 
 from tests.support import frame, rank_auc, read_export, table_of
 from trialtide.learning import estimators, tuning
-from trialtide.learning.inner_ensembles import score_inner_ensembles
+from trialtide.learning.ensembles import score_first_trees
 from trialtide.learning.training_set import TrainingSet, fit_vectors, predict, unit_range
 from trialtide.plans import model_selection
 
@@ -42,23 +42,28 @@ def test_a_seeded_fit_ignores_row_order_and_partitioning(spark, training, plante
     assert scores[0].equals(scores[1])
 
 
-def test_inner_forests_equal_the_forests_they_stand_for(training):
-    model = fit_vectors(estimators.forest(n_trees=6, max_depth=4), training.rows)
-    users = training.rows.limit(10)
-    scores = score_inner_ensembles(model, users, {"n_trees": [2, 6], "max_depth": [0, 4]}).toArrow().to_pandas()
-    by_point = scores.groupby(["n_trees", "max_depth"])["convert_prob"].apply(list)
-    vectors = [row.features for row in users.collect()]
+def test_a_smaller_forest_is_the_mean_of_the_first_trees(training):
+    model, users = fit_vectors(estimators.forest(n_trees=6, max_depth=4), training.rows), training.rows.limit(10)
+    scores = frame(score_first_trees(model, users, [2, 6], "p").drop("features"), ["n_trees", "user_uid"])["p"]
+    vectors = [row.features for row in sorted(users.collect())]
     per_tree = np.array([[tree.predictProbability(vector)[1] for vector in vectors] for tree in model.trees])
-    np.testing.assert_allclose(by_point[6, 4], [model.predictProbability(vector)[1] for vector in vectors])
-    np.testing.assert_allclose(by_point[2, 4], per_tree[:2].mean(axis=0))
-    stumps = fit_vectors(estimators.forest(n_trees=6, max_depth=0), training.rows)
-    np.testing.assert_allclose(by_point[6, 0], stumps.predictProbability(vectors[0])[1])
+    np.testing.assert_allclose(scores[6], [model.predictProbability(vector)[1] for vector in vectors])
+    np.testing.assert_allclose(scores[2], per_tree[:2].mean(axis=0))
+    assert not isinstance(RandomForestClassificationModel.trees, property)
 
 
 def test_the_first_boosted_trees_equal_a_shorter_fit(training):
     long, short = (fit_vectors(estimators.boosted(n_trees, max_depth=2), training.rows) for n_trees in (5, 3))
-    inner = score_inner_ensembles(long, training.rows, {"n_trees": [3]}).toArrow()
-    np.testing.assert_allclose(inner["convert_prob"], predict(short, training.rows, []).toArrow()["convert_prob"])
+    inner = score_first_trees(long, training.rows, [3], "p").select("p").toArrow()
+    np.testing.assert_allclose(inner["p"], predict(short, training.rows, []).toArrow()["convert_prob"])
+
+
+def test_a_middle_depth_is_scored_by_a_real_fit(training):
+    grid = {"n_trees": (8,), "max_depth": (3, 6)}
+    searched = frame(tuning.grid_search(training, estimators.forest(), grid, "roc_auc", 2), ["max_depth", "fold_no"])
+    fitted = frame(tuning.out_of_fold_scores(training, estimators.forest(8, 3), 2))
+    for fold, users in fitted.groupby("fold_no"):
+        assert searched.loc[(3, fold), "fold_roc_auc"] == pytest.approx(rank_auc(users["success"], users["convert_prob"]))
 
 
 def test_any_estimator_can_be_searched_by_auc(training):

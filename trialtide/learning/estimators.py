@@ -1,35 +1,29 @@
 """The Spark ML estimators that the jobs use, under the setting names that the jobs report."""
 
 from collections.abc import Mapping
-from functools import cached_property
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
-    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.regression import LinearRegression
 
 from trialtide.domain import DEFAULT_SEED
+from trialtide.learning.ensembles import Boosted, Forest
 
+FOREST_BINS = 16
 MAX_NETWORK_WEIGHTS = 10_000_000
+NETWORK_ITERATIONS, NETWORK_TOLERANCE = 200, 0.05
 _SPARK_NAMES = {
     "max_depth": "maxDepth",
     "min_leaf": "minInstancesPerNode",
     "learning_rate": "stepSize",
 }
 
-# PySpark 4.1 evaluates cached properties while it lists a new model's parameters, and so wraps each
-# tree in a Python object, which takes longer than the fit. As a plain property, `trees` waits for use.
-for _ensemble in (RandomForestClassificationModel, GBTClassificationModel):
-    if isinstance(_ensemble.trees, cached_property):
-        _ensemble.trees = property(_ensemble.trees.func)
-
 
 def configured(estimator: Estimator, settings: Mapping[str, object]) -> Estimator:
     """A copy of any estimator with settings applied. Spark's own parameter names work too."""
@@ -38,23 +32,28 @@ def configured(estimator: Estimator, settings: Mapping[str, object]) -> Estimato
 
 
 def forest(
-    n_trees: int = 100, max_depth: int = 7, min_leaf: int = 1, seed: int = DEFAULT_SEED
+    n_trees: int = 100, max_depth: int = 7, min_leaf: int = 1, seed: int = DEFAULT_SEED, bins: int = FOREST_BINS
 ) -> RandomForestClassifier:
     """A random forest.
 
     Its cost lies in the split histograms of its many nodes. Averaging over trees makes up for
-    coarse thresholds, so it uses 16 bins per feature, and it remembers each row's node per tree.
+    coarse thresholds, so it uses few `bins` per feature, and it remembers each row's node per tree.
     """
-    return RandomForestClassifier(
+    return Forest(
         numTrees=n_trees,
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf,
         seed=seed,
-        maxBins=16,
+        maxBins=bins,
         cacheNodeIds=True,
     )
 
 
+def forest_settings(model: Model) -> dict[str, int]:
+    """The `n_trees`, `max_depth` and `min_leaf` of a fitted forest."""
+    return {"n_trees": model.getNumTrees, "max_depth": model.getMaxDepth(), "min_leaf": model.getMinInstancesPerNode()}
+
+
 def tree(max_depth: int, min_leaf: int = 1, seed: int = DEFAULT_SEED) -> DecisionTreeClassifier:
     """A single Gini decision tree."""
     return DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=min_leaf, seed=seed)
@@ -64,7 +63,7 @@ def boosted(
     n_trees: int = 100, max_depth: int = 3, learning_rate: float = 0.1, seed: int = DEFAULT_SEED
 ) -> GBTClassifier:
     """Gradient-boosted trees on log loss."""
-    return GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=learning_rate, seed=seed)
+    return Boosted(maxIter=n_trees, maxDepth=max_depth, stepSize=learning_rate, seed=seed)
 
 
 def logistic(rows: int) -> LogisticRegression:
@@ -76,12 +75,20 @@ def logistic(rows: int) -> LogisticRegression:
 
 
 def network(
-    inputs: int, hidden: int = 100, iterations: int = 40, seed: int = DEFAULT_SEED
+    inputs: int,
+    hidden: int = 100,
+    tolerance: float = NETWORK_TOLERANCE,
+    max_iterations: int = NETWORK_ITERATIONS,
+    max_weights: int = MAX_NETWORK_WEIGHTS,
+    seed: int = DEFAULT_SEED,
 ) -> MultilayerPerceptronClassifier:
-    """A network with one sigmoid hidden layer. It has no penalty; stopping early restrains it."""
-    if inputs * hidden > MAX_NETWORK_WEIGHTS:
-        raise ValueError(f"{inputs} inputs are too many to send their weights to every task; group rare values")
-    return MultilayerPerceptronClassifier(layers=[inputs, hidden, 2], maxIter=iterations, seed=seed)
+    """A network with one sigmoid hidden layer. It has no penalty; a loose relative `tolerance` restrains it.
+
+    Its weights are sent to every task, so more than `max_weights` are refused.
+    """
+    if inputs * hidden > max_weights:
+        raise ValueError(f"{inputs} inputs give over {max_weights} weights; group rare values or raise max_weights")
+    return MultilayerPerceptronClassifier(layers=[inputs, hidden, 2], tol=tolerance, maxIter=max_iterations, seed=seed)
 
 
 def lasso(penalty: float) -> LinearRegression:
@@ -103,4 +110,4 @@ MODEL_KINDS = {"forest": forest, "boosted": boosted}
 def kind_of(estimator: Estimator) -> str:
     """The name under which an estimator's models are saved."""
     kinds = {RandomForestClassifier: "forest", GBTClassifier: "boosted"}
-    return kinds.get(type(estimator), type(estimator).__name__)
+    return next((kind for base, kind in kinds.items() if isinstance(estimator, base)), type(estimator).__name__)

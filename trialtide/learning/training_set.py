@@ -134,12 +134,14 @@ class TrainingSet:
 
     def in_folds(self, folds: int, seed: int = DEFAULT_SEED) -> "TrainingSet":
         """The set with a stratified `fold_no`. Folds are fitted side by side, so each needs fewer tasks."""
-        if max(self.class_sizes.values()) < folds:
-            raise TooFewUsers(f"neither outcome has a user for each of {folds} folds")
         partitions = partitions_for(self.size, folds * MIN_ROWS_PER_TASK)
         rows = in_fixed_order(stratified_folds(self.rows, folds, seed), partitions, USER)
         return replace(self, rows=rows, partitions=partitions)
 
+    def filled_folds(self, folds: int) -> range:
+        """The numbers of the folds that `in_folds` deals at least one user to."""
+        return range(min(folds, max(self.class_sizes.values())))
+
     def fit(self, estimator: Estimator) -> PipelineModel:
         """Fit an estimator on all rows, and put the preprocessing in front of its model."""
         return PipelineModel([*self.stages, fit_vectors(estimator, self.rows)])

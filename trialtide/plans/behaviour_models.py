@@ -20,7 +20,7 @@ from trialtide.learning.training_set import (
 from trialtide.operators import encoding, graph, watch
 from trialtide.operators.activity import ACTIVITY_COLUMNS
 from trialtide.operators.evaluation import SUMMARY_SCHEMA, model_summary, with_prediction
-from trialtide.operators.frames import filter_by, union_all, vocabularies, vocabulary
+from trialtide.operators.frames import filter_by, project, union_all, vocabularies, vocabulary
 from trialtide.operators.joins import attach_features
 from trialtide.operators.profiling import value_counts
 from trialtide.operators.sampling import holdout_rows, mark_holdout, mark_holdout_by_id, training_rows
@@ -38,7 +38,7 @@ _SCORES_SCHEMA = "user_uid bigint, success int, is_test boolean, convert_prob do
 
 def _combined_features(tables: Warehouse) -> DataFrame:
     combined, _ = combined_table(tables)
-    return stored(combined.select(USER, LABEL, *CODE_COLUMNS, *_BEHAVIOUR).fillna(0))
+    return stored(project(combined, keep=[USER, LABEL, *_BEHAVIOUR], containing=["_code"]).fillna(0))
 
 
 def _oversampled_scores(
@@ -89,7 +89,7 @@ def oversampled_tree_model(
 
 @no_rows_without_users(f"model_name string, {SUMMARY_SCHEMA}")
 def combined_table_baselines(
-    spark: SparkSession, data_dir: str, region: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, region: str | None = None, max_depth: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Holdout metrics of a plain logistic model and tree on the combined table, or on one region."""
     tables = Warehouse(spark, data_dir)
@@ -98,7 +98,7 @@ def combined_table_baselines(
         residents = filter_by(tables["subs_meta"], "signup_geo_region", region).select(USER).distinct()
         users = users.join(residents, USER)
     training = TrainingSet.of(training_rows(users), [*CODE_COLUMNS, *_BEHAVIOUR])
-    candidates = {"logistic": estimators.logistic(training.size), "tree": estimators.tree(5, seed=seed)}
+    candidates = {"logistic": estimators.logistic(training.size), "tree": estimators.tree(max_depth, seed=seed)}
 
     def test_scores(name: str) -> DataFrame:
         scores = predict(training.fit(candidates[name]), holdout_rows(users), [LABEL])
@@ -116,7 +116,13 @@ def decision_tree_rules(spark: SparkSession, data_dir: str, max_depth: int = 3)
 
 @no_rows_without_users(_SCORES_SCHEMA)
 def neural_conversion_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tolerance: float = estimators.NETWORK_TOLERANCE,
+    max_iterations: int = estimators.NETWORK_ITERATIONS,
+    max_weights: int = estimators.MAX_NETWORK_WEIGHTS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Score users by a network with one hidden layer on the combined table, its codes as flags.
 
@@ -131,7 +137,8 @@ def neural_conversion_model(
 
     # A row costs far more here than in the other models, so tasks are smaller.
     training = TrainingSet.of(training_rows(users), [*flags, *_BEHAVIOUR], unit_range, min_rows_per_task=200)
-    network = estimators.network(inputs=len(training.rows.first()[FEATURES]), seed=seed)
+    limits = {"tolerance": tolerance, "max_iterations": max_iterations, "max_weights": max_weights}
+    network = estimators.network(inputs=len(training.rows.first()[FEATURES]), seed=seed, **limits)
     scored = checkpointed(with_prediction(predict(training.fit(network), users, _SCORED), CONVERT_PROB))
     write_reports(
         output_dir or new_folder(spark, "network"),
@@ -141,7 +148,7 @@ def neural_conversion_model(
     return scored
 
 
-def _forest_importance(tables: Warehouse, extras: Sequence[DataFrame], k: int, seed: int) -> DataFrame:
+def _forest_importance(tables: Warehouse, extras: Sequence[DataFrame], k: int, max_depth: int, seed: int) -> DataFrame:
     """Rank daily and total watch time, signup flags and the columns of per-user `extras`."""
     attributes = [OFFER, CHANNEL, "payment_provider", "payment_ux"]
     spans = watch.single_days() | watch.WHOLE_TRIAL
@@ -149,26 +156,26 @@ def _forest_importance(tables: Warehouse, extras: Sequence[DataFrame], k: int, s
     users = stored(attach_features(watched, *extras).fillna(0))
     for attribute, values in vocabularies(users, attributes).items():
         users = users.withColumns(encoding.one_hot(attribute, values)).drop(attribute)
-    training = TrainingSet.of(users, users.drop(USER, LABEL).columns, scaling=None)
+    training = TrainingSet.of(users, project(users, types=["int", "double"], drop=[LABEL]).columns, scaling=None)
     # Fully grown trees would credit features just for having many values to split noise on.
-    model = training.fit(estimators.forest(max_depth=8, min_leaf=5, seed=seed))
+    model = training.fit(estimators.forest(max_depth=max_depth, min_leaf=5, seed=seed))
     return trees.feature_importance(tables.spark, model, k)
 
 
 @no_rows_without_users(trees.IMPORTANCE_SCHEMA)
 def watch_feature_importance(
-    spark: SparkSession, data_dir: str, k: int = 20, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, k: int = 20, max_depth: int = 8, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Which trial days and signup attributes a forest relies on most to tell who converts."""
-    return _forest_importance(Warehouse(spark, data_dir), [], k, seed)
+    return _forest_importance(Warehouse(spark, data_dir), [], k, max_depth, seed)
 
 
 @no_rows_without_users(trees.IMPORTANCE_SCHEMA)
 def graph_feature_importance(
-    spark: SparkSession, data_dir: str, k: int = 10, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, k: int = 10, max_depth: int = 8, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Whether a user's place in the follow graph ranks among the forest's `k` best features."""
     tables = Warehouse(spark, data_dir)
     degrees = graph.degree_centrality(tables["user_follows"]).select(USER, "out_centrality", "in_centrality")
     hubs = graph.hubs_and_authorities(tables["user_follows"]).select(USER, "hub")
-    return _forest_importance(tables, [degrees, hubs], k, seed)
+    return _forest_importance(tables, [degrees, hubs], k, max_depth, seed)

@@ -1,5 +1,7 @@
 """Scores for the outreach team: making them, choosing a cutoff for them, and turning them into lists."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from trialtide.runtime import concurrently, new_folder, stored
 from trialtide.sources.sinks import write_csv, write_reports
 from trialtide.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def _engagement_features(tables: Warehouse) -> tuple[DataFrame, list[str]]:
     """Cohort users without contradictions, and their signup, watch-range and activity features."""
@@ -46,18 +50,20 @@ def _score_by_rule_or_model(tables: Warehouse, seed: int) -> DataFrame:
         MONTH_OFFER: estimators.forest(n_trees=100, max_depth=7, seed=seed),
     }
 
-    def never_convert(group: DataFrame) -> DataFrame:
-        return group.select(*kept, F.lit(0.0).alias(CONVERT_PROB))
+    def all_alike(group: DataFrame, probability: float | None) -> DataFrame:
+        return group.select(*kept, F.lit(probability).cast("double").alias(CONVERT_PROB))
 
     def by_model(offer: str) -> DataFrame:
         group = filter_by(filter_by(users, "cancelled", 0), OFFER, offer)
         try:
             training = TrainingSet.of(training_rows(group), columns, scaling=None)
         except TooFewUsers:
-            return never_convert(group)
+            rate = filter_by(training_rows(users), "cancelled", 0).agg(F.avg(LABEL)).first()[0]
+            log.warning("%r has no users to train on; its score is the other offer's conversion rate, %s", offer, rate)
+            return all_alike(group, rate)
         return predict(training.fit(estimator_of[offer]), group, kept)
 
-    cancellers = never_convert(filter_by(users, "cancelled", 1))
+    cancellers = all_alike(filter_by(users, "cancelled", 1), 0.0)
     return stored(union_all([cancellers, *concurrently(tables.spark, by_model, estimator_of)]))
 
 
@@ -67,7 +73,8 @@ def rule_and_model_scores(
     """Score every trial: 0 for cancellers, else by a tree for weeks and a forest for months.
 
     A fifth is held out before users are routed, so the reported `test_results` and `test_metrics`
-    hold cancellers and others in their true proportion.
+    hold cancellers and others in their true proportion. An offer without training users gets a
+    warning and the other offer's training rate, or null if there is none.
     """
     scores = _score_by_rule_or_model(Warehouse(spark, data_dir), seed)
     scored = evaluation.with_prediction(scores.select(USER, "group_name", LABEL, "is_test", CONVERT_PROB), CONVERT_PROB)
