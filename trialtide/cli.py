@@ -16,6 +16,7 @@ from trialtide.plans import (
     courses,
     features,
     incremental,
+    model_reports,
     model_selection,
     outreach,
     production,
@@ -43,6 +44,7 @@ _ANALYSIS_MODULES = (
     segments,
     behaviour_models,
     model_selection,
+    model_reports,
     outreach,
     features,
     production,
@@ -55,6 +57,7 @@ _FOLDER_JOBS = (
     production.score_batch,
     production.report_latest_run,
     exports.import_table,
+    exports.import_catalogue,
     exports.read_starts,
     exports.read_views,
     exports.read_visits,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialtide.domain import LABEL, USER
-from trialtide.operators import graph
+from trialtide.operators import graph, watch
 from trialtide.operators.activity import flag_engagement, rows_per_user
 from trialtide.operators.frames import to_long
 from trialtide.operators.joins import attach_features
@@ -21,15 +21,21 @@ def in_trial_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_engagement(attach_features(cohort.select(USER), activity_of(tables, cohort)))
 
 
+def _contributions(tables: Warehouse) -> dict[str, DataFrame]:
+    return {
+        "total_comments": tables["user_comments"].select("user_id"),
+        "post_count": tables["discussions"].select("user_id"),
+        "review_posts": tables["reviews"].select("uid"),
+    }
+
+
 def lifetime_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's comments, posts, reviews and views of all time. Only posts show a 0."""
     tables = Warehouse(spark, data_dir)
     counts = rows_per_user(
         {
             "starts": tables["trial_starts"].select(USER),
-            "total_comments": tables["user_comments"].select("user_id"),
-            "post_count": tables["discussions"].select("user_id"),
-            "review_posts": tables["reviews"].select("uid"),
+            **_contributions(tables),
             "view_count": tables["video_views"].select("uid"),
         }
     )
@@ -75,3 +81,19 @@ def follow_degree_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_hubs_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who follows the people worth following (hubs), and who those people are (authorities)."""
     return graph.hubs_and_authorities(Warehouse(spark, data_dir)["user_follows"])
+
+
+def community_and_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trial user's outcome and watch time beside their lifetime activity and place in the whole follow graph.
+
+    As in `lifetime_activity_counts`, no comments and no reviews show as null; everything else shows a 0.
+    """
+    tables = Warehouse(spark, data_dir)
+    spans = {"day_1": (1, 1)} | watch.WHOLE_TRIAL
+    users = attach_features(
+        watch.watch_totals(cohort_of(tables), tables["video_views"], spans, [LABEL]),
+        rows_per_user(_contributions(tables)),
+        graph.degree_centrality(tables["user_follows"]).select(USER, "out_centrality", "in_centrality"),
+        graph.hubs_and_authorities(tables["user_follows"]).select(USER, "hub"),
+    )
+    return users.fillna(0, ["post_count", "out_centrality", "in_centrality", "hub"])
