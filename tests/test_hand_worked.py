@@ -18,15 +18,16 @@ NAN = math.nan
 
 
 def signups(folder, outcomes_per_day):
-    outcomes = [(FIRST + timedelta(day), paid) for day, own in enumerate(outcomes_per_day) for paid in own]
-    starts = [start(no, no, time, first_payment_time=time if paid else None) for no, (time, paid) in enumerate(outcomes)]
+    users = [(FIRST + timedelta(day), paid) for day, own in enumerate(outcomes_per_day) for paid in own]
+    starts = [start(no, no, time, first_payment_time=time if paid else None) for no, (time, paid) in enumerate(users)]
     return write_warehouse(folder, trial_starts=starts)
 
 
 def test_sentiment(spark, tmp_path):
     texts = ["<b>Very</b> good", "not very bad at all", "not a b c good", None]
     comments = [{"id": no, "comment_text": text} for no, text in enumerate(texts)]
-    scores = frame(community.comment_sentiment(spark, write_warehouse(tmp_path, user_comments=comments, lexicon=WORDS)), "id")
+    folder = write_warehouse(tmp_path, user_comments=comments, lexicon=WORDS)
+    scores = frame(community.comment_sentiment(spark, folder), "id")
     # The sentiment words are worth 2.3, -2.3 * -0.74 = 1.702, and 2 beyond the negator's reach.
     np.testing.assert_allclose(scores["pos"], [3.3 / 4.3, 2.702 / 6.702, 3 / 7, 0])
     np.testing.assert_allclose(scores["neu"], [1 / 4.3, 4 / 6.702, 4 / 7, 0])
@@ -34,11 +35,12 @@ def test_sentiment(spark, tmp_path):
 
 
 def test_tfidf(spark, tmp_path):
-    classes = [{"class_id": no, "description": text} for no, text in enumerate(["The ink, ink pen", "<p>pen</p>", None])]
+    texts = ["The ink, ink pen", "<p>pen</p>", None]
+    classes = [{"class_id": no, "description": text} for no, text in enumerate(texts)]
     weights = topics.course_tfidf(spark, write_warehouse(tmp_path, classes=classes, lexicon=WORDS))
     # Before scaling, ink weighs 2 * (1 + ln 2) = 3.3863 and pen 1 + ln (4/3) = 1.2877.
-    approx = (pytest.approx(value, abs=5e-5) for value in (0.9347, 0.3554, 1))
-    assert rows(weights) == [(0, "ink", 2, 1, next(approx)), (0, "pen", 1, 2, next(approx)), (1, "pen", 1, 2, next(approx))]
+    ink, pen, alone = (pytest.approx(value, abs=5e-5) for value in (0.9347, 0.3554, 1))
+    assert rows(weights) == [(0, "ink", 2, 1, ink), (0, "pen", 1, 2, pen), (1, "pen", 1, 2, alone)]
 
 
 def test_rolling_signups_and_conversion(spark, tmp_path):
@@ -81,7 +83,8 @@ def test_quartiles_and_histogram(spark):
 
 
 def test_a_refunded_canceller_paid_but_did_not_convert(spark, tmp_path):
-    payments = [{}, {"first_payment_time": FIRST}, {"first_payment_time": FIRST, "is_refunded": True}, {"is_refunded": True}]
+    paid, refunded = {"first_payment_time": FIRST}, {"is_refunded": True}
+    payments = [{}, paid, paid | refunded, refunded]
     starts = [start(no, no, FIRST, cancellation_time=FIRST + timedelta(9.5), **own) for no, own in enumerate(payments)]
     (row,) = conversion.cancellation_timing(spark, write_warehouse(tmp_path, trial_starts=starts)).collect()
     assert (row.days_to_cancel, row.trials, row.paid, row.refunded, row.conversions) == (9, 4, 2, 1, 1)

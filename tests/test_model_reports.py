@@ -63,7 +63,8 @@ OTHERS = {
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory, reports):
     held_out = {user for user, _ in rows(holdout_rows(mark_holdout(spark.range(401).toDF("user_uid"), 0.2)))}
-    folders = {"true": planted(tmp_path_factory.mktemp("true")), "flipped": planted(tmp_path_factory.mktemp("f"), held_out)}
+    flips = {"true": (), "flipped": held_out}
+    folders = {labels: planted(tmp_path_factory.mktemp(labels), users) for labels, users in flips.items()}
 
     def run(job, labels):
         output_dir = str(reports / labels / job.__name__)
@@ -89,7 +90,8 @@ def test_fold_scores_expose_overfitting(results, reports):
     training = report[~report["is_test"]]
     for _, fold in training.groupby(["trial_length_days", "fold_no"]):
         np.testing.assert_allclose(fold["fold_auc"], rank_auc(fold["success"], fold["fold_prob"]))
-    assert training.groupby(["trial_length_days", "success"])["fold_no"].agg(lambda f: np.ptp(f.value_counts())).max() <= 1
+    for _, members in training.groupby(["trial_length_days", "success"]):
+        assert np.ptp(members["fold_no"].value_counts()) <= 1
     assert rank_auc(training["success"], training["convert_prob"]) > training["fold_auc"].mean() > 0.8
     assert len(read_export(reports / "true" / "trial_length_model_report" / "fit.csv")) == 4
 
@@ -134,7 +136,7 @@ def test_community_beside_outcome(results):
 def test_an_offer_without_training_users_gets_the_other_offers_rate(spark, tmp_path, caplog):
     marked = dict(rows(mark_holdout(spark.range(20).toDF("user_uid"), 0.2)))
     paid = {user: SIGNUP if user % 3 == 0 else None for user in marked}
-    starts = [start(user, user, SIGNUP, 31 if is_test else 7, first_payment_time=paid[user]) for user, is_test in marked.items()]
+    starts = [start(user, user, SIGNUP, 31 if marked[user] else 7, first_payment_time=paid[user]) for user in marked]
     scores = frame(outreach.rule_and_model_scores(spark, write_warehouse(tmp_path, trial_starts=starts)))
     assert set(scores.query("is_test")["convert_prob"]) == {scores.query("not is_test")["success"].mean()}
     assert "no users to train on" in caplog.text

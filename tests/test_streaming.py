@@ -87,8 +87,11 @@ def test_late_views_move_milestones_and_a_crash_counts_nothing_twice(spark, tmp_
 
 
 def test_a_keyed_table_publishes_one_row_per_key_after_every_batch(spark, tmp_path):
+    def add_up(counts):
+        return counts.groupBy("key").agg(F.sum("n").alias("n"))
+
     schema = "key int, n bigint"
-    table = KeyedTable(spark, str(tmp_path), schema, F.col("key") % 3, lambda df: df.groupBy("key").agg(F.sum("n").alias("n")))
+    table = KeyedTable(spark, str(tmp_path), schema, F.col("key") % 3, add_up)
     assert rows(table.read()) == []
     (tmp_path / "batch=000000000001").mkdir()
     (tmp_path / "batch=000000000001" / "part-0.parquet").write_text("made-up remains of a failed write")

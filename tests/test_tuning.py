@@ -63,7 +63,8 @@ def test_a_middle_depth_is_scored_by_a_real_fit(training):
     searched = frame(tuning.grid_search(training, estimators.forest(), grid, "roc_auc", 2), ["max_depth", "fold_no"])
     fitted = frame(tuning.out_of_fold_scores(training, estimators.forest(8, 3), 2))
     for fold, users in fitted.groupby("fold_no"):
-        assert searched.loc[(3, fold), "fold_roc_auc"] == pytest.approx(rank_auc(users["success"], users["convert_prob"]))
+        expected = rank_auc(users["success"], users["convert_prob"])
+        assert searched.loc[(3, fold), "fold_roc_auc"] == pytest.approx(expected)
 
 
 def test_any_estimator_can_be_searched_by_auc(training):
