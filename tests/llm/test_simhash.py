@@ -15,7 +15,7 @@ from tests.llm.made_up_corpus import (
     smallest_reachable,
     with_clashes,
 )
-from tests.support import rows, run_sql
+from tests.support import plan_of, rows, run_sql
 from trialtide.llm import anchor_points, jobs
 from trialtide.llm.anchor_points import flips_to_anchors, hamming_links
 from trialtide.llm.simhash import drop_near_duplicates, simhash_groups
@@ -79,6 +79,12 @@ def test_groups_are_those_of_all_pairs(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter({first for _, _, first in expected})
 
 
+def test_dropping_shuffles_the_texts_once(cluster_like):
+    plan = plan_of(drop_near_duplicates(documents(cluster_like, [(1, "some text")])))
+    above_the_input, _ = plan.split("Exchange RoundRobin")
+    assert above_the_input.count("Exchange") == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
 

@@ -44,7 +44,9 @@ def document_key() -> Column:
 
     Keys sort by id with nulls last, and match in joins also where the id is null.
     """
-    return F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    # The fields of a stored key are nullable. Were these not, a join would cast the key and shuffle once more.
+    fields = F.struct(F.isnull("doc_id"), F.col("doc_id"), F.xxhash64(whole_text()))
+    return fields.cast("struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>")
 
 
 def one_row_each(docs: DataFrame) -> DataFrame:
