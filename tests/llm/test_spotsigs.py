@@ -31,7 +31,7 @@ def jaccard(left, right):
 
 def test_a_hand_worked_sentence(spark):
     spots = Spots(anchors=("a", "the", "to"), distance=1, chain=2)
-    chains = [("", "at", "rally"), ("a", "rally", "kick"), ("to", "kick", "off"), ("the", "campaign")]
+    chains = [("<start>", "at", "rally"), ("a", "rally", "kick"), ("to", "kick", "off"), ("the", "campaign")]
     expected = F.sort_array(F.array(*(F.xxhash64(*map(F.lit, chain)) for chain in chains)))
     found = spots.signatures(F.lit("At a rally, to kick off THE campaign."))
     assert spark.range(1).select(found == expected).first()[0]
