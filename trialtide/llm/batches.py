@@ -52,9 +52,9 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
     yield from (rows for rows in waiting if len(rows))
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of the texts, with A to Z in lower case, and the number of each one's text."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+def split_words(texts: pa.Array, keep_case: bool = False) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, by default with A to Z in lower case, and the number of each one's text."""
+    pieces = pc.ascii_split_whitespace(texts if keep_case else pc.ascii_lower(texts))
     words, text_no = pieces.flatten(), pc.list_parent_indices(pieces)
     filled = pc.not_equal(pc.binary_length(words), 0)
     if filled.false_count:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialtide.llm.corpus import WORD, document_key
+from trialtide.llm.corpus import document_key
 from trialtide.llm.expressions import bound, positions
-from trialtide.llm.template_tree import TemplateTree, generalise, pattern_id
+from trialtide.llm.template_tree import TemplateTree, generalise, parse_lines, pattern_id
 from trialtide.operators.joins import lookup_join
 from trialtide.runtime import stored
 
@@ -37,11 +37,7 @@ def drop_recurring_lines(
 
 def recurring_lines(docs: DataFrame, min_texts: int, keep_first: bool, tree: TemplateTree) -> DataFrame:
     """The `document`, `line_no` and `template` of each line to drop. Only hashes of the lines are shuffled."""
-    keyed = docs.select(document_key().alias("document"), "text")
-    lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(WORD)).withColumn("parsed", tree.parse(F.col("line")))
-    parsed = stored(lines.select("document", "line_no", "parsed.*").withColumn("pattern", pattern_id()))
-
+    parsed = stored(parse_lines(docs, tree).withColumn("pattern", pattern_id()))
     marked = lookup_join(parsed.drop("leaf", "fields"), generalise(parsed, tree), ["pattern"], "left")
     uses = stored(marked.select("document", "line_no", F.coalesce("template", "pattern").alias("template")))
     spread = uses.groupBy("template").agg(

@@ -13,20 +13,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialtide.llm.batches import group_bounds, whole_groups
-from trialtide.llm.corpus import words_of
-from trialtide.llm.expressions import bound, positions
+from trialtide.llm.batches import group_bounds, runs, split_words, text_chunks, whole_groups
+from trialtide.llm.corpus import document_key
+from trialtide.llm.expressions import positions
 from trialtide.llm.pigeonhole import split_cells
+from trialtide.llm.token_bytes import TokenBytes, scrambled
 from trialtide.operators.joins import lookup_join
 from trialtide.runtime import stored
 
 # Fields are odd hashes, so this marks a variable one.
 VARIABLE = 0
-_TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-_TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s0-9]++(?!\S)"
+BYTES_PER_CHUNK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -42,28 +43,63 @@ class TemplateTree:
     max_fields: int = 16
     slice_lines: int = 2_000
 
-    def parse(self, line: Column) -> Column:
-        """A struct of the `leaf` of a line and the hashes of its `fields`. A line of numbers alone stays literal."""
-        has_variables = line.rlike("[0-9]") & line.rlike(_TOKEN_WITHOUT_DIGIT)
-        masked = F.when(has_variables, F.regexp_replace(line, _TOKEN_WITH_DIGIT, "<*>")).otherwise(line)
-        return bound(words_of(masked), self._descend)
-
-    def _descend(self, tokens: Column) -> Column:
-        rest = (F.size(tokens) - self.leading_tokens).cast("bigint")
-        count = F.least(rest, F.lit(self.max_fields))
-
-        def field(no: Column) -> Column:
-            start, stop = (F.floor(rest * edge / count).cast("int") for edge in (no, no + 1))
-            return F.hash(F.slice(tokens, start + self.leading_tokens + 1, stop - start)).bitwiseOR(1)
-
-        leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.leading_tokens))
-        return F.struct(leaf.alias("leaf"), F.transform(positions(count), field).alias("fields"))
+    def descend(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The leaf and the hashed fields of each line, from the hashes of the `tokens` between its `bounds`."""
+        starts, sizes = bounds[:-1], np.diff(bounds)
+        places = (np.arange(len(tokens)) - np.repeat(starts, sizes)).view(np.uint64)
+        # The hash of a run of tokens is the difference of two of these sums.
+        sums = np.cumulative_sum(scrambled(tokens + places), include_initial=True)
+        leading = np.minimum(sizes, self.leading_tokens)
+        leaves = sums[starts + leading] - sums[starts] + scrambled(~sizes.view(np.uint64))
+
+        counts = np.minimum(sizes - leading, self.max_fields)
+        first, rest, count = (np.repeat(values, counts) for values in (starts + leading, sizes - leading, counts))
+        no = runs(np.zeros_like(counts), counts)
+        fields = sums[first + rest * (no + 1) // count] - sums[first + rest * no // count]
+        offsets = np.cumulative_sum(counts, include_initial=True)
+        return leaves.view(np.int64), pa.ListArray.from_arrays(offsets, (fields >> 32).astype(np.int32) | 1)
 
     def max_variables(self) -> Column:
         """How many of a row's `fields` may be variables."""
         return F.floor((F.size("fields") + self.leading_tokens) * (1 - self.similarity) + 1e-9).cast("int")
 
 
+def parse_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `document`, `line_no`, `leaf` and hashed `fields` of every line that is not blank."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            documents = batch["document"]
+            for texts in text_chunks(batch["text"], BYTES_PER_CHUNK):
+                yield from _parse_chunk(documents, texts, tree)
+                documents = documents[len(texts) :]
+
+    keyed = docs.select(document_key().alias("document"), "text")
+    key_type = keyed.schema["document"].dataType.simpleString()
+    return keyed.mapInArrow(parse, f"document {key_type}, line_no int, leaf bigint, fields array<int>")
+
+
+def _parse_chunk(documents: pa.Array, texts: pa.Array, tree: TemplateTree) -> Iterator[pa.RecordBatch]:
+    lines = pc.split_pattern(texts, "\n")
+    tokens, line_of_token = split_words(lines.flatten(), keep_case=True)
+    if not len(tokens):
+        return
+    bounds = group_bounds(line_of_token)
+    filled = line_of_token[bounds[:-1]]
+    text_no = pc.list_parent_indices(lines).to_numpy()[filled]
+    line_no = (filled - lines.offsets.to_numpy()[text_no]).astype(np.int32)
+    leaves, fields = tree.descend(_masked_hashes(tokens, bounds), bounds)
+    yield pa.record_batch({"document": documents.take(text_no), "line_no": line_no, "leaf": leaves, "fields": fields})
+
+
+def _masked_hashes(tokens: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each token, the same for all that have a digit. A line of such tokens alone stays literal."""
+    spelled = TokenBytes.of(tokens)
+    has_digit = spelled.has_digit()
+    literal = np.repeat(np.logical_and.reduceat(has_digit, bounds[:-1]), np.diff(bounds))
+    return np.where(has_digit & ~literal, VARIABLE, spelled.hashes())
+
+
 def pattern_id() -> Column:
     """The id of a parsed line, or of a template, from its `leaf` and `fields`."""
     return F.xxhash64("leaf", "fields")
