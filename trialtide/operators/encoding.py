@@ -31,6 +31,22 @@ def dummy_code(
     return one_hot(column, [value for value in values if value != left_out], prefix)
 
 
+def dummy_rows(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """`dummy_code` in long form: each row's `key` with a 0/1 `flag` for every `feature` `<column>=<value>`.
+
+    The values stay in a table, so a column may have any number of them.
+    """
+    cells = to_long(df, [F.col(key).alias("key")], columns, "attribute", "own_value")
+    values = stored(cells.select("attribute", F.col("own_value").alias("value")).dropna().distinct())
+    baselines = values.groupBy("attribute").agg(F.min("value").alias("value"))
+    features = stored(values.join(F.broadcast(baselines), values.columns, "left_anti"))
+    return lookup_join(cells, features, ["attribute"]).select(
+        F.col("key").alias(key),
+        F.concat("attribute", F.lit("="), "value").alias("feature"),
+        flag(F.col("own_value") == F.col("value")).alias("flag"),
+    )
+
+
 def grouped_flags(
     column: str, groups: Mapping[str, Sequence[str]], prefix: str, rest: str = "rest"
 ) -> dict[str, Column]:

@@ -19,6 +19,7 @@ START_ATTRIBUTES = ("payment_provider", "payment_ux", OFFER, CHANNEL, "sub_utm_s
 SIGNUP_ATTRIBUTES = ("signup_country_name", "signup_geo_region", "signup_platform")
 CODED_ATTRIBUTES = START_ATTRIBUTES + SIGNUP_ATTRIBUTES
 CODE_COLUMNS = tuple(map(encoding.code_column, CODED_ATTRIBUTES))
+DUMMY_ATTRIBUTES = ("payment_provider", "payment_ux", "signup_platform")
 _OUTCOME_COLUMNS = ("create_time", "original_trial_end", "cancellation_time", LABEL, "cancelled")
 
 # The channels and countries that are large enough to get a model input of their own.
@@ -116,21 +117,26 @@ def build_category_lookups(
     return read_lookups(spark, output_dir)
 
 
+def channel_and_country_flags() -> dict[str, Column]:
+    """A 0/1 column for each main channel and each group of countries, and one for the rest of either."""
+    channels = encoding.grouped_flags(CHANNEL, {name: [name] for name in MAIN_CHANNELS}, "channel")
+    return channels | encoding.grouped_flags("signup_country_name", COUNTRY_GROUPS, "country")
+
+
 def signup_flags(users: DataFrame) -> dict[str, Column]:
     """0/1 model inputs for `described_cohort` rows, by column name.
 
     Payment and platform get a flag per value except a baseline; channel and country are grouped.
     """
     flags = {}
-    narrow = vocabularies(users, ["payment_provider", "payment_ux", "signup_platform"])
-    for attribute, values in narrow.items():
+    for attribute, values in vocabularies(users, DUMMY_ATTRIBUTES).items():
         flags |= encoding.dummy_code(attribute, values)
-    flags |= encoding.grouped_flags(CHANNEL, {name: [name] for name in MAIN_CHANNELS}, "channel")
-    return flags | encoding.grouped_flags("signup_country_name", COUNTRY_GROUPS, "country")
+    return flags | channel_and_country_flags()
 
 
 def encode_signup_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment, platform, channel and country of each trial user as 0/1 inputs, in long form."""
     users = described_cohort(Warehouse(spark, data_dir))
-    flags = {feature_name(column): value for column, value in signup_flags(users).items()}
-    return to_long(users, [USER], flags, "feature", "flag")
+    grouped = {feature_name(column): value for column, value in channel_and_country_flags().items()}
+    dummies = encoding.dummy_rows(users, USER, DUMMY_ATTRIBUTES)
+    return dummies.unionByName(to_long(users, [USER], grouped, "feature", "flag"))
