@@ -16,9 +16,8 @@ from trialtide.llm.quality import keep_good
 from trialtide.llm.simhash import drop_near_duplicates
 from trialtide.runtime import stored
 
-# Lines that only a few texts share are those of near copies. Cutting them would leave scraps that the next stage
-# could no longer tell for copies.
-BOILERPLATE_TEXTS = 6
+# The next stage links only whole near copies, so a passage that just two different texts share must be cut here.
+BOILERPLATE_TEXTS = 2
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

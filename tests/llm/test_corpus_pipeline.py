@@ -1,9 +1,10 @@
+import random
 from collections import Counter
 
 import pytest
 
-from corpus_pipeline import BOILERPLATE_TEXTS, STAGES, run
-from tests.llm.made_up_corpus import awkward_rows, documents, with_clashes, words
+from corpus_pipeline import BOILERPLATE_TEXTS, STAGES, dedup_lines, run
+from tests.llm.made_up_corpus import awkward_rows, documents, prose, with_clashes, words
 from tests.support import run_side_by_side
 from trialtide.llm.corpus import read_table
 from trialtide.runtime import stored
@@ -49,6 +50,17 @@ def test_every_stage_takes_effect(spark, sample_dir, results):
     assert all(len(set(row.doc_ids)) == len(row.doc_ids) and row.words <= 2048 for row in packed)
 
 
+def test_a_passage_of_a_few_unrelated_documents_stays_in_the_first_only(spark, sample_dir):
+    rng, texts, expected = random.Random(5), [], []
+    # Made-up documents, of which 2, 3, 4 and 5 share one passage and nothing else.
+    for holders in range(2, 6):
+        passage, own = prose(rng, 66), [prose(rng, 150) for _ in range(holders)]
+        texts += [f"{text}\n{passage}" for text in own]
+        expected += [f"{own[0]}\n{passage}", *own[1:]]
+    trimmed = dedup_lines(spark, documents(spark, enumerate(texts)), sample_dir)
+    assert [row.text for row in trimmed.orderBy("doc_id").collect()] == expected
+
+
 def test_a_run_is_the_stages_in_order(results):
     assert sorted(results["run"].result()) == sorted(results["sample"].result()[-1])
 
