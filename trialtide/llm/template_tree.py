@@ -17,10 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialtide.llm.batches import group_bounds, runs, split_words, text_chunks, whole_groups
+from trialtide.llm.batches import group_bounds, split_words, text_chunks, whole_groups
 from trialtide.llm.corpus import document_key
 from trialtide.llm.expressions import positions
-from trialtide.llm.pigeonhole import split_cells
 from trialtide.llm.token_bytes import TokenBytes, scrambled
 from trialtide.operators.joins import lookup_join
 from trialtide.runtime import stored
@@ -34,13 +33,11 @@ BYTES_PER_CHUNK = 1 << 20
 class TemplateTree:
     """The shape of the tree. A template keeps at least `similarity` of its leading tokens and fields constant.
 
-    A field is a token after the leading ones. A line with more than `max_fields` of those is cut into that many
-    equal runs of tokens, so all of it counts but its row stays small. `slice_lines` bounds one task's group.
+    A field is one token after the leading ones, however long the line. `slice_lines` bounds one task's group.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
-    max_fields: int = 16
     slice_lines: int = 2_000
 
     def descend(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -52,11 +49,8 @@ class TemplateTree:
         leading = np.minimum(sizes, self.leading_tokens)
         leaves = sums[starts + leading] - sums[starts] + scrambled(~sizes.view(np.uint64))
 
-        counts = np.minimum(sizes - leading, self.max_fields)
-        first, rest, count = (np.repeat(values, counts) for values in (starts + leading, sizes - leading, counts))
-        no = runs(np.zeros_like(counts), counts)
-        fields = sums[first + rest * (no + 1) // count] - sums[first + rest * no // count]
-        offsets = np.cumulative_sum(counts, include_initial=True)
+        fields = tokens[places >= self.leading_tokens]
+        offsets = np.cumulative_sum(sizes - leading, include_initial=True)
         return leaves.view(np.int64), pa.ListArray.from_arrays(offsets, (fields >> 32).astype(np.int32) | 1)
 
     def max_variables(self) -> Column:
@@ -107,20 +101,57 @@ def pattern_id() -> Column:
 
 def generalise(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     """The `template` of each `pattern` of the parsed lines. A pattern that is its own template has no row."""
-    rows = parsed.select("leaf", "fields").distinct()
-    rows = rows.withColumns({"cell": F.col("leaf"), "open": positions(F.size("fields"))})
-    templates = None
-    while True:
-        mined = stored(_mine(rows, tree))
-        found = mined.where(F.col("pattern") != pattern_id()).groupBy("pattern").agg(F.min(pattern_id()))
-        found = found.toDF("pattern", "template")
-        templates = stored(found if templates is None else _followed_by(templates, found))
-
-        unmet = mined.where("sliced").select("leaf", "fields", "cell", "open")
-        if unmet.isEmpty():
-            return templates
-        smaller = split_cells(unmet.distinct(), lambda position: F.get("fields", position), tree.max_variables())
-        rows = stored(smaller.where(~F.array_contains("values", VARIABLE)).drop("values"))
+    sizes = parsed.groupBy("leaf").agg(F.count("*").alias("lines"), F.count_distinct(pattern_id()).alias("patterns"))
+    busy = stored(sizes.where(F.col("lines") > tree.slice_lines).drop("lines"))
+    rows = lookup_join(parsed.select("leaf", "fields"), busy, ["leaf"], "left")
+    # Only a busy leaf must lose its repeats to fit a group. The fields of all others are shuffled just once.
+    rows = rows.where(F.isnull("patterns")).unionByName(rows.where(F.isnotnull("patterns")).distinct())
+    slices = F.coalesce(F.ceil(F.col("patterns") / tree.slice_lines), F.lit(1))
+    rows = rows.withColumns({"group": F.xxhash64("leaf", F.pmod(pattern_id(), slices)), "sliced": slices > 1})
+    mined = stored(_mine(rows, tree))
+    templates = stored(_matches(mined))
+
+    unmet = mined.where("sliced").select("leaf", "fields")
+    if unmet.isEmpty():
+        return templates
+    groups = _meeting_groups(stored(unmet.distinct().withColumn("pattern", pattern_id())), tree)
+    links = _matches(_mine(groups.withColumn("sliced", F.lit(False)), tree)).distinct()
+    return stored(_followed_by(templates, links.groupBy("pattern").min("template").toDF("pattern", "template")))
+
+
+def _matches(mined: DataFrame) -> DataFrame:
+    return mined.select("pattern", pattern_id().alias("template")).where("pattern != template")
+
+
+def _rare_cells(rows: DataFrame, tree: TemplateTree) -> DataFrame:
+    """A `cell` for each of the rarest fields of a `pattern`, so many that two rows that match share one.
+
+    If two rows agree on n fields, the rarest of those is not among the n - 1 commonest of either row. The leaf
+    counts as one more field, for trees in which it alone makes a match.
+    """
+    needed = F.greatest(F.size("fields") - tree.max_variables(), F.lit(0)) + 1
+    fields = rows.select("leaf", "pattern", needed.alias("needed"), F.posexplode(F.array_append("fields", 1)))
+    constant = fields.where(F.col("col") != VARIABLE)
+    cells = constant.select("pattern", "needed", F.xxhash64("leaf", "pos", "col").alias("cell"))
+    shared = lookup_join(cells, stored(cells.groupBy("cell").count().where("count > 1")), ["cell"])
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "cell")))["cell"]
+    ranked = shared.groupBy("pattern", "needed").agg(by_rarity.alias("cells"))
+    rarest = F.slice("cells", 1, F.greatest(F.size("cells") - F.col("needed") + 1, F.lit(0)))
+    return ranked.select("pattern", F.explode(rarest).alias("cell"))
+
+
+def _meeting_groups(rows: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Copies of the rows in bounded groups, with a `group` in common for any two that match.
+
+    A cell is cut into slices of half the size of a group, and every pair of its slices is one.
+    """
+    cells = stored(_rare_cells(rows, tree))
+    slices = F.greatest(F.ceil(2 * F.col("count") / tree.slice_lines), F.lit(2))
+    sizes = cells.groupBy("cell").count().where("count > 1").select("cell", slices.alias("slices"))
+    placed = lookup_join(cells, stored(sizes), ["cell"]).join(rows, "pattern")
+    own, other = F.pmod("pattern", "slices"), F.col("other")
+    copies = placed.withColumn("other", F.explode(positions(F.col("slices")))).where(own != other)
+    return copies.withColumn("group", F.xxhash64("cell", F.least(own, other), F.greatest(own, other)))
 
 
 def _followed_by(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -131,25 +162,17 @@ def _followed_by(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def _mine(rows: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The rows that got a template or lie in a `sliced` cell, with their `pattern` and the template's `fields`."""
-    sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / tree.slice_lines).alias("slices"))
-    grouped = lookup_join(rows, stored(sizes.where("slices > 1")), ["cell"], "left").select(
-        "leaf",
-        "fields",
-        "cell",
-        # Not null: Spark's Arrow writer takes quadratic time over a run of null lists.
-        F.nvl2("slices", "open", F.array()).alias("open"),
-        pattern_id().alias("pattern"),
-        F.coalesce(F.col("cell").bitwiseXOR(F.pmod(pattern_id(), F.col("slices"))), "cell").alias("group"),
-        F.isnotnull("slices").alias("sliced"),
-        tree.max_variables().alias("max_variables"),
+    """The rows that got a template in their `group` or are `sliced`, with `pattern` and the template's `fields`."""
+    grouped = rows.select(
+        "leaf", "fields", "group", "sliced", pattern_id().alias("pattern"), tree.max_variables().alias("max_variables")
     )
     in_order = grouped.repartition("group").sortWithinPartitions("group", "pattern")
     return in_order.mapInArrow(_mine_groups, in_order.schema).drop("group", "max_variables")
 
 
 def _mine_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "group"):
+    for rows in whole_groups(batches, "group"):
+        batch = rows.take(np.union1d(*(group_bounds(rows[key].to_numpy()) for key in ("group", "pattern")))[:-1])
         lines, max_variables = batch["fields"], batch["max_variables"].to_numpy()
         offsets = lines.offsets.to_numpy() - lines.offsets[0].as_py()
         fields, wanted = np.array(lines.flatten()), np.array(batch["sliced"])
