@@ -5,7 +5,7 @@ tokens. In its leaf it joins the most similar template, whose differing fields b
 
 The tree is never built in one place: a leaf is a shuffle key. A crowded leaf is mined in slices, which shrinks
 a template of a billion lines to one row per slice. What is left is then split so that similar rows meet, and is
-mined again.
+mined again. A row can match several templates there; all of those count as one.
 """
 
 from collections.abc import Iterator
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialtide.llm.batches import group_bounds, split_words, text_chunks, whole_groups
+from trialtide.llm.components import connected_components
 from trialtide.llm.corpus import document_key
 from trialtide.llm.expressions import positions
 from trialtide.llm.token_bytes import TokenBytes, scrambled
@@ -116,7 +117,7 @@ def generalise(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
         return templates
     groups = _meeting_groups(stored(unmet.distinct().withColumn("pattern", pattern_id())), tree)
     links = _matches(_mine(groups.withColumn("sliced", F.lit(False)), tree)).distinct()
-    return stored(_followed_by(templates, links.groupBy("pattern").min("template").toDF("pattern", "template")))
+    return stored(_followed_by(templates, connected_components(links).toDF("pattern", "template")))
 
 
 def _matches(mined: DataFrame) -> DataFrame:
