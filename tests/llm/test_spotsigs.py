@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import groupby
 
 import pytest
 import regex
@@ -16,7 +17,11 @@ def by_walking(text, spots=Spots()):
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
     if not words:
         return {text or ""}
-    starts = [at for at, word in enumerate(words) if word in spots.anchors] or range(len(words))
+    starts = []
+    for anchored, places in groupby(range(len(words)), lambda at: words[at] in spots.anchors):
+        run = list(places)
+        if anchored or len(run) >= spots.stretch or len(run) == len(words):
+            starts += run
 
     def chain(at):
         content = [word for word in words[at + 1 : at + 200] if word not in spots.anchors]
@@ -52,6 +57,17 @@ def test_pruning_changes_no_likeness_that_reaches_the_threshold(spark, spots, th
         assert len(row.fingerprint) == 16 * len(left) and (row.fingerprint == row.other_fingerprint) == (left == right)
 
 
+def test_a_chance_anchor_leaves_long_stretches_their_signatures(spark):
+    rng = random.Random(2)
+    # A made-up list without common words, into which one strays at either end, near them or in the middle.
+    items = ["".join(rng.choices("bcdfghk", k=8)) for _ in range(250)]
+    pairs = [(" ".join([*items[:at], "the", *items[at:]]), " ".join(items)) for at in (0, 19, 20, 125, 230, 231, 250)]
+    compared = compare_versions(local_frame(spark, pairs, "text string, plain string"), {"plain": "plain"}, 0.01)
+    for row in compared.collect():
+        assert len(row.fingerprint) // 16 > 230
+        assert row.near_plain == jaccard(by_walking(row.text), by_walking(row.plain)) > 0.9
+
+
 def test_classes_are_those_of_all_pairs(spark):
     rng = random.Random(1)
     bases = [prose(rng, rng.randint(40, 200)) for _ in range(12)]

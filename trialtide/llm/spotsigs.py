@@ -2,6 +2,7 @@
 
 A signature is a common word, the anchor, with the chain of content words that follows it. Such words are frequent
 in prose and rare in menus and link lists, so the set of signatures describes what a page says, not its frame.
+A long stretch without an anchor, such as prose in another language, would leave no trace, so there every word is one.
 """
 
 import math
@@ -26,17 +27,22 @@ _START = "<start>"
 
 @dataclass(frozen=True)
 class Spots:
-    """A chain takes every `distance`th content word after one of the `anchors`, until it has `chain` of them."""
+    """A chain takes every `distance`th content word after one of the `anchors`, until it has `chain` of them.
+
+    In a run of `stretch` or more words without an anchor, a chain starts at every word.
+    """
 
     anchors: tuple[str, ...] = tuple(COMMON_WORDS.split())
     distance: int = 1
     chain: int = 3
+    stretch: int = 20
 
     def signatures(self, text: Column) -> Column:
         """The sorted set of the hashed signatures of a whole text, without regard to case and punctuation.
 
-        The start of the text is an anchor too. In a text with no other anchor, every word is one. A text without
-        letters or digits, null as the empty one, has itself as its only signature. So no set is empty.
+        The start of the text is an anchor too. So is every word of a long stretch, or of a whole text, that has no
+        other. A text without letters or digits, null as the empty one, has itself as its only signature. So no set
+        is empty.
         """
         text = F.coalesce(text, F.lit(""))
         found = bound(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0), self._chains)
@@ -47,15 +53,21 @@ class Spots:
             links = (F.get(content, passed + (self.distance * link - 1)) for link in range(1, self.chain + 1))
             return F.xxhash64(anchor, *links)
 
-        def along(content: Column) -> Column:
-            spots = F.filter(positions(F.size(words)), lambda at: F.get(words, at).isin(*self.anchors))
+        def along(content: Column, spots: Column) -> Column:
+            def stretch_before(stop: Column, nth: Column) -> Column:
+                start = F.coalesce(F.get(spots, nth - 1) + 1, F.lit(0))
+                is_long = stop - start >= F.least(F.size(words), F.lit(self.stretch))
+                places = F.when(is_long & (stop > start), F.sequence(start, stop - 1)).otherwise(F.array())
+                return F.transform(places, lambda at: signature(F.get(words, at), content, at - nth + 1))
+
             # Before the nth anchor lie as many content words as its position, less n.
             anchored = F.transform(spots, lambda at, nth: signature(F.get(words, at), content, at - nth))
-            everywhere = F.transform(words, lambda word, at: signature(word, words, at + 1))
-            chains = F.when(F.size(content) < F.size(words), anchored).otherwise(everywhere)
-            return F.concat(F.array(signature(F.lit(_START), content, F.lit(0))), chains)
+            unanchored = F.flatten(F.transform(F.array_append(spots, F.size(words)), stretch_before))
+            return F.concat(F.array(signature(F.lit(_START), content, F.lit(0))), anchored, unanchored)
 
-        return bound(F.filter(words, lambda word: ~word.isin(*self.anchors)), along)
+        content_words = F.filter(words, lambda word: ~word.isin(*self.anchors))
+        anchor_places = F.filter(positions(F.size(words)), lambda at: F.get(words, at).isin(*self.anchors))
+        return bound(content_words, lambda content: bound(anchor_places, lambda spots: along(content, spots)))
 
 
 def length_partition(size: Column, threshold: float) -> Column:
