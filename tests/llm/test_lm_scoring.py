@@ -34,7 +34,7 @@ def random_weights(rng):
 
 
 def one_at_a_time(weights, text):
-    """The log probability of a text's classes, each from just the symbols before it in its window."""
+    """The log probability of a text's symbols, each from just the symbols before it in its window."""
     padded, total = [0] * (TINY.overlap + 1) + list(text), 0.0
     for at, target in enumerate(text):
         context = weights["embedding"][:, padded[at - at % TINY.stride : at + TINY.overlap + 1]]
@@ -43,6 +43,9 @@ def one_at_a_time(weights, text):
         features = np.concatenate([context[:, -1], values @ attention / attention.sum()])
         logits = weights["output"] @ features + weights["output_bias"][:, 0]
         total += logits[target % TINY.classes] - np.log(np.exp(logits).sum())
+        # Each class has two symbols, so one branch decides between them.
+        odds = np.exp(weights["branches"][:, target % TINY.classes] @ [*weights["branch_input"] @ features, 1])
+        total += np.log((odds if target >= TINY.classes else 1) / (1 + odds))
     return total
 
 
@@ -80,6 +83,38 @@ def test_attention_learns_what_lies_three_symbols_back():
     assert Prediction(trainer.weights, shape, windows[900:]).log_probabilities().mean() / 13 > -0.3
 
 
+def test_the_network_alone_gives_a_distribution_over_all_symbols():
+    rng, shape = np.random.default_rng(3), replace(TINY, symbols=203)
+    start = shape.initial_weights(np.ones(4), 0)
+    weights = {name: rng.normal(0, 0.5, values.shape).astype(np.float32) for name, values in start.items()}
+    windows = Windows.over(np.arange(203), np.ones(203, int), 0, shape)
+    chances = np.exp(Prediction(weights, shape, windows).log_probabilities())
+    assert chances.sum() == pytest.approx(1, rel=1e-5) and len(set(chances)) == 203
+
+
+def test_gradients_hold_along_long_paths_and_for_unused_symbols(exact_exponential):
+    rng, shape = np.random.default_rng(4), replace(TINY, symbols=203)
+    weights = {name: rng.normal(0, 0.5, values.shape) for name, values in shape.initial_weights(np.ones(4), 0).items()}
+    windows = Windows.over(rng.integers(203, size=30), np.array([9, 21]), 0, shape)
+    for name, gradient in Prediction(weights, shape, windows).gradients().items():
+        step = 1e-6 * rng.normal(size=weights[name].shape)
+        up, down = (Prediction(weights | {name: weights[name] + s}, shape, windows) for s in (step, -step))
+        change = (down.log_probabilities().sum() - up.log_probabilities().sum()) / 2
+        assert change == pytest.approx((gradient * step).sum(), rel=1e-4), name
+
+
+def test_attention_tells_apart_the_symbols_of_one_class():
+    rng, shape = np.random.default_rng(2), Architecture(symbols=16, classes=4)
+    texts = np.tile(4 * rng.integers(4, size=(400, 3)), 13)
+    windows = Windows.over(texts.ravel(), np.full(400, 39), 0, shape)
+    trainer = Adam(shape.initial_weights(np.ones(4), 0), shape)
+    for _ in range(400):
+        trainer.step(windows[rng.integers(900, size=32)], 0.03)
+    shuffled = Windows.over(rng.permutation(texts.ravel()), np.full(400, 39), 0, shape)
+    assert Prediction(trainer.weights, shape, windows[900:]).log_probabilities().mean() / 13 > -0.3
+    assert Prediction(trainer.weights, shape, shuffled[900:]).log_probabilities().mean() / 13 < -1
+
+
 def test_subwords_spell_the_words_again(vocabulary):
     texts = pa.array([*ODD_TEXTS, "It's THE the <|endoftext|> x\u3000y"]).fill_null("")
     encoder, words = Encoder(vocabulary), Words.of(texts)

@@ -1,8 +1,9 @@
 """A small causal self-attention network in NumPy, with its gradients and the rule that trains it.
 
-Symbols are embedded, one masked attention head mixes in the earlier positions of a window, and a softmax over
-the embedding and the mixture predicts the class of the next symbol. In all arrays the last axis runs over the
-windows of a batch, which gives NumPy long contiguous loops although the network is narrow.
+Symbols are embedded, one masked attention head mixes in the earlier positions of a window, and a hierarchical
+softmax over the embedding and the mixture predicts the next symbol: first its class, then its path in that class's
+tree. In all arrays the last axis runs over the windows of a batch, which gives NumPy long contiguous loops although
+the network is narrow.
 """
 
 import math
@@ -13,6 +14,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from trialtide.llm.batches import runs
+from trialtide.llm.symbol_tree import Descent, SymbolTree, renumbered, symbol_tree
 
 LOGIT_LIMIT = 30.0
 QUERIES_PER_BLOCK = 5
@@ -26,7 +28,7 @@ Weights = dict[str, np.ndarray]
 class Architecture:
     """The sizes of the network. A window's first `overlap` positions are context only.
 
-    A symbol's class is its number modulo `classes`, which must divide `symbols`. `width` must be even.
+    A symbol's class is its number modulo `classes`, which must not exceed `symbols`. `width` must be even.
     """
 
     symbols: int = 1024
@@ -36,11 +38,16 @@ class Architecture:
     value_width: int = 8
     window: int = 16
     overlap: int = 3
+    branch_width: int = 8
 
     @property
     def stride(self) -> int:
         return self.window - self.overlap
 
+    @property
+    def tree(self) -> SymbolTree:
+        return symbol_tree(self.symbols, self.classes)
+
     def initial_weights(self, class_counts: np.ndarray, seed: int) -> Weights:
         """Weights that predict each class by its frequency and attend mostly to the previous position."""
         rng = np.random.default_rng(seed)
@@ -50,6 +57,8 @@ class Architecture:
             "distance_bias": -np.abs(np.arange(self.window) - 1.0),
             "output": np.zeros((self.classes, self.width + self.value_width)),
             "output_bias": np.log(class_counts / class_counts.sum())[:, None],
+            "branch_input": rng.normal(0, 0.3, (self.branch_width, self.width + self.value_width)),
+            "branches": np.zeros((self.branch_width + 1, self.symbols - self.classes)),
         }
         return {name: values.astype(np.float32) for name, values in weights.items()}
 
@@ -156,38 +165,58 @@ class Prediction:
         logits += weights["output_bias"]
         self.odds = exponential(logits)
         self.totals = self.odds.sum(axis=0)
-        row_starts = np.arange(shape.symbols) % shape.classes * self.scored.size
-        self.right = row_starts.take(symbols[shape.overlap + 1 :].ravel()) + np.arange(self.scored.size)
+        targets = symbols[shape.overlap + 1 :].ravel()
+        classes = targets - targets // shape.classes * shape.classes
+        self.right = classes * self.scored.size + np.arange(self.scored.size)
+        states = weights["branch_input"] @ self.features[:, self.predicting]
+        self.descent = Descent(shape.tree, weights["branches"], states, targets, self.scored.ravel())
 
     def _by_position(self, rows: np.ndarray) -> np.ndarray:
         return rows.reshape(len(rows), self.shape.window, -1)
 
     def log_probabilities(self) -> np.ndarray:
-        """For each window, the natural logarithm of the probability of its scored symbols' classes."""
-        each = np.log(self.odds.take(self.right) / self.totals).reshape(self.scored.shape)
-        return (each * self.scored).sum(axis=0, dtype=np.float64)
+        """For each window, the natural logarithm of the probability of its scored symbols."""
+        each = np.log(self.odds.take(self.right) / self.totals) + self.descent.log_probabilities()
+        return (each.reshape(self.scored.shape) * self.scored).sum(axis=0, dtype=np.float64)
 
     def gradients(self) -> Weights:
         """The derivative of the summed log loss by every weight."""
+        found, columns = self.sparse_gradients()
+        for name, used in columns.items():
+            whole = np.zeros_like(self.weights[name])
+            whole[:, used] = found[name]
+            found[name] = whole
+        return found
+
+    def sparse_gradients(self) -> tuple[Weights, dict[str, np.ndarray]]:
+        """`gradients` with only those embeddings and branches that the batch uses, and the columns that they are."""
         shape, scored, projection = self.shape, self.scored.ravel(), self.weights["query_key_value"]
-        from_own, from_mixed = np.split(self.weights["output"], [shape.width], axis=1)
-        by_logits = self.odds * (scored / self.totals)
+        outputs = np.vstack([self.weights["output"], self.weights["branch_input"]])
+        from_own, from_mixed = np.split(outputs, [shape.width], axis=1)
+        by_outputs = np.empty((len(outputs), len(scored)), outputs.dtype)
+        by_logits = np.multiply(self.odds, scored / self.totals, out=by_outputs[: shape.classes])
         by_logits.reshape(-1)[self.right] -= scored
+        passed, by_branches, by_outputs[shape.classes :] = self.descent.gradients()
         by_mixed = np.empty_like(self.features[shape.width :])
-        np.matmul(from_mixed.T, by_logits, out=by_mixed[:, self.predicting])
+        np.matmul(from_mixed.T, by_outputs, out=by_mixed[:, self.predicting])
 
         by_projected, by_bias = np.zeros((len(projection), len(self.inputs)), projection.dtype), np.zeros(shape.window)
         for block in self.blocks:
             block.add_gradients(self._by_position(by_mixed), self._by_position(by_projected), by_bias)
         by_embedded = by_projected.T @ projection
-        by_embedded[self.predicting] += by_logits.T @ from_own
-        return {
-            "embedding": _sum_rows(by_embedded, self.inputs, shape.symbols).T,
+        by_embedded[self.predicting] += by_outputs.T @ from_own
+        by_output, by_branch_input = np.split(by_outputs @ self.features[:, self.predicting].T, [shape.classes])
+        read, positions = renumbered(self.inputs, shape.symbols)
+        found = {
+            "embedding": _sum_rows(by_embedded, positions, len(read)).T,
             "query_key_value": by_projected @ self.embedded.T,
             "distance_bias": by_bias,
-            "output": by_logits @ self.features[:, self.predicting].T,
+            "output": by_output,
             "output_bias": np.einsum("cw->c", by_logits)[:, None],
+            "branch_input": by_branch_input,
+            "branches": by_branches,
         }
+        return found, {"embedding": read, "branches": passed}
 
 
 def _sum_rows(rows: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
@@ -200,22 +229,29 @@ def _sum_rows(rows: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
 
 
 class Adam:
-    """Trains a copy of some weights with the Adam rule (Kingma and Ba, 2015)."""
+    """Trains a copy of some weights with the Adam rule (Kingma and Ba, 2015).
+
+    A step leaves alone the embeddings and branches that its batch does not use, so a large vocabulary costs little.
+    """
 
     MEAN_DECAY, SQUARE_DECAY, FLOOR = 0.9, 0.99, 1e-4
 
     def __init__(self, weights: Weights, shape: Architecture):
         self.shape, self.steps = shape, 0
-        self.values = np.concatenate([values.ravel() for values in weights.values()], dtype=np.float32)
-        parts = np.split(self.values, np.cumsum([values.size for values in weights.values()]))
-        self.weights = {name: part.reshape(weights[name].shape) for name, part in zip(weights, parts)}
-        self.mean, self.square = np.zeros_like(self.values), np.zeros_like(self.values)
+        self.weights = {name: values.astype(np.float32) for name, values in weights.items()}
+        self.means, self.squares = (
+            {name: np.zeros(values.T.shape, np.float32) for name, values in weights.items()} for _ in range(2)
+        )
 
     def step(self, windows: Windows, rate: float) -> None:
-        found = Prediction(self.weights, self.shape, windows).gradients()
-        gradient = np.concatenate([found[name].ravel() for name in self.weights], dtype=np.float32)
+        found, columns = Prediction(self.weights, self.shape, windows).sparse_gradients()
         self.steps += 1
-        self.mean += (1 - self.MEAN_DECAY) * (gradient - self.mean)
-        self.square += (1 - self.SQUARE_DECAY) * (gradient * gradient - self.square)
         unbiased = (1 - self.SQUARE_DECAY**self.steps) ** 0.5 / (1 - self.MEAN_DECAY**self.steps)
-        self.values -= rate * unbiased * self.mean / (np.sqrt(self.square) + self.FLOOR)
+        for name, values in self.weights.items():
+            gradient = np.ascontiguousarray(found[name].T, np.float32)
+            used = columns.get(name, np.arange(len(gradient)))
+            mean, square = self.means[name].take(used, axis=0), self.squares[name].take(used, axis=0)
+            mean += (1 - self.MEAN_DECAY) * (gradient - mean)
+            square += (1 - self.SQUARE_DECAY) * (gradient * gradient - square)
+            self.means[name][used], self.squares[name][used] = mean, square
+            values[..., used] = values.take(used, axis=-1) - (rate * unbiased * mean / (np.sqrt(square) + self.FLOOR)).T

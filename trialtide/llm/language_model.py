@@ -1,15 +1,15 @@
 """A causal self-attention language model over subword ids, trained across a cluster on every training token.
 
-A softmax over a whole vocabulary would cost thousands of times more than the attention, so the output is factored
-by class. The attention network predicts the class of the next subword; counts over the corpus share that
-probability among the class's members. The probabilities of all subwords always sum to 1.
+Every subword has its own embedding and its own output, and the network alone gives its probability. A flat softmax
+over a whole vocabulary would cost thousands of times more than the attention, so it is a hierarchical one. The
+probabilities of all subwords always sum to 1.
 
 Training is local SGD: in each round, every batch trains its own copy of the weights, and the copies are averaged.
 Rounds grow geometrically, so their number follows the logarithm of the corpus.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -26,7 +26,6 @@ from trialtide.llm.subwords import unpack_ids
 CHUNK_BYTES = 2 << 20
 WINDOWS_PER_BATCH = 1_100
 UNSEEN_COUNT = 0.01
-BACKOFF_COUNT = 8.0
 
 
 @dataclass(frozen=True)
@@ -47,21 +46,15 @@ class Schedule:
 
 @dataclass(frozen=True)
 class Alphabet:
-    """The network's symbol for each subword id, and the subword's share of the symbol's uses.
-
-    Subwords are dealt to the symbols in the order of their frequency, so no two common ones share a symbol.
-    """
+    """Each subword id's own symbol in the network: its rank by frequency. `symbol_counts` are never 0."""
 
     symbol_of: np.ndarray
-    log_share: np.ndarray
     symbol_counts: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, symbols: int) -> "Alphabet":
-        counts = counts + UNSEEN_COUNT
-        symbol_of = (np.argsort(np.argsort(-counts, kind="stable")) % symbols).astype(np.min_scalar_type(symbols))
-        totals = np.bincount(symbol_of, counts, symbols)
-        return cls(symbol_of, np.log(counts / totals[symbol_of]).astype(np.float32), totals)
+    def from_counts(cls, counts: np.ndarray) -> "Alphabet":
+        by_rank = np.argsort(-counts, kind="stable")
+        return cls(np.argsort(by_rank).astype(np.min_scalar_type(len(counts))), counts[by_rank] + UNSEEN_COUNT)
 
     @property
     def end(self) -> int:
@@ -70,22 +63,17 @@ class Alphabet:
     def symbols(self, ids: np.ndarray) -> np.ndarray:
         return self.symbol_of.take(ids)
 
-    def pairs(self, symbols: np.ndarray) -> np.ndarray:
-        """A number for each position's symbol together with the one before it. Texts start after an end."""
-        return np.roll(symbols, 1) * np.uint32(len(self.symbol_counts)) + symbols
-
     def windows(self, symbols: np.ndarray, lengths: np.ndarray, shape: Architecture) -> Windows:
         return Windows.over(symbols, lengths, self.symbol_of[self.end], shape)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network, and each symbol's log share of its class after each other symbol, by `Alphabet.pairs`."""
+    """The network, and the symbols by which it knows the subwords."""
 
     shape: Architecture
     weights: Weights
     alphabet: Alphabet
-    log_class_share: np.ndarray
 
     def log10_probabilities(self, packed: pa.Array) -> np.ndarray:
         """The log10 probability of each whole encoded text. Every id, the end included, is scored once."""
@@ -96,10 +84,8 @@ class LanguageModel:
         symbols = self.alphabet.symbols(ids)
         windows = self.alphabet.windows(symbols, lengths, self.shape)
         batches = (windows[start : start + WINDOWS_PER_BATCH] for start in range(0, len(windows), WINDOWS_PER_BATCH))
-        classes = np.concatenate([Prediction(self.weights, self.shape, batch).log_probabilities() for batch in batches])
-        members = self.alphabet.log_share.take(ids) + self.log_class_share.take(self.alphabet.pairs(symbols))
-        starts = np.cumsum(lengths) - lengths
-        return np.bincount(windows.text_no, classes) + np.add.reduceat(members, starts, dtype=np.float64)
+        scores = np.concatenate([Prediction(self.weights, self.shape, batch).log_probabilities() for batch in batches])
+        return np.bincount(windows.text_no, scores)
 
 
 def fit_language_model(
@@ -107,25 +93,23 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from all rows of a stored table of packed `ids`, their size in `bytes` and a random `draw` below 1.
 
-    `end` is the last id of the vocabulary. Without rows, the model finds all subwords equally likely. Reruns agree
-    if the table is partitioned alike; otherwise the copies see other batches and the weights differ a little.
+    `end` is the last id of the vocabulary, and sets the number of symbols. Without rows, the model finds all
+    subwords equally likely. Reruns agree if the table is partitioned alike; otherwise the copies see other batches
+    and the weights differ a little.
     """
     total = encoded.agg(F.sum("bytes")).first()[0]
     partitions = encoded.select("ids").rdd.getNumPartitions()
 
-    def histogram(cells_of, cells: int) -> np.ndarray:
-        def count(batch: pa.RecordBatch) -> np.ndarray:
-            return sum(np.bincount(cells_of(ids), minlength=cells) for ids, _ in _chunks(batch["ids"], end))
-
-        return summarize(encoded.select("ids"), partitions, count, np.add) if total else np.zeros(cells)
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(np.bincount(ids, minlength=end + 1) for ids, _ in _chunks(batch["ids"], end))
 
-    alphabet = Alphabet.from_counts(histogram(lambda ids: ids, end + 1), shape.symbols)
-    by_class = alphabet.symbol_counts.reshape(-1, shape.classes)
-    followers = histogram(lambda ids: alphabet.pairs(alphabet.symbols(ids)), shape.symbols**2)
-    followers = followers.reshape(shape.symbols, *by_class.shape) + BACKOFF_COUNT * by_class / by_class.sum(axis=0)
-    log_class_share = np.log(followers / followers.sum(axis=1, keepdims=True)).astype(np.float32).ravel()
+    counts = summarize(encoded.select("ids"), partitions, count, np.add) if total else np.zeros(end + 1)
+    alphabet = Alphabet.from_counts(counts)
+    shape = replace(shape, symbols=end + 1, classes=min(shape.classes, end + 1))
+    class_counts = np.bincount(np.arange(shape.symbols) % shape.classes, alphabet.symbol_counts)
+    weights = shape.initial_weights(class_counts, schedule.seed)
+    weights["branches"][-1] = shape.tree.log_odds(alphabet.symbol_counts)
 
-    weights = shape.initial_weights(by_class.sum(axis=0), schedule.seed)
     place = F.greatest(F.col("draw") * ((total or 0) / schedule.first_round_bytes), F.lit(1.0))
     in_rounds = encoded.withColumn("round_no", F.ceil(F.log(float(schedule.growth), place)))
     for (round_no,) in sorted(in_rounds.select("round_no").distinct().collect()):
@@ -135,7 +119,7 @@ def fit_language_model(
         train = partial(_train_copy, weights, alphabet, shape, schedule, round_no)
         steps, *sums = summarize(texts.select("ids"), partitions if round_no else 1, train)
         weights = {name: (values / steps).astype(np.float32) for name, values in zip(weights, sums)}
-    return LanguageModel(shape, weights, alphabet, log_class_share)
+    return LanguageModel(shape, weights, alphabet)
 
 
 def _chunks(packed: pa.Array, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -157,4 +141,4 @@ def _train_copy(
             for rows in shuffled:
                 trainer.step(windows[rows], rate * (1 - done / texts))
                 done += len(lengths) / len(shuffled)
-    return trainer.steps, *(trainer.steps * values.astype(np.float64) for values in trainer.weights.values())
+    return trainer.steps, *(trainer.steps * values for values in trainer.weights.values())
