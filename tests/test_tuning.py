@@ -6,6 +6,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifica
 from tests.support import frame, rank_auc, read_export, table_of
 from trialtide.learning import estimators, tuning
 from trialtide.learning.ensembles import score_first_trees
+from trialtide.learning.shallow_forests import nested_depths, shallower_forests
 from trialtide.learning.training_set import TrainingSet, fit_vectors, predict, unit_range
 from trialtide.plans import model_selection
 
@@ -67,6 +68,30 @@ def test_a_middle_depth_is_scored_by_a_real_fit(training):
         assert searched.loc[(3, fold), "fold_roc_auc"] == pytest.approx(expected)
 
 
+def test_a_cut_forest_is_the_one_that_a_fit_gives(spark, training):
+    rows, depths = training.balanced().rows, (5, 2, 0)
+    deep = fit_vectors(estimators.forest(20, 7, 3), rows)
+    for depth, cut in zip(depths, shallower_forests(spark, deep, depths), strict=True):
+        fitted = fit_vectors(estimators.forest(20, depth, 3), rows)
+        assert cut.toDebugString.splitlines()[1:] == fitted.toDebugString.splitlines()[1:]
+        assert predict(cut, rows, ["user_uid"]).collect() == predict(fitted, rows, ["user_uid"]).collect()
+
+
+def test_depths_share_a_fit_only_while_a_level_takes_one_pass(training, monkeypatch):
+    assert nested_depths(estimators.forest(150), (1, 5, 9, 13), features=68) == [9, 5, 1]
+    assert nested_depths(estimators.boosted(), (1, 2), features=68) == []
+    fitted = []
+
+    def recording(estimator, rows):
+        fitted.append(estimator.getMaxDepth())
+        return fit_vectors(estimator, rows)
+
+    monkeypatch.setattr(tuning, "fit_vectors", recording)
+    results = tuning.grid_search(training, estimators.forest(4), {"max_depth": (2, 3)}, folds=2)
+    assert fitted == [3, 3]
+    assert sorted(results.select("max_depth", "fold_no").collect()) == [(2, 0), (2, 1), (3, 0), (3, 1)]
+
+
 def test_any_estimator_can_be_searched_by_auc(training):
     grid = {"regParam": (0.001, 10.0)}
     results = tuning.grid_search(training, LogisticRegression(elasticNetParam=1.0), grid, "roc_auc", folds=2)
