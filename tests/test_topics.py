@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from tests.support import frame, run_sql, table_of
+from trialtide.learning import factorization
 from trialtide.learning.factorization import factorize
 from trialtide.plans import topics
 from trialtide.plans.topics_sql import COURSE_TFIDF
@@ -63,6 +64,25 @@ def test_both_solvers_take_the_same_steps_on_the_sample_catalogue(spark, sample_
         np.testing.assert_allclose(*(np.stack(frame(f, f.columns[0])["weights"]) for f in pair), atol=1e-9)
 
 
+def test_only_the_cells_of_terms_that_do_not_fit_are_joined(cluster_like, monkeypatch):
+    rng, joined, lookup_join = np.random.default_rng(5), [], factorization.lookup_join
+    cells = [(row, f"common{term}") for row in range(40) for term in range(6)]
+    cells += [(row, f"rare{row // 2}") for row in range(34, 42)]
+    matrix = pd.DataFrame(cells, columns=["document", "term"]).assign(value=rng.uniform(1, 2, len(cells)))
+    table = table_of(cluster_like, matrix)
+
+    def recording(facts, *rest):
+        joined.append(facts.count())
+        return lookup_join(facts, *rest)
+
+    shared = factorize(table, 2, max_iterations=2)
+    monkeypatch.setattr(factorization, "lookup_join", recording)
+    mixed = factorize(table, 2, max_iterations=2, max_shared_weights=14)
+    assert joined == [len(cells), 8, 8, 8]
+    for pair in ((shared.documents, mixed.documents), (shared.terms, mixed.terms)):
+        np.testing.assert_allclose(*(np.stack(frame(f, f.columns[0])["weights"]) for f in pair), atol=1e-9)
+
+
 @pytest.mark.parametrize(("folder", "courses"), [("awkward_dir", 30), ("empty_dir", 0)])
 def test_more_topics_than_the_texts_can_fill(spark, request, folder, courses):
     result = topics.course_topics(spark, request.getfixturevalue(folder)).collect()

@@ -2,29 +2,32 @@
 
 Absent cells count as 0, which Spark's ALS would ignore. The two factors are solved in turn, each
 row by coordinate descent (Cichocki and Phan 2009); a row needs only its own cells and the other
-factor's small Gram matrix. While the term factor is small enough to send to every task, an
-iteration is one pass without a shuffle. Beyond that, both factors are tables and meet by joins.
+factor's small Gram matrix. Documents stay in their partitions, and the weights of as many terms as
+fit are sent to every task. Those of any further terms, the rarest, are a table and are joined, so an
+iteration shuffles their few cells and never the matrix.
 """
 
 import logging
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialtide.domain import DEFAULT_SEED
 from trialtide.learning.arrays import as_lists, as_matrix, summarize
 from trialtide.operators.joins import lookup_join
-from trialtide.runtime import cached, in_fixed_order, partitions_for, stored
+from trialtide.runtime import cached, checkpointed, partitions_for, stored
 
-# The largest term factor, in numbers, that is sent to every task: 16 MB.
+# The largest part of the term factor, in numbers, that is sent to every task: 16 MB.
 MAX_SHARED_WEIGHTS = 2_000_000
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-4
 _SWEEPS = 25
+_WEIGHTS = "array<double>"
 
 log = logging.getLogger(__name__)
 
@@ -50,15 +53,19 @@ def factorize(
     a warning after `max_iterations`. `max_shared_weights` decides how the factors meet, not the result.
     """
     cells = stored(cells)
-    size, terms, squares = cells.selectExpr("count(*)", "count(DISTINCT term)", "sum(value * value)").first()
+    size, squares = cells.selectExpr("count(*)", "sum(value * value)").first()
     draws = f"transform(sequence(1, {rank}), topic -> pmod(xxhash64(term, topic, {seed}), 1000003) / 1000003)"
-    start = cells.select("term").distinct().withColumn("weights", F.expr(draws))
+    start = F.expr(draws).alias("weights")
     if not size:
-        return Factors(cells.select("document", F.expr(draws).alias("weights")), start)
-
-    layout = _SharedTerms if terms * rank <= max_shared_weights else _JoinedTerms
-    solver = layout(cells, start, rank, partitions_for(size, min_rows_per_task=20_000))
-    with cached(solver.matrix):
+        return Factors(cells.select("document", start), cells.select("term", start))
+
+    terms = stored(cells.groupBy("term").agg(F.count("*").alias("uses")))
+    rare_uses = _most_uses_left_out(terms, max_shared_weights // rank)
+    is_rare, partitions = F.col("uses") <= rare_uses, partitions_for(size, min_rows_per_task=20_000)
+    common, rare = (terms.where(side).select("term", start) for side in (~is_rare, is_rare))
+    layout = (cells, common, rank, partitions)
+    solver = _PartlyJoinedTerms(*layout, rare) if rare_uses else _SharedTerms(*layout)
+    with solver.matrix_in_place():
         explained = 0.0
         for _ in range(max_iterations):
             before, explained = explained, solver.iterate()
@@ -69,6 +76,17 @@ def factorize(
     return solver.factors()
 
 
+def _most_uses_left_out(terms: DataFrame, room: int) -> int:
+    """The least number of `uses` that at most `room` terms exceed; 0 if all terms fit.
+
+    A matrix of n cells has fewer than the root of 2n different numbers of uses.
+    """
+    for uses, count in sorted(terms.groupBy("uses").count().collect(), reverse=True):
+        if (room := room - count) < 0:
+            return uses
+    return 0
+
+
 def _solve(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
     """For each row b of `products`, the x >= 0 that minimises x.gram.x - 2 x.b."""
     weights, targets = np.zeros(products.shape[::-1]), np.ascontiguousarray(products.T)
@@ -84,12 +102,14 @@ def _unit_scale(gram: np.ndarray) -> np.ndarray:
     return 1 / np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1))
 
 
-def _document_weights(batch: pa.RecordBatch, by_topic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A batch's best document weights, and its matrix's transpose times those weights."""
+def _document_weights(batch: pa.RecordBatch, by_topic: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A batch's best document weights, and the transpose of its shared terms' cells times those weights."""
     document = batch["cells"].value_parent_indices().to_numpy()
     term, value = (field.to_numpy() for field in batch["cells"].flatten().flatten())
-    products = [np.bincount(document, value * topic[term], len(batch)) for topic in by_topic]
-    weights = _solve(np.column_stack(products), by_topic @ by_topic.T)
+    products = np.column_stack([np.bincount(document, value * topic[term], len(batch)) for topic in by_topic])
+    if "rare_products" in batch.column_names:
+        products = products + as_matrix(batch["rare_products"])
+    weights = _solve(products, gram)
     back = [np.bincount(term, value * topic[document], by_topic.shape[1]) for topic in weights.T]
     return weights, np.column_stack(back)
 
@@ -98,74 +118,124 @@ class _SharedTerms:
     """Documents stay in their partitions, and the term factor travels with the tasks."""
 
     def __init__(self, cells: DataFrame, start: DataFrame, rank: int, partitions: int):
-        self._spark, self._partitions = cells.sparkSession, partitions
+        self._spark, self._rank, self._partitions = cells.sparkSession, rank, partitions
         factor = start.toArrow().sort_by("term")
-        self._terms, self._by_topic = factor["term"], as_matrix(factor["weights"]).T.copy()
+        self._terms = factor["term"]
+        self._by_topic = as_matrix(factor["weights"]).T.copy() if len(factor) else np.empty((rank, 0))
+        self._term_gram = self._by_topic @ self._by_topic.T
         numbers = self._spark.createDataFrame(pa.table({"term": self._terms, "at": np.arange(len(factor))}))
+        self._matrix = self._by_document(lookup_join(cells, numbers, ["term"], "left"))
+
+    def _by_document(self, cells: DataFrame) -> DataFrame:
         row = F.sort_array(F.collect_list(F.struct("at", "value"))).alias("cells")
-        documents = lookup_join(cells, numbers, ["term"]).groupBy("document").agg(row)
-        self.matrix = in_fixed_order(documents, partitions, "document")
+        documents = cells.repartition(self._partitions, "document").groupBy("document").agg(row)
+        return checkpointed(documents.sortWithinPartitions("document"))
+
+    @contextmanager
+    def matrix_in_place(self) -> Iterator[None]:
+        """Keep the matrix on the executors. Spark plans with a cached table's partitioning once it is filled."""
+        with cached(self._matrix) as matrix:
+            matrix.count()
+            yield
 
     def iterate(self) -> float:
         """Improve both factors, and return the summed squares of their product."""
-        by_topic = self._by_topic
-
-        def sums(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            weights, products = _document_weights(batch, by_topic)
-            return products, weights.T @ weights
-
-        products, document_gram = summarize(self.matrix, self._partitions, sums)
-        by_topic = _solve(products, document_gram).T
+        by_topic, document_gram = self._best_shared_terms(self._matrix)
         term_gram = by_topic @ by_topic.T
         self._by_topic = by_topic * _unit_scale(term_gram)[:, None]
+        self._term_gram = self._by_topic @ self._by_topic.T
         return float((document_gram * term_gram).sum())
 
     def factors(self) -> Factors:
         """The term factor, and the best document weights for it."""
-        by_topic = self._by_topic
+        return Factors(self._best_documents(self._matrix, "document"), self._shared_terms())
+
+    def _best_shared_terms(self, documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """The shared terms' best weights for the best document weights, and the Gram matrix of the latter."""
+        by_topic, term_gram = self._by_topic, self._term_gram
+
+        def sums(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            weights, products = _document_weights(batch, by_topic, term_gram)
+            return products, weights.T @ weights
+
+        products, document_gram = summarize(documents, self._partitions, sums)
+        return _solve(products, document_gram).T, document_gram
+
+    def _best_documents(self, documents: DataFrame, kept: str) -> DataFrame:
+        by_topic, term_gram = self._by_topic, self._term_gram
 
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                weights = as_lists(_document_weights(batch, by_topic)[0])
-                yield pa.record_batch({"document": batch["document"], "weights": weights})
+                weights = as_lists(_document_weights(batch, by_topic, term_gram)[0])
+                yield pa.record_batch({kept: batch[kept], "weights": weights})
 
-        schema = f"document {dict(self.matrix.dtypes)['document']}, weights array<double>"
-        terms = pa.table({"term": self._terms, "weights": as_lists(by_topic.T)})
-        return Factors(self.matrix.mapInArrow(weigh, schema), self._spark.createDataFrame(terms))
+        return documents.mapInArrow(weigh, documents.select(kept, F.lit(None).cast(_WEIGHTS).alias("weights")).schema)
 
+    def _shared_terms(self) -> DataFrame:
+        return self._spark.createDataFrame(pa.table({"term": self._terms, "weights": as_lists(self._by_topic.T)}))
 
-class _JoinedTerms:
-    """Both factors are tables, so the vocabulary can have any size."""
 
-    def __init__(self, cells: DataFrame, start: DataFrame, rank: int, partitions: int):
-        self.matrix, self._rank, self._partitions = cells, rank, partitions
-        self._terms = stored(start)
-        self._term_gram = self._gram(self._terms)
+class _PartlyJoinedTerms(_SharedTerms):
+    """The weights of the `rare` terms are a table, so the vocabulary can have any size."""
+
+    def __init__(self, cells: DataFrame, start: DataFrame, rank: int, partitions: int, rare: DataFrame):
+        super().__init__(cells, start, rank, partitions)
+        self._rare_cells = stored(self._rows.select("document", F.inline("rare_cells")))
+        self._rare_terms, self._rare_scale = stored(rare), np.ones(rank)
+        self._term_gram = self._term_gram + self._gram(self._rare_terms)
+
+    def _by_document(self, cells: DataFrame) -> DataFrame:
+        def listed(key: str, chosen: Column) -> Column:
+            return F.sort_array(F.collect_list(F.when(chosen, F.struct(key, "value"))))
+
+        row = listed("at", F.isnotnull("at")).alias("cells"), listed("term", F.isnull("at")).alias("rare_cells")
+        self._rows = stored(cells.groupBy("document").agg(*row))
+        return self._rows.repartition(self._partitions, "document").sortWithinPartitions("document")
 
     def iterate(self) -> float:
         """Improve both factors, and return the summed squares of their product."""
-        documents = self._best("document", self._terms, self._term_gram)
-        document_gram = self._gram(documents)
-        terms = self._best("term", documents, document_gram)
-        term_gram = self._gram(terms)
-        scale = _unit_scale(term_gram)
-        self._terms = terms.withColumn("weights", F.zip_with("weights", F.lit(scale), lambda w, s: w * s))
-        self._term_gram = term_gram * np.outer(scale, scale)
+        with cached(self._rare_products()) as products:
+            products.count()
+            documents = self._matrix_with(products)
+            by_topic, document_gram = self._best_shared_terms(documents.drop("rare_cells"))
+            holders = self._best_documents(documents.where(F.size("rare_cells") > 0), "rare_cells")
+            self._rare_terms = self._best_rare_terms(holders, document_gram)
+        term_gram = by_topic @ by_topic.T + self._gram(self._rare_terms)
+        self._rare_scale = scale = _unit_scale(term_gram)
+        self._by_topic, self._term_gram = by_topic * scale[:, None], term_gram * np.outer(scale, scale)
         return float((document_gram * term_gram).sum())
 
     def factors(self) -> Factors:
         """The term factor, and the best document weights for it."""
-        return Factors(self._best("document", self._terms, self._term_gram), self._terms)
+        documents = self._matrix_with(self._rare_products()).drop("rare_cells")
+        terms = self._shared_terms().unionByName(self._scaled_rare_terms())
+        return Factors(self._best_documents(documents, "document"), terms)
+
+    def _scaled_rare_terms(self) -> DataFrame:
+        scaled = F.zip_with("weights", F.lit(self._rare_scale), lambda weight, scale: weight * scale)
+        return self._rare_terms.withColumn("weights", scaled)
+
+    def _summed_products(self) -> Column:
+        return F.expr(f"array({', '.join(f'sum(value * weights[{topic}])' for topic in range(self._rank))})")
+
+    def _rare_products(self) -> DataFrame:
+        """Each document's rare cells times their terms' weights, partitioned like the matrix."""
+        joined = lookup_join(self._rare_cells, self._scaled_rare_terms(), ["term"])
+        by_document = joined.repartition(self._partitions, "document").groupBy("document")
+        return by_document.agg(self._summed_products().alias("rare_products"))
+
+    def _matrix_with(self, products: DataFrame) -> DataFrame:
+        joined = self._matrix.join(products.hint("merge"), "document", "left")
+        return joined.withColumn("rare_products", F.coalesce("rare_products", F.array_repeat(F.lit(0.0), self._rank)))
 
-    def _best(self, side: str, other: DataFrame, gram: np.ndarray) -> DataFrame:
-        @F.arrow_udf("array<double>")
+    def _best_rare_terms(self, holders: DataFrame, document_gram: np.ndarray) -> DataFrame:
+        @F.arrow_udf(_WEIGHTS)
         def solve(products: pa.Array) -> pa.Array:
-            return as_lists(_solve(as_matrix(products), gram))
+            return as_lists(_solve(as_matrix(products), document_gram))
 
-        sums = ", ".join(f"sum(value * weights[{topic}])" for topic in range(self._rank))
-        joined = lookup_join(self.matrix, other, other.columns[:1])
-        products = joined.groupBy(side).agg(F.expr(f"array({sums}) AS products"))
-        return stored(products.select(side, solve("products").alias("weights")))
+        by_term = holders.select("weights", F.inline("rare_cells")).groupBy("term")
+        products = by_term.agg(self._summed_products().alias("products"))
+        return stored(products.select("term", solve("products").alias("weights")))
 
     def _gram(self, factor: DataFrame) -> np.ndarray:
         def gram(batch: pa.RecordBatch) -> np.ndarray:
