@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.support import distances, frame, read_export, run_side_by_side, run_sql, standardize, table_of
+from trialtide.learning import kmeans
 from trialtide.learning.kmeans import fit_kmeans
 from trialtide.learning.silhouette import mean_silhouettes
 from trialtide.learning.training_set import TrainingSet
@@ -163,3 +164,23 @@ def test_fewer_distinct_points_than_clusters(spark):
     clustering = fit_kmeans(training, [4])[4]
     assert sorted(clustering.sizes) == [1, 8]
     assert mean_silhouettes(training, [clustering]) == [pytest.approx(8 / 9)]
+
+
+def test_moved_points_are_counted_only_for_runs_that_may_settle(spark, monkeypatch):
+    points = pd.DataFrame(np.random.default_rng(5).lognormal(size=(300, 2)), columns=["x", "y"])
+    users = table_of(spark, points.assign(user_uid=points.index, success=np.int32(0)))
+    training, regroup, counted = TrainingSet.of(users, ["x", "y"], scaling=None), kmeans.Points.regroup, []
+
+    def recording(self, anchor_sets, previous_sets):
+        counted[-1] += sum(anchors is not previous for anchors, previous in zip(anchor_sets, previous_sets))
+        return regroup(self, anchor_sets, previous_sets)
+
+    def anchors():
+        counted.append(0)
+        return fit_kmeans(training, [3], restarts=3)[3].anchors
+
+    monkeypatch.setattr(kmeans.Points, "regroup", recording)
+    sparing = anchors()
+    monkeypatch.setattr(kmeans.Clustering, "may_settle", True)
+    np.testing.assert_array_equal(sparing, anchors())
+    assert counted[0] < counted[1] / 2
