@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up_corpus import ODD_TEXTS, awkward_rows, documents, lower_words, prose, with_clashes
+from trialtide.learning.arrays import FAN_IN, few_tasks
 from trialtide.llm.attention import Adam, Architecture, Prediction, Windows, exponential
 from trialtide.llm.batches import Words
 from trialtide.llm.language_model import Schedule, fit_language_model
@@ -136,6 +137,25 @@ def test_rounds_of_averaged_copies_give_a_distribution_over_texts(spark):
     assert (10 ** model.log10_probabilities(pa.array(sorted(set(texts))))).sum() > 0.9
 
 
+def test_a_round_sends_one_copy_per_task_and_learns_the_same(spark, monkeypatch):
+    context, partitions = spark.sparkContext, 2 * max(FAN_IN, spark.sparkContext.defaultParallelism)
+    encoded = spark.range(3200, numPartitions=partitions).selectExpr(
+        "unhex(format_string('%02x%02x0b', id % 5, id % 5 + 5)) AS ids", "3 AS bytes", "id * 37 % 3200 / 3200 AS draw"
+    )
+
+    def weights():
+        return fit_language_model(encoded, 11, TINY, Schedule(4800, 1, 16, growth=2)).weights
+
+    found, tracker = weights(), context.statusTracker()
+    last_round = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
+    tasks = [tracker.getStageInfo(stage).numTasks for stage in last_round]
+    assert max(tasks) == few_tasks(partitions, context.defaultParallelism) <= partitions / 2
+
+    monkeypatch.setattr("trialtide.llm.language_model.few_tasks", lambda partitions, _: partitions)
+    for name, values in weights().items():
+        np.testing.assert_allclose(found[name], values, atol=1e-5)
+
+
 def test_word_scores_are_exact_and_held_out_texts_teach_nothing(spark, vocabulary):
     rng = random.Random(4)
     rows = [*((no, prose(rng, 60, "bd").title()) for no in range(150)), (151, "y" * 70_000 + " z"), *awkward_rows()]

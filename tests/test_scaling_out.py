@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows
-from trialtide.learning.arrays import FAN_IN, summarize
+from trialtide.learning.arrays import FAN_IN, few_tasks, summarize
 from trialtide.operators import features, joins
 from trialtide.operators.ordered import number_rows, running_totals
 from trialtide.plans import courses, viewing
@@ -86,6 +86,19 @@ def test_summaries_are_merged_through_a_tree(spark):
     assert (count, total) == (900, sum(range(100, 1000)))
 
 
+def test_fewer_tasks_summarize_the_same_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    table = session.range(1000, numPartitions=FAN_IN + 3).where("id > 99")
+
+    def batches(tasks):
+        return summarize(table, FAN_IN + 3, lambda batch: ([batch.to_pydict()],), tasks=tasks)
+
+    assert batches(4) == batches(None)
+    assert [few_tasks(partitions, cores=6) for partitions in (5, 40, 1600)] == [5, 12, 100]
+    assert few_tasks(1600, cores=400) == 400
+
+
 def test_tasks_stay_bounded_however_large_the_table():
     assert partitions_for(0) == 1
     assert all(size / partitions_for(size) <= MAX_ROWS_PER_TASK for size in (10**n for n in range(13)))

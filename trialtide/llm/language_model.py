@@ -5,7 +5,8 @@ over a whole vocabulary would cost thousands of times more than the attention, s
 probabilities of all subwords always sum to 1.
 
 Training is local SGD: in each round, every batch trains its own copy of the weights, and the copies are averaged.
-Rounds grow geometrically, so their number follows the logarithm of the corpus.
+Rounds grow geometrically, so their number follows the logarithm of the corpus. A copy takes megabytes however little
+text it saw, so a task adds up those of several partitions before it sends one sum.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialtide.learning.arrays import summarize
+from trialtide.learning.arrays import few_tasks, summarize
 from trialtide.llm.attention import Adam, Architecture, Prediction, Weights, Windows
 from trialtide.llm.batches import slices_by_weight
 from trialtide.llm.subwords import unpack_ids
@@ -99,11 +100,12 @@ def fit_language_model(
     """
     total = encoded.agg(F.sum("bytes")).first()[0]
     partitions = encoded.select("ids").rdd.getNumPartitions()
+    tasks = few_tasks(partitions, encoded.sparkSession.sparkContext.defaultParallelism)
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         return sum(np.bincount(ids, minlength=end + 1) for ids, _ in _chunks(batch["ids"], end))
 
-    counts = summarize(encoded.select("ids"), partitions, count, np.add) if total else np.zeros(end + 1)
+    counts = summarize(encoded.select("ids"), partitions, count, np.add, tasks) if total else np.zeros(end + 1)
     alphabet = Alphabet.from_counts(counts)
     shape = replace(shape, symbols=end + 1, classes=min(shape.classes, end + 1))
     class_counts = np.bincount(np.arange(shape.symbols) % shape.classes, alphabet.symbol_counts)
@@ -117,7 +119,7 @@ def fit_language_model(
         if round_no == 0:
             texts = texts.repartition(1).sortWithinPartitions("draw")
         train = partial(_train_copy, weights, alphabet, shape, schedule, round_no)
-        steps, *sums = summarize(texts.select("ids"), partitions if round_no else 1, train)
+        steps, *sums = summarize(texts.select("ids"), partitions if round_no else 1, train, tasks=tasks)
         weights = {name: (values / steps).astype(np.float32) for name, values in zip(weights, sums)}
     return LanguageModel(shape, weights, alphabet)
 
