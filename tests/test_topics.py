@@ -2,9 +2,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import frame, run_sql, table_of
+from tests.support import frame, plan_of, run_sql, table_of
 from trialtide.learning import factorization
+from trialtide.learning.arrays import FAN_IN
 from trialtide.learning.factorization import factorize
+from trialtide.operators.text import tfidf
 from trialtide.plans import topics
 from trialtide.plans.topics_sql import COURSE_TFIDF
 
@@ -83,6 +85,31 @@ def test_only_the_cells_of_terms_that_do_not_fit_are_joined(cluster_like, monkey
         np.testing.assert_allclose(*(np.stack(frame(f, f.columns[0])["weights"]) for f in pair), atol=1e-9)
 
 
+def test_a_matrix_with_joined_terms_is_neither_written_nor_shuffled_again(spark, monkeypatch):
+    cells = spark.range(60).selectExpr("id div 3 AS document", "string(if(id % 3 = 0, id, id % 3)) AS term", "1D value")
+    written, store = [], factorization.stored
+
+    def recording(table):
+        written.extend(table.columns)
+        return store(table)
+
+    monkeypatch.setattr(factorization, "stored", recording)
+    documents = factorize(cells, 2, max_iterations=1, max_shared_weights=4).documents
+    assert "cells" not in written and "Exchange" not in plan_of(documents) and documents.count() == 20
+
+
+def test_term_factors_are_shuffled_only_from_full_tasks():
+    assert [factorization._partitions_for_cells(10**n) for n in (5, 7, 9)] == [3, FAN_IN, 250]
+
+
+def test_a_small_vocabulary_is_broadcast_however_many_counts_there_are(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    cells = session.range(50_000).selectExpr("xxhash64(id) AS key", "string(id % 7) AS term", "1L AS term_count")
+    cells.write.parquet(path := str(tmp_path / "counts"))
+    assert "_slices" not in plan_of(tfidf(session.read.parquet(path), "key", cells))
+
+
 @pytest.mark.parametrize(("folder", "courses"), [("awkward_dir", 30), ("empty_dir", 0)])
 def test_more_topics_than_the_texts_can_fill(spark, request, folder, courses):
     result = topics.course_topics(spark, request.getfixturevalue(folder)).collect()

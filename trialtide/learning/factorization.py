@@ -8,6 +8,7 @@ iteration shuffles their few cells and never the matrix.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,12 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialtide.domain import DEFAULT_SEED
-from trialtide.learning.arrays import as_lists, as_matrix, summarize
+from trialtide.learning.arrays import FAN_IN, as_lists, as_matrix, summarize
 from trialtide.operators.joins import lookup_join
 from trialtide.runtime import cached, checkpointed, partitions_for, stored
 
 # The largest part of the term factor, in numbers, that is sent to every task: 16 MB.
 MAX_SHARED_WEIGHTS = 2_000_000
+MAX_CELLS_PER_TASK = 4_000_000
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-4
 _SWEEPS = 25
@@ -61,7 +63,7 @@ def factorize(
 
     terms = stored(cells.groupBy("term").agg(F.count("*").alias("uses")))
     rare_uses = _most_uses_left_out(terms, max_shared_weights // rank)
-    is_rare, partitions = F.col("uses") <= rare_uses, partitions_for(size, min_rows_per_task=20_000)
+    is_rare, partitions = F.col("uses") <= rare_uses, _partitions_for_cells(size)
     common, rare = (terms.where(side).select("term", start) for side in (~is_rare, is_rare))
     layout = (cells, common, rank, partitions)
     solver = _PartlyJoinedTerms(*layout, rare) if rare_uses else _SharedTerms(*layout)
@@ -73,7 +75,13 @@ def factorize(
                 break
         else:
             log.warning("the factorisation was still improving after %d iterations", max_iterations)
-    return solver.factors()
+        return solver.factors()
+
+
+def _partitions_for_cells(cells: int) -> int:
+    """Beyond `FAN_IN` tasks, each shuffles a whole term factor per iteration, so only full tasks are added."""
+    unshuffled = min(partitions_for(cells, min_rows_per_task=20_000), FAN_IN)
+    return max(unshuffled, math.ceil(cells / MAX_CELLS_PER_TASK))
 
 
 def _most_uses_left_out(terms: DataFrame, room: int) -> int:
@@ -124,7 +132,7 @@ class _SharedTerms:
         self._by_topic = as_matrix(factor["weights"]).T.copy() if len(factor) else np.empty((rank, 0))
         self._term_gram = self._by_topic @ self._by_topic.T
         numbers = self._spark.createDataFrame(pa.table({"term": self._terms, "at": np.arange(len(factor))}))
-        self._matrix = self._by_document(lookup_join(cells, numbers, ["term"], "left"))
+        self._matrix = self._by_document(lookup_join(cells, stored(numbers), ["term"], "left"))
 
     def _by_document(self, cells: DataFrame) -> DataFrame:
         row = F.sort_array(F.collect_list(F.struct("at", "value"))).alias("cells")
@@ -180,7 +188,6 @@ class _PartlyJoinedTerms(_SharedTerms):
 
     def __init__(self, cells: DataFrame, start: DataFrame, rank: int, partitions: int, rare: DataFrame):
         super().__init__(cells, start, rank, partitions)
-        self._rare_cells = stored(self._rows.select("document", F.inline("rare_cells")))
         self._rare_terms, self._rare_scale = stored(rare), np.ones(rank)
         self._term_gram = self._term_gram + self._gram(self._rare_terms)
 
@@ -188,9 +195,17 @@ class _PartlyJoinedTerms(_SharedTerms):
         def listed(key: str, chosen: Column) -> Column:
             return F.sort_array(F.collect_list(F.when(chosen, F.struct(key, "value"))))
 
+        cells = cells.withColumn("term", F.when(F.isnull("at"), F.col("term")))
         row = listed("at", F.isnotnull("at")).alias("cells"), listed("term", F.isnull("at")).alias("rare_cells")
-        self._rows = stored(cells.groupBy("document").agg(*row))
-        return self._rows.repartition(self._partitions, "document").sortWithinPartitions("document")
+        documents = cells.repartition(self._partitions, "document").groupBy("document").agg(*row)
+        return documents.sortWithinPartitions("document")
+
+    @contextmanager
+    def matrix_in_place(self) -> Iterator[None]:
+        """Keep the matrix on the executors. All steps read it there, so it is shuffled once and never written."""
+        with super().matrix_in_place():
+            self._rare_cells = stored(self._matrix.select("document", F.inline("rare_cells")))
+            yield
 
     def iterate(self) -> float:
         """Improve both factors, and return the summed squares of their product."""
@@ -209,7 +224,7 @@ class _PartlyJoinedTerms(_SharedTerms):
         """The term factor, and the best document weights for it."""
         documents = self._matrix_with(self._rare_products()).drop("rare_cells")
         terms = self._shared_terms().unionByName(self._scaled_rare_terms())
-        return Factors(self._best_documents(documents, "document"), terms)
+        return Factors(stored(self._best_documents(documents, "document")), terms)
 
     def _scaled_rare_terms(self) -> DataFrame:
         scaled = F.zip_with("weights", F.lit(self._rare_scale), lambda weight, scale: weight * scale)

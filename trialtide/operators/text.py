@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trialtide.functions.numeric import ratio_or_zero, sum_or_zero
 from trialtide.functions.text import TERM, WORD, tokens
 from trialtide.operators.joins import lookup_join
+from trialtide.runtime import stored
 
 SENTIMENT_SCORES = ("neg", "neu", "pos", "compound")
 
@@ -29,9 +30,10 @@ def term_counts(documents: DataFrame, key: str, html: str, lexicon: DataFrame) -
 def tfidf(counts: DataFrame, key: str, documents: DataFrame) -> DataFrame:
     """Add `doc_count` and a smoothed TF-IDF `weight` of unit length per document to `term_counts`.
 
-    The vocabulary is a table like any other, so it needs no cap. `counts` is read twice.
+    The vocabulary is a table like any other, so it needs no cap. It is stored, since Spark would take it
+    to be as large as `counts` and shuffle those to join it. `counts` is read twice.
     """
-    doc_counts = counts.groupBy("term").agg(F.count("*").alias("doc_count"))
+    doc_counts = stored(counts.groupBy("term").agg(F.count("*").alias("doc_count")))
     corpus_size = documents.agg(F.count("*")).scalar()
     rarity = F.log((1 + corpus_size) / (1 + F.col("doc_count"))) + 1
     raw = lookup_join(counts, doc_counts, ["term"]).withColumn("raw", F.col("term_count") * rarity)
