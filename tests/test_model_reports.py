@@ -9,7 +9,8 @@ import pytest
 
 from tests.made_up_tables import start, write_warehouse
 from tests.support import frame, rank_auc, read_export, rows, run_side_by_side
-from trialtide.learning import estimators, segment_models
+from trialtide.learning import estimators, segment_models, tuning
+from trialtide.learning.training_set import fit_vectors
 from trialtide.operators.sampling import holdout_rows, mark_holdout
 from trialtide.plans import behaviour_models, community, model_reports, outreach, production
 
@@ -121,6 +122,21 @@ def test_stages_share_their_folds_and_the_winner_is_refitted(results, reports):
     assert read_export(reports / "true" / "staged_forest_tuning" / "holdout_fit.csv")["roc_auc"].item() > 0.8
 
 
+def test_stages_make_a_common_fit_once(spark, tmp_path, monkeypatch):
+    fitted = []
+
+    def recording(estimator, rows):
+        fitted.append(estimator.getMinInstancesPerNode())
+        return fit_vectors(estimator, rows)
+
+    monkeypatch.setattr(tuning, "fit_vectors", recording)
+    grids = {"trees": FOREST_GRID, "leaf": FOREST_GRID | {"min_leaf": (2, 40)}}
+    tuned = model_reports.staged_forest_tuning(spark, planted(tmp_path), grids=grids)
+    aucs = frame(tuned, ["stage", "min_leaf", "n_trees", "fold_no"])["fold_auc"]
+    assert sorted(fitted) == [2] * 5 + [40] * 5 and len(aucs) == 30
+    assert aucs["trees", 2].equals(aucs["leaf", 2]) and not aucs["leaf", 2].equals(aucs["leaf", 40])
+
+
 def test_a_planted_graph_signal_ranks_first(results):
     ranking = frame(results[behaviour_models.graph_feature_importance].result(), "importance_rank")
     assert set(ranking["feature"][:2]) == {"hub", "out_centrality"}

@@ -3,11 +3,12 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel
 
-from tests.support import frame, rank_auc, read_export, table_of
+from tests.support import frame, plan_of, rank_auc, read_export, table_of
 from trialtide.learning import estimators, tuning
 from trialtide.learning.ensembles import score_first_trees
 from trialtide.learning.shallow_forests import nested_depths, shallower_forests
 from trialtide.learning.training_set import TrainingSet, fit_vectors, predict, unit_range
+from trialtide.operators import evaluation
 from trialtide.plans import model_selection
 
 COLUMNS = ["signal", "noise", "constant"]
@@ -101,6 +102,18 @@ def test_any_estimator_can_be_searched_by_auc(training):
         tuning.grid_search(training, LogisticRegression(), grid, "luck")
 
 
+def test_scores_are_ranked_without_their_model(training, monkeypatch):
+    plans, summary = [], evaluation.model_summary
+
+    def recording(scored, *options):
+        plans.append(plan_of(scored))
+        return summary(scored, *options)
+
+    monkeypatch.setattr(evaluation, "model_summary", recording)
+    tuning.grid_search(training, estimators.forest(max_depth=2), {"n_trees": (2, 4)}, "roc_auc", folds=2)
+    assert len(plans) == 2 and not any("UDF" in plan for plan in plans)
+
+
 def test_grid_search_reports_folds_means_and_the_best_point(spark, sample_dir, tmp_path):
     grid = {"n_trees": (5, 10), "max_depth": (1, 3, 4), "min_leaf": (1, 9)}
     result = model_selection.forest_grid_search(spark, sample_dir, str(tmp_path), grid=grid).toArrow().to_pandas()
