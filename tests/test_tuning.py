@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from py4j.java_gateway import JavaClass
 from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel
 
 from tests.support import frame, plan_of, rank_auc, read_export, table_of
@@ -54,6 +55,23 @@ def test_a_smaller_forest_is_the_mean_of_the_first_trees(training):
     assert not isinstance(RandomForestClassificationModel.trees, property)
 
 
+def test_each_tree_votes_once_for_all_tree_counts(spark, training, monkeypatch):
+    model, lengths = fit_vectors(estimators.forest(n_trees=9, max_depth=4), training.rows), []
+    construct = JavaClass.__call__
+
+    def recording(java_class, *args):
+        made = construct(java_class, *args)
+        if java_class._fqn.endswith(".RandomForestClassificationModel"):
+            lengths.append(len(made.trees()))
+        return made
+
+    monkeypatch.setattr(JavaClass, "__call__", recording)
+    scores = frame(score_first_trees(model, training.rows, [9, 2, 5], "p").drop("features"), ["n_trees", "user_uid"])
+    assert lengths == [2, 3, 4]
+    whole = frame(predict(model, training.rows, ["user_uid"]))
+    np.testing.assert_allclose(scores["p"][9], whole["convert_prob"], rtol=1e-14)
+
+
 def test_the_first_boosted_trees_equal_a_shorter_fit(training):
     long, short = (fit_vectors(estimators.boosted(n_trees, max_depth=2), training.rows) for n_trees in (5, 3))
     inner = score_first_trees(long, training.rows, [3], "p").select("p").toArrow()
