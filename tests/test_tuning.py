@@ -1,3 +1,6 @@
+import threading
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -6,11 +9,12 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifica
 
 from tests.support import frame, plan_of, rank_auc, read_export, table_of
 from trialtide.learning import estimators, tuning
-from trialtide.learning.ensembles import score_first_trees
+from trialtide.learning.ensembles import Forest, score_first_trees
 from trialtide.learning.shallow_forests import nested_depths, shallower_forests
 from trialtide.learning.training_set import TrainingSet, fit_vectors, predict, unit_range
 from trialtide.operators import evaluation
 from trialtide.plans import model_selection
+from trialtide.runtime import concurrently
 
 COLUMNS = ["signal", "noise", "constant"]
 
@@ -45,6 +49,22 @@ def test_a_seeded_fit_ignores_row_order_and_partitioning(spark, training, plante
     assert scores[0].equals(scores[1])
 
 
+def test_forests_that_fill_the_cores_are_fitted_two_at_a_time(spark, training, monkeypatch):
+    rows = training.rows.repartition(spark.sparkContext.defaultParallelism).localCheckpoint()
+    running, pair = set(), threading.Barrier(2, timeout=60)
+
+    def slow_fit(estimator, rows):
+        running.add(estimator)
+        pair.wait()
+        time.sleep(1)
+        together = len(running)
+        running.remove(estimator)
+        return together
+
+    monkeypatch.setattr(Forest, "fit", slow_fit)
+    assert max(concurrently(spark, lambda _: fit_vectors(estimators.forest(), rows), range(4))) == 2
+
+
 def test_a_smaller_forest_is_the_mean_of_the_first_trees(training):
     model, users = fit_vectors(estimators.forest(n_trees=6, max_depth=4), training.rows), training.rows.limit(10)
     scores = frame(score_first_trees(model, users, [2, 6], "p").drop("features"), ["n_trees", "user_uid"])["p"]
