@@ -65,6 +65,24 @@ def test_forests_that_fill_the_cores_are_fitted_two_at_a_time(spark, training, m
     assert max(concurrently(spark, lambda _: fit_vectors(estimators.forest(), rows), range(4))) == 2
 
 
+@pytest.mark.parametrize(("depth", "min_leaf", "expected"), [(30, 1, 1), (1, 1, 3), (30, 100, 3)])
+def test_only_forests_that_fit_the_heap_together_grow_at_once(spark, training, monkeypatch, depth, min_leaf, expected):
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    forest = estimators.forest(heap // 30_000, depth, min_leaf)
+    running, group = set(), threading.Barrier(expected, timeout=60)
+
+    def slow_fit(estimator, rows):
+        running.add(estimator)
+        group.wait()
+        time.sleep(1)
+        together = len(running)
+        running.remove(estimator)
+        return together
+
+    monkeypatch.setattr(Forest, "fit", slow_fit)
+    assert max(concurrently(spark, lambda _: fit_vectors(forest, training.rows), range(3))) == expected
+
+
 def test_a_smaller_forest_is_the_mean_of_the_first_trees(training):
     model, users = fit_vectors(estimators.forest(n_trees=6, max_depth=4), training.rows), training.rows.limit(10)
     scores = frame(score_first_trees(model, users, [2, 6], "p").drop("features"), ["n_trees", "user_uid"])["p"]
